@@ -1,0 +1,13 @@
+"""Several results of one shape as a single table."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all parts, after a column `label` that names the part each came from."""
+    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
+    return reduce(lambda upper, lower: upper.unionByName(lower), labelled)
