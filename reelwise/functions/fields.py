@@ -32,11 +32,6 @@ def split_fields(line: Column, separator: str = SEPARATOR) -> Column:
     return F.split(line, rf"\Q{separator}\E")
 
 
-def field_at(fields: Column, index: int) -> Column:
-    """The field at a position counted from 0; null if it is empty or missing."""
-    return F.nullif(F.get(fields, index), F.lit(""))
-
-
 def read_value(text: Column, data_type: DataType) -> Column:
     """A field as the given type; null if it is not a plain number that fits."""
     if isinstance(data_type, StringType):

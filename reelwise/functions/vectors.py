@@ -19,12 +19,10 @@ def has_direction(vector: Column) -> Column:
     return F.exists(vector, lambda value: value != 0)
 
 
-def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two array columns in double precision.
-
-    The sum is written out, because Spark compiles plain arithmetic but interprets lambdas.
-    """
-    return F.expr(" + ".join(f"double(`{left}`[{i}]) * double(`{right}`[{i}])" for i in range(length)))
+def dot(left: Column, right: Column) -> Column:
+    """The dot product of two vectors in double precision."""
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from reelwise.schemas import SEED
 from reelwise.scratch import materialize
 
+_FEATURES = ["avg_rating", "rating_count"]
+
 
 def kmeans_segments(features: DataFrame, k: int = 3, seed: int = SEED) -> DataFrame:
     """Add `cluster`, from k-means on the users' standardized `avg_rating` and `rating_count`."""
     features = materialize(features)
-    if features.isEmpty():
-        return features.withColumn("cluster", F.lit(None).cast("int"))
+    if features.select(_FEATURES).distinct().count() < 2:
+        # There is nothing to tell apart, and MLlib fails with a single centre.
+        return features.withColumn("cluster", F.lit(0))
     stages = [
-        VectorAssembler(inputCols=["avg_rating", "rating_count"], outputCol="point"),
+        VectorAssembler(inputCols=_FEATURES, outputCol="point"),
         StandardScaler(inputCol="point", outputCol="standardized", withMean=True),
         # A far outlier, such as a shared account, takes up a whole step of the initialization.
         KMeans(featuresCol="standardized", predictionCol="cluster", k=k, seed=seed, initSteps=5, maxIter=200),

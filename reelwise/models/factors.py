@@ -35,7 +35,7 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `prediction` to the rows whose user and movie the model knows, and drop the others."""
-        return scoring.score_pairs(pairs, self.users, self.movies, self.length, "prediction")
+        return scoring.score_pairs(pairs, self.users, self.movies, "prediction")
 
     def recommend(self, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """Each user's `n` best scoring movies outside the `seen` pairs, as long lists."""

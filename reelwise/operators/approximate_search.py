@@ -61,11 +61,10 @@ class _Cells:
 def approximate_matches(search: Search, recall: float, seed: int = SEED) -> DataFrame:
     """Like `exact_matches`, with true scores and full lists, but about `1 - recall` of the rows are runners-up."""
     item_count, query_count = search.items.count(), search.queries.count()
-    cell_count = min(math.isqrt(item_count), MOST_CELLS)
-    if cell_count < 2 or not query_count:
+    cells = _learn_cells(search, item_count, seed) if item_count and query_count else None
+    if cells is None:
         return exact_matches(search)
 
-    cells = _learn_cells(search, cell_count, cell_count * TRAINING_ITEMS_PER_CELL / item_count, seed)
     items = materialize(search.items.withColumn("cell", cells.best(1, for_items=True)[0]))
     homes = Lookup(items.select("item_id", "cell"))
     sample = search.queries.sample(min(1.0, CALIBRATION_QUERIES / query_count), seed)
@@ -82,10 +81,16 @@ def approximate_matches(search: Search, recall: float, seed: int = SEED) -> Data
     return found.join(has_full_list, "query_id", "left_semi").unionByName(exact_matches(rest))
 
 
-def _learn_cells(search: Search, cell_count: int, share: float, seed: int) -> _Cells:
-    points = search.items.sample(min(1.0, share), seed).select(array_to_vector("features").alias("vector"))
+def _learn_cells(search: Search, item_count: int, seed: int) -> _Cells | None:
+    """Cluster a sample of the items; None if it lacks two different ones."""
+    cell_count = min(max(math.isqrt(item_count), 2), MOST_CELLS)
+    sample = search.items.sample(min(1.0, cell_count * TRAINING_ITEMS_PER_CELL / item_count), seed)
+    points = sample.select(array_to_vector("features").alias("vector"))
     if search.cosine:
         points = Normalizer(inputCol="vector", outputCol="unit").transform(points).select(F.col("unit").alias("vector"))
+    points = materialize(points.distinct())
+    if points.count() < 2:
+        return None
     model = KMeans(featuresCol="vector", k=cell_count, initMode="random", maxIter=8, seed=seed).fit(points)
     return _Cells(np.array(model.clusterCenters()), search.cosine)
 

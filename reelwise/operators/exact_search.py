@@ -65,6 +65,8 @@ def match_in_tiles(
     """The best matches of each query within each of its tiles."""
     vectors = grid.place_rows(queries, "query_id").select(TILE, "query_id", "features")
     masks = grid.place_cells(excluded, "query_id", "item_id").select(TILE, "query_id", "item_id").distinct()
+    # Spark converts a long run of null arrays to Arrow in quadratic time, but not one of empty arrays.
+    masks = masks.withColumn("features", F.array())
     return map_tiles(
         distribute(vectors.unionByName(masks, allowMissingColumns=True), tile_count),
         distribute(grid.place_columns(items, "item_id").select(TILE, "item_id", "features"), tile_count),

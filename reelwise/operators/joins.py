@@ -7,8 +7,9 @@ ends in an aggregation, as most lookups here do. So a lookup is measured first:
 * If it is small, it is broadcast and the large table is not shuffled at all.
 * Otherwise rows with a hot key are joined in place with their own small share of the lookup, and
   only the remaining rows are shuffled.
+* Should even that share be too large, the hot rows are salted by a hash of their values.
 
-Neither way involves a random salt, so a task that runs again produces the same rows.
+Nothing is drawn at random, so a task that runs again produces the same rows.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ BROADCAST_BYTES = 32 * 2**20
 
 # A key is hot from this share of the rows on, so there are at most 1 / HOT_KEY_SHARE hot keys.
 HOT_KEY_SHARE = 0.0005
+SALTS = 256
 
 _WORD_BYTES = 8
 
@@ -43,11 +45,8 @@ class Lookup:
         key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
         hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
         is_hot = key_hash.isin(hot_hashes)
-        hot_lookup = self.rows.where(is_hot)
-        if _fits_broadcast(hot_lookup):
-            hot_lookup = F.broadcast(hot_lookup)
-        in_place = facts.where(is_hot).join(hot_lookup, keys, how)
-        return facts.where(~is_hot).join(self.rows, keys, how).unionByName(in_place)
+        hot_part = _join_hot_keys(facts.where(is_hot), self.rows.where(is_hot), keys, how)
+        return facts.where(~is_hot).join(self.rows, keys, how).unionByName(hot_part)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -67,6 +66,14 @@ def flag_known(facts: DataFrame, table: DataFrame, key: str, flag: str) -> DataF
     return join_lookup(facts, known, key, "left").select(*facts.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def _join_hot_keys(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    if _fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), SALTS))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     measured = rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0]
     return (measured or 0) <= BROADCAST_BYTES

@@ -24,14 +24,12 @@ def usable_vectors(factors: DataFrame, length: int = VECTOR_LENGTH) -> DataFrame
     return factors.where(is_usable(F.col("features"), length))
 
 
-def score_pairs(
-    pairs: DataFrame, users: DataFrame, movies: DataFrame, length: int = VECTOR_LENGTH, name: str = "score"
-) -> DataFrame:
+def score_pairs(pairs: DataFrame, users: DataFrame, movies: DataFrame, name: str = "score") -> DataFrame:
     """Add each row's score. Cold starts, whose user or movie has no vector, drop out."""
     # Users come first: that join may shuffle, and the rows are still narrow then.
     with_user = join_lookup(pairs, users.withColumnRenamed("features", "user_vector"), "user_id")
     with_both = join_lookup(with_user, movies.withColumnRenamed("features", "movie_vector"), "movie_id")
-    return with_both.select(*pairs.columns, dot("user_vector", "movie_vector", length).alias(name))
+    return with_both.select(*pairs.columns, dot(F.col("user_vector"), F.col("movie_vector")).alias(name))
 
 
 def top_n_unseen(

@@ -7,7 +7,7 @@ from reelwise.jobs import clean
 from reelwise.operators import cleaning, profiling, validation
 from reelwise.operators.stacking import stack
 from reelwise.plans.inputs import Inputs
-from reelwise.plans.shared_sql import WITH_SHARED, utc_date
+from reelwise.plans.shared_sql import HAS_STARS, WITH_SHARED, utc_date
 from reelwise.sources.delivery import SOURCES
 from reelwise.storage.database import Database
 
@@ -27,7 +27,7 @@ PROFILE_RAW_TABLES_SQL = " UNION ALL ".join(
            avg(number) AS mean, stddev_samp(number) AS stddev, min(number) AS min_number, max(number) AS max_number,
            min(text) AS min_text, max(text) AS max_text
     FROM (SELECT {column.name} AS value, if(typeof(value) = 'VARCHAR', value::VARCHAR, NULL) AS text,
-                 try_cast(value AS DOUBLE) AS parsed, if(text IS NULL AND NOT isnan(parsed), parsed, NULL) AS number
+                 if(text IS NULL AND value::VARCHAR NOT LIKE '%nan', try_cast(value AS DOUBLE), NULL) AS number
           FROM {table})
     """
     for table in SOURCES
@@ -111,8 +111,8 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.quarantine_ratings(Database.scratch(spark), ratings, inputs.read("users"), inputs.read("movies"))
 
 
-VALIDATE_RATINGS_SQL = """
-SELECT *, CASE WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR ts IS NULL OR isnan(rating)
+VALIDATE_RATINGS_SQL = f"""
+SELECT *, CASE WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR ts IS NULL OR NOT {HAS_STARS}
                     THEN 'missing_value'
                WHEN rating < 1 OR rating > 5 THEN 'bad_rating'
                WHEN NOT EXISTS (FROM users u WHERE u.user_id = r.user_id) THEN 'unknown_user'

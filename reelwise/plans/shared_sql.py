@@ -4,6 +4,9 @@ from reelwise.functions.dates import FIRST_SECOND, LAST_SECOND
 
 IN_CALENDAR = f"ts BETWEEN {FIRST_SECOND} AND {LAST_SECOND}"
 
+# DuckDB answers `isnan` from Parquet statistics, which leave NaN out. A test on the text is reliable.
+HAS_STARS = "rating::VARCHAR NOT LIKE '%nan'"
+
 WIDE_COLUMNS = ", ".join(
     f"max(movie_id) FILTER (rank = {rank}) AS movie_{rank}, max(score) FILTER (rank = {rank}) AS score_{rank}"
     for rank in range(1, 6)
@@ -38,17 +41,17 @@ _SLOTS = " UNION ALL ".join(
 
 WITH_SHARED = f"""
 WITH RECURSIVE
-clean_ratings AS (SELECT DISTINCT * FROM ratings WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(rating)),
+clean_ratings AS (SELECT DISTINCT * FROM ratings WHERE COLUMNS(*) IS NOT NULL AND {HAS_STARS}),
 clean_movies AS (SELECT DISTINCT * FROM movies WHERE COLUMNS(*) IS NOT NULL),
 clean_users AS (SELECT DISTINCT * FROM users WHERE COLUMNS(*) IS NOT NULL),
-complete_feed AS (SELECT * FROM rating_feed WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(rating)),
+complete_feed AS (SELECT * FROM rating_feed WHERE COLUMNS(*) IS NOT NULL AND {HAS_STARS}),
 clean_feed AS (SELECT DISTINCT user_id, movie_id, rating, ts FROM complete_feed),
 typed AS (
     SELECT user_id, movie_id, rating,
            if(('0x' || md5(concat_ws(':', 42, user_id, movie_id))[:8])::BIGINT % 100 < 80, 'train', 'test') AS split
-    FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND NOT isnan(rating)
+    FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND {HAS_STARS}
 ),
-typed_feed AS (SELECT * FROM rating_feed WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND NOT isnan(rating)),
+typed_feed AS (SELECT * FROM rating_feed WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND {HAS_STARS}),
 training AS (SELECT * FROM typed WHERE split = 'train'),
 test AS (SELECT * FROM typed WHERE split = 'test'),
 seen AS (SELECT DISTINCT user_id, movie_id FROM clean_ratings),

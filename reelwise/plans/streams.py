@@ -61,9 +61,8 @@ FROM counted GROUP BY 1, 2
 def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most rated titles of every sliding week of the feed."""
     inputs, database = Inputs(spark, data_dir), Database.scratch(spark)
-    clean_feed = CleanFeed(database, inputs.stream("rating_feed"))
-    clean_feed.catch_up()
-    return TrendingTitles(database, clean_feed.ratings.stream(), inputs.clean_movies()).catch_up()
+    CleanFeed(database, inputs.stream("rating_feed")).catch_up()
+    return TrendingTitles(database, inputs.clean_movies()).catch_up()
 
 
 STREAM_TRENDING_TITLES_SQL = f"""{WITH_SHARED},

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,13 +45,15 @@ def parse_lines(lines: DataFrame, schema: StructType, separator: str = SEPARATOR
     A line with another number of fields or an unreadable number never fails the job: its fields
     are all null and `corrupt_record` keeps its text. Other columns of `lines` pass through.
     """
-    pieces = fields.split_fields(F.col("line"), separator)
-    texts = {column.name: fields.field_at(pieces, index) for index, column in enumerate(schema)}
+    texts = {column.name: F.col(f"field_{index}") for index, column in enumerate(schema)}
     values = {column.name: fields.read_value(texts[column.name], column.dataType) for column in schema}
-    readable = [texts[name].isNull() | values[name].isNotNull() for name in schema.names]
-    is_sound = reduce(and_, readable, F.size(pieces) == len(schema))
-
-    return lines.withColumns({**values, "is_sound": is_sound}).select(
+    readable = [texts[name].isNull() | F.col(name).isNotNull() for name in schema.names]
+    parsed = (
+        _with_fields(lines, len(schema), separator)
+        .withColumns(values)
+        .withColumn("is_sound", reduce(and_, readable, F.col("field_count") == len(schema)))
+    )
+    return parsed.select(
         *[name for name in lines.columns if name != "line"],
         *[F.when(F.col("is_sound"), F.col(name)).alias(name) for name in schema.names],
         F.when(~F.col("is_sound"), F.col("line")).alias(CORRUPT_RECORD),
@@ -67,8 +69,8 @@ def sound_records(records: DataFrame) -> DataFrame:
 
 def text_columns(lines: DataFrame, names: Sequence[str], separator: str = SEPARATOR) -> DataFrame:
     """The first fields of each line as text, named by position. Missing fields are null."""
-    pieces = fields.split_fields(F.col("line"), separator)
-    return lines.select(*[fields.field_at(pieces, index).alias(name) for index, name in enumerate(names)])
+    named = [F.col(f"field_{index}").alias(name) for index, name in enumerate(names)]
+    return _with_fields(lines, len(names), separator).select(named)
 
 
 def infer_field_types(lines: DataFrame, field_count: int, separator: str = SEPARATOR) -> DataFrame:
@@ -76,28 +78,33 @@ def infer_field_types(lines: DataFrame, field_count: int, separator: str = SEPAR
 
     All lines with `field_count` fields count. A position without values is text.
     """
-    pieces = fields.split_fields(F.col("line"), separator)
-    positions = range(1, field_count + 1)
-    typed = lines.where(F.size(pieces) == field_count).select(
-        *[fields.narrowest_type(fields.field_at(pieces, position - 1)).alias(str(position)) for position in positions]
-    )
-    double, string = FIELD_TYPES.index("double"), FIELD_TYPES.index("string")
-
-    def summary(position: int):
-        field_type = F.col(str(position))
-        return F.struct(
-            F.lit(position).alias("position"),
-            F.get(F.lit(list(FIELD_TYPES)), F.coalesce(F.max(field_type), F.lit(string))).alias("inferred_type"),
-            F.count_if(field_type.isNull()).alias("null_values"),
-            F.count_if(field_type < double).alias("integer_values"),
-            F.count_if(field_type == double).alias("double_values"),
-            F.count_if(field_type == string).alias("string_values"),
-        )
-
-    return typed.agg(F.array(*map(summary, positions)).alias("positions")).select(F.inline("positions"))
+    types = {f"type_{index}": fields.narrowest_type(F.col(f"field_{index}")) for index in range(field_count)}
+    typed = _with_fields(lines, field_count, separator).where(F.col("field_count") == field_count).withColumns(types)
+    summaries = [_type_summary(position, F.col(name)) for position, name in enumerate(types, start=1)]
+    return typed.agg(F.array(*summaries).alias("positions")).select(F.inline("positions"))
 
 
 def infer_schema(lines: DataFrame, names: Sequence[str], separator: str = SEPARATOR) -> StructType:
     """A schema for `parse_lines` with the given names and the types that the lines call for."""
     found = infer_field_types(lines, len(names), separator).collect()
     return StructType.fromDDL(", ".join(f"`{names[row.position - 1]}` {row.inferred_type}" for row in sorted(found)))
+
+
+def _with_fields(lines: DataFrame, count: int, separator: str) -> DataFrame:
+    """Add `field_count`, and `field_0`, `field_1`, ... as text, which is null where empty or missing."""
+    # Exploding a single element changes no row, but keeps Spark from copying the split into each later filter.
+    pieces = lines.withColumn("pieces", F.explode(F.array(fields.split_fields(F.col("line"), separator))))
+    texts = {f"field_{index}": F.nullif(F.get("pieces", index), F.lit("")) for index in range(count)}
+    return pieces.withColumns({**texts, "field_count": F.size("pieces")})
+
+
+def _type_summary(position: int, field_type: Column) -> Column:
+    double, string = FIELD_TYPES.index("double"), FIELD_TYPES.index("string")
+    return F.struct(
+        F.lit(position).alias("position"),
+        F.get(F.lit(list(FIELD_TYPES)), F.coalesce(F.max(field_type), F.lit(string))).alias("inferred_type"),
+        F.count_if(field_type.isNull()).alias("null_values"),
+        F.count_if(field_type < double).alias("integer_values"),
+        F.count_if(field_type == double).alias("double_values"),
+        F.count_if(field_type == string).alias("string_values"),
+    )

@@ -139,6 +139,7 @@ class Database:
 
     def drop(self, table: str) -> None:
         """Drop the table. An absent table is no error."""
+        self._catalog_entry(table)
         if self.exists(table):
             self._commit(self._next_folder(table), None)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
@@ -163,6 +164,8 @@ class Database:
         return [f"{self._bare(table)}/{number:06d}" for number in sorted(self._numbers(table), reverse=True)]
 
     def _next_folder(self, table: str) -> str:
+        if self._bare(table) not in self._registered:
+            self._catalog_entry(table)
         return f"{self._bare(table)}/{max(self._numbers(table), default=0) + 1:06d}"
 
     def _newest_complete(self, folders: list[str]) -> str | None:
@@ -182,17 +185,24 @@ class Database:
         if release is None:
             raise MissingTableError(f"The table {name} does not exist.")
         if self._registered.get(self._bare(table)) != release:
-            self._register(name, release)
+            self._register(table, release)
             self._registered[self._bare(table)] = release
         self.spark.catalog.refreshTable(name)
         return name
 
-    def _register(self, name: str, release: _Release) -> None:
-        schema, location = StructType.fromJson(release.schema), {"uri": release.location}
-        if self.spark.catalog.tableExists(name):
-            details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-            if details["Type"] != "EXTERNAL":
-                raise ValueError(f"{name} exists in the catalog, but was not written through this class.")
+    def _catalog_entry(self, table: str) -> dict[str, str] | None:
+        """What the catalog knows under the table's name. A managed table or a view there is not ours to touch."""
+        name = self.qualified(table)
+        if not self.spark.catalog.tableExists(name):
+            return None
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        if details["Type"] != "EXTERNAL":
+            raise ValueError(f"{name} exists in the catalog, but was not written through this class.")
+        return details
+
+    def _register(self, table: str, release: _Release) -> None:
+        name, schema, location = self.qualified(table), StructType.fromJson(release.schema), {"uri": release.location}
+        if details := self._catalog_entry(table):
             if details["Location"] == release.location:
                 return
             is_flat = not release.partition_by and "# Partition Information" not in details

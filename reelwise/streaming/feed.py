@@ -15,6 +15,8 @@ from reelwise.storage.database import Database
 from reelwise.storage.ratings_table import RatingsTable
 from reelwise.streaming.job import StreamJob
 
+CLEAN_FEED_RATINGS = "clean_feed_ratings"
+
 _DATED_RATING = "user_id bigint, movie_id bigint, rating double, ts bigint, rating_date date"
 _DAILY_TOTALS = "rating_date date, movie_id bigint, rating_count bigint, rating_sum double"
 _MOVIE_DAY = ["rating_date", "movie_id"]
@@ -27,7 +29,7 @@ class CleanFeed(StreamJob):
 
     def __init__(self, database: Database, feed: DataFrame):
         super().__init__(database, complete_rows(feed.select(RATING_COLUMNS)))
-        self.ratings = RatingsTable(database, "clean_feed_ratings")
+        self.ratings = RatingsTable(database, CLEAN_FEED_RATINGS)
         self.ratings.create(_DATED_RATING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +97,7 @@ class DailyMovieRatings(StreamJob):
 
 
 class TrendingTitles(StreamJob):
-    """Keeps the most rated titles of every sliding week, from the stream of `CleanFeed.ratings`.
+    """Keeps the most rated titles of every sliding week, following the table that `CleanFeed` fills.
 
     Spark counts per movie and day. Each batch ranks again only the weeks that hold a changed day,
     so a late rating corrects old weeks at no cost to the others.
@@ -104,8 +106,9 @@ class TrendingTitles(StreamJob):
     name = "trending_titles"
     output_mode = "update"
 
-    def __init__(self, database: Database, clean_feed: DataFrame, movies: DataFrame, n: int = 10):
-        super().__init__(database, rating_totals(clean_feed.where(F.col("rating_date").isNotNull()), *_MOVIE_DAY))
+    def __init__(self, database: Database, movies: DataFrame, n: int = 10):
+        ratings = RatingsTable(database, CLEAN_FEED_RATINGS).stream().where(F.col("rating_date").isNotNull())
+        super().__init__(database, rating_totals(ratings, *_MOVIE_DAY))
         self._movies, self._n = movies, n
         self.days = KeyedTable(database, "trending_daily_totals", _DAILY_TOTALS, _MOVIE_DAY)
         self.charts = KeyedTable(

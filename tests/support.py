@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwise import schemas
+from reelwise.storage.database import Database
 
 
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
@@ -66,3 +67,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def physical_plan(result: DataFrame) -> str:
     """The text of a DataFrame's physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def reopened(database: Database) -> Database:
+    """The database as a new process without a persistent metastore would find it."""
+    for table in database.spark.catalog.listTables(database.name):
+        database.spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {database.qualified(table.name)}")
+    return Database(database.spark, database.name, database.location, database.run_id)
