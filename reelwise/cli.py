@@ -48,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _restore(arguments: Namespace) -> None:
     """Write the source files that an export has archived line by line."""
-    restore_delivery(Inputs(_spark(), arguments.data_dir), folder=arguments.source_dir, catalog_encoding=arguments.encoding)
+    export = Inputs(_spark(), arguments.data_dir)
+    restore_delivery(export, folder=arguments.source_dir, catalog_encoding=arguments.encoding)
 
 
 def _run(arguments: Namespace) -> DataFrame:
@@ -56,6 +57,11 @@ def _run(arguments: Namespace) -> DataFrame:
     return full_run.files_to_dashboard(_delivery(arguments), _database(arguments), arguments.length).summary()
 
 
+def _prepare(arguments: Namespace) -> DataFrame:
+    """Build the raw and clean tables only, and show how far their ids agree."""
+    return full_run.files_to_clean(_delivery(arguments), _database(arguments))
+
+
 def _ingest(arguments: Namespace) -> DataFrame:
     """Load the source files into the raw tables."""
     return ingest.ingest_raw(_delivery(arguments), _database(arguments))
@@ -143,6 +149,7 @@ def _parser() -> ArgumentParser:
 
     add(_restore, export, files)
     add(_run, files, database, lists)
+    add(_prepare, files, database)
     add(_ingest, files, database)
     add(_clean, database)
     add(_recommend, database, lists)
@@ -153,7 +160,7 @@ def _parser() -> ArgumentParser:
     stream = add(_stream, database)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("folder", help=f"an export, or for {RatingFileIngest.name} a folder of text files")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     query = add(_query, export)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="new folder to write the whole result to as Parquet")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import floor_div
 
+HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also below zero, without a detour through doubles."""
+    """Integer division towards minus infinity, without a detour through doubles."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 
 

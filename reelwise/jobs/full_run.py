@@ -1,4 +1,9 @@
-"""All stages in order, from source files to the dashboard's tables."""
+"""All stages in order, from source files to the dashboard's tables.
+
+If the database has a `run_id`, a run that is started again after a stop builds only the tables that are left.
+"""
+
+from pyspark.sql import DataFrame
 
 from reelwise.jobs import clean, gold, ingest, reports, training
 from reelwise.jobs.dashboard import Dashboard
@@ -8,17 +13,19 @@ from reelwise.sources.delivery import Delivery
 from reelwise.storage.database import Database
 
 
-def files_to_clean(delivery: Delivery, database: Database) -> None:
-    """Build the raw and the clean layer. Under a database's `run_id`, a second call does only what is left."""
+def files_to_clean(delivery: Delivery, database: Database) -> DataFrame:
+    """Build the raw and the clean layer, and report per rated movie how far the clean tables agree."""
     ingest.ingest_raw(delivery, database)
     clean.build_clean(database)
+    return reports.clean_layer_coverage(database)
 
 
 def files_to_dashboard(
     delivery: Delivery, database: Database, n: int = LIST_LENGTH, settings: AlsSettings = IMPLICIT
 ) -> Dashboard:
-    """Build every layer and report, and return the dashboard over them. It resumes like `files_to_clean`."""
-    files_to_clean(delivery, database)
+    """Build every layer and report, and return the dashboard over them."""
+    ingest.ingest_raw(delivery, database)
+    clean.build_clean(database)
     reports.build_catalog_reports(database)
     gold.build_recommendations(database, n, settings)
     reports.build_segment_summary(database)

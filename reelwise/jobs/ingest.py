@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelwise import schemas
 from reelwise.jobs.tables import RAW_TABLES
-from reelwise.operators.cleaning import is_complete, row_counts, typed_ratings_from_text
-from reelwise.operators.stacking import stack
+from reelwise.operators.assembly import row_counts, stack
+from reelwise.operators.cleaning import is_complete, typed_ratings_from_text
 from reelwise.sources.delimited import CORRUPT_RECORD, sound_records
 from reelwise.sources.delivery import Delivery
 from reelwise.sources.export import Export

@@ -1,4 +1,4 @@
-"""Jobs that fit, judge and store models."""
+"""Jobs that fit, measure and store models."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -14,6 +14,7 @@ from reelwise.models import als, evaluation, updates
 from reelwise.models.als import AlsSettings
 from reelwise.models.baselines import evaluate_global_mean
 from reelwise.models.factors import FactorModel
+from reelwise.operators.assembly import figures_table
 from reelwise.operators.matrix import interaction_matrix
 from reelwise.operators.splits import split_by_key
 from reelwise.schemas import LIST_LENGTH
@@ -72,14 +73,22 @@ def tune_explicit(database: Database, ratings: DataFrame, grid: Sequence[AlsSett
     store_metric(database, "rmse", {**errors, f"{BASELINE_MODEL}_without_cold_starts": best.baseline_rmse})
 
     rows = [
-        (t.settings.factors, t.settings.regularization, t.scored_rows, t.dropped_rows, t.baseline_rmse, t.rmse, t is best)
-        for t in trials
+        (
+            trial.settings.factors,
+            trial.settings.regularization,
+            trial.scored_rows,
+            trial.dropped_rows,
+            trial.baseline_rmse,
+            trial.rmse,
+            trial is best,
+        )
+        for trial in trials
     ]
-    return database.spark.createDataFrame(
-        rows,
+    columns = (
         "factors int, regularization double, scored_rows bigint, dropped_rows bigint, "
-        "baseline_rmse double, rmse double, best boolean",
+        "baseline_rmse double, rmse double, best boolean"
     )
+    return figures_table(database.spark, columns, rows)
 
 
 def continue_implicit(
@@ -98,4 +107,4 @@ def continue_implicit(
     for step in updates.continue_training(interaction_matrix(ratings), users, iterations - len(figures), settings):
         figures.append([len(figures) + 1, step.fit_loss, step.penalty])
         save_model(database, CONTINUED_MODEL, step.model, run_id=database.run_id, figures=figures)
-    return database.spark.createDataFrame(figures, "iteration int, fit_loss double, penalty double")
+    return figures_table(database.spark, "iteration int, fit_loss double, penalty double", figures)

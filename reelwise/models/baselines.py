@@ -10,7 +10,7 @@ from reelwise.operators.segments import segment_users, user_features
 from reelwise.operators.splits import sides, split_by_key
 from reelwise.operators.totals import add_up, avg_rating, rating_totals
 from reelwise.schemas import PAIR
-from reelwise.scratch import materialize
+from reelwise.scratch import spool
 
 # The cluster of test users who have no training rows.
 UNSEEN_USERS = -1
@@ -62,7 +62,7 @@ def predict_with_offsets(ratings: DataFrame, iterations: int = 5, damping: float
     The offsets are fitted in turn on the training pairs. `damping` adds that many imaginary
     average ratings to each id, which keeps the offsets of rarely seen ids near 0.
     """
-    training, test = sides(materialize(split_by_key(rating_totals(ratings, *PAIR))))
+    training, test = sides(spool(split_by_key(rating_totals(ratings, *PAIR))))
     mean = _overall_mean(training)
 
     def offsets(pairs: DataFrame, key: str, other_offset: Column) -> Lookup:

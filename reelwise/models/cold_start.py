@@ -13,7 +13,7 @@ from reelwise.operators.genre_reports import user_groups
 from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.totals import add_up, rating_totals
 from reelwise.schemas import HIGHEST_RATING, LOWEST_RATING, PAIR
-from reelwise.scratch import materialize
+from reelwise.scratch import materialize, spool
 
 # How many imaginary average observations damp each kind of offset.
 GENRE_DAMPING = 100
@@ -28,7 +28,7 @@ def predict_for_new_users(training: DataFrame, pairs: DataFrame, users: DataFram
     `training` holds other users' clean ratings, `users` any user rows and `movies` the clean catalog.
     """
     # Each pair counts once, so that an account that rates the same movies over and over has no more say.
-    opinions = materialize(training.groupBy(PAIR).agg(F.avg("rating").alias("rating")))
+    opinions = spool(training.groupBy(PAIR).agg(F.avg("rating").alias("rating")))
     mean = opinions.agg(F.coalesce(F.avg("rating"), F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))).first()[0]
     residuals = opinions.withColumn("rating", F.col("rating") - mean)
 

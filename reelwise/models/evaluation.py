@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import rmse
-from reelwise.models.als import EXPLICIT, IMPLICIT, AlsSettings, Trainer, fit_explicit, fit_implicit
+from reelwise.models.als import EXPLICIT, IMPLICIT, AlsSettings, fit_explicit, fit_implicit, trainer
 from reelwise.models.factors import FactorModel
 from reelwise.operators.joins import restrict
 from reelwise.operators.matrix import interaction_matrix
 from reelwise.operators.splits import sides
 from reelwise.schemas import LIST_LENGTH, PAIR
-from reelwise.scratch import materialize
+from reelwise.scratch import spool
 
 # An ALS fit leaves cores idle at the end of each stage, which a few other fits can use.
 CONCURRENT_FITS = 3
@@ -23,7 +23,7 @@ CONCURRENT_FITS = 3
 
 @dataclass(frozen=True)
 class Trial:
-    """One setting of the explicit model, judged on the test rows that are no cold starts."""
+    """One setting of the explicit model, measured on the test rows that are no cold starts."""
 
     settings: AlsSettings
     model: FactorModel
@@ -35,24 +35,24 @@ class Trial:
 
 def predict_both_sides(split_ratings: DataFrame, settings: AlsSettings = EXPLICIT) -> DataFrame:
     """Fit the explicit model on the training side, and predict every row that is no cold start."""
-    split_ratings = materialize(split_ratings)
+    split_ratings = spool(split_ratings)
     training, _ = sides(split_ratings)
     return fit_explicit(training, settings).predict(split_ratings)
 
 
 def run_trials(split_ratings: DataFrame, candidates: Sequence[AlsSettings]) -> list[Trial]:
-    """Judge each setting on the same split, next to predicting the mean training rating. The best comes first."""
-    training, test = sides(materialize(split_ratings))
-    trainer = Trainer(training, implicit=False)
+    """Try each setting on the same split, next to predicting the mean training rating. The best comes first."""
+    training, test = sides(spool(split_ratings))
     mean, test_rows = training.agg(F.avg("rating")).first()[0], test.count()
 
-    @inheritable_thread_target(split_ratings.sparkSession)
-    def run(settings: AlsSettings) -> Trial:
-        model = trainer.fit(settings)
-        scored_rows, *errors = model.predict(test).agg(F.count("*"), rmse(F.lit(mean)), rmse()).first()
-        return Trial(settings, model, scored_rows, test_rows - scored_rows, *errors)
+    with trainer(training, implicit=False) as fit, ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+
+        @inheritable_thread_target(split_ratings.sparkSession)
+        def run(settings: AlsSettings) -> Trial:
+            model = fit(settings)
+            scored_rows, *errors = model.predict(test).agg(F.count("*"), rmse(F.lit(mean)), rmse()).first()
+            return Trial(settings, model, scored_rows, test_rows - scored_rows, *errors)
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         trials = list(pool.map(run, candidates))
     return sorted(trials, key=lambda trial: (trial.rmse or 0.0, trial.settings.factors, trial.settings.regularization))
 
@@ -62,7 +62,7 @@ def holdout_hits(split_ratings: DataFrame, n: int = LIST_LENGTH, settings: AlsSe
 
     Only users with rows on both sides get a list.
     """
-    training, test = sides(materialize(split_ratings))
+    training, test = sides(spool(split_ratings))
     model = fit_implicit(interaction_matrix(training), settings)
     lists = replace(model, users=restrict(model.users, test, "user_id")).recommend(training, n)
     held_out = test.select(*PAIR, F.lit(True).alias("hit")).distinct()

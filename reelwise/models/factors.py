@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators import scoring
-from reelwise.operators.stacking import stack
+from reelwise.operators.assembly import stack
 from reelwise.schemas import LIST_LENGTH
 
 

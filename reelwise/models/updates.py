@@ -20,7 +20,7 @@ from reelwise.models.least_squares import Solver, gram_matrix, implicit_cells
 from reelwise.operators.joins import join_lookup, restrict
 from reelwise.operators.scoring import COMPARED_PLACES, top_n_unseen
 from reelwise.schemas import LIST_LENGTH
-from reelwise.scratch import materialize
+from reelwise.scratch import materialize, spool
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def continue_training(
 
     Only users with both a vector and interactions take part, with the movies that they rated.
     """
-    cells = materialize(implicit_cells(restrict(interactions, users, "user_id")))
+    cells = spool(implicit_cells(restrict(interactions, users, "user_id")))
     users = materialize(users.join(cells.select("user_id").distinct(), "user_id", "left_semi"))
     loss_of_zeros = cells.agg(sum_or_zero("target")).first()[0]
     length, ridge = settings.factors, _ridge(settings)
@@ -81,7 +81,7 @@ def learn_from_users(interactions: DataFrame, model: FactorModel, settings: AlsS
     inertia = gram_matrix(others, model.length) + _ridge(settings)
 
     pulls = model.movies.withColumn("features", _times(inertia))
-    movies = Solver(cells, "movie_id").solve(users, inertia + gram_matrix(users, model.length), pulls)
+    movies = Solver(cells, "movie_id").solve(users, inertia + gram_matrix(users, model.length), pulls=pulls)
     return FactorModel(users, materialize(movies.drop("gain")), model.length)
 
 

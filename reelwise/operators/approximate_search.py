@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import has_direction, to_lists, to_matrix, unit_rows
 from reelwise.operators import exact_search
+from reelwise.operators.assembly import figures_table
 from reelwise.operators.exact_search import Search, exact_matches, match_in_tiles, merge_matches
 from reelwise.operators.joins import Lookup, restrict
 from reelwise.operators.tiles import Grid, block_count
@@ -30,6 +31,7 @@ MOST_CELLS = 4_096
 TRAINING_ITEMS_PER_CELL = 50
 CALIBRATION_QUERIES = 500
 
+_CELLS_PER_TRAINING_TASK = 32
 _VECTORS_AT_ONCE = 1_024
 
 
@@ -88,7 +90,7 @@ def _learn_cells(search: Search, item_count: int, seed: int) -> _Cells | None:
     points = sample.select(array_to_vector("features").alias("vector"))
     if search.cosine:
         points = Normalizer(inputCol="vector", outputCol="unit").transform(points).select(F.col("unit").alias("vector"))
-    points = materialize(points.distinct())
+    points = materialize(points.distinct().repartition(math.ceil(cell_count / _CELLS_PER_TRAINING_TASK)))
     if points.count() < 2:
         return None
     model = KMeans(featuresCol="vector", k=cell_count, initMode="random", maxIter=8, seed=seed).fit(points)
@@ -118,11 +120,12 @@ def _match_in_cells(search: Search, visits: DataFrame, items: DataFrame, exclude
     for cell, item_count in sorted(residents.items()):
         row_blocks = block_count(visitors.get(cell, 0), exact_search.QUERIES_PER_TILE)
         column_blocks = block_count(item_count, exact_search.ITEMS_PER_TILE)
-        grids.append({"cell": cell, "row_blocks": row_blocks, "column_blocks": column_blocks, "first": tile_count})
+        grids.append((cell, row_blocks, column_blocks, tile_count))
         tile_count += row_blocks * column_blocks
 
     # One short row per cell, so at most MOST_CELLS.
-    layout = F.broadcast(items.sparkSession.createDataFrame(pa.Table.from_pylist(grids)))
-    grid = Grid(F.col("row_blocks"), F.col("column_blocks"), F.col("first"))
+    columns = "cell int, row_blocks int, column_blocks int, first_tile int"
+    layout = F.broadcast(figures_table(items.sparkSession, columns, grids))
+    grid = Grid(F.col("row_blocks"), F.col("column_blocks"), F.col("first_tile"))
     visits, items, excluded = (rows.join(layout, "cell") for rows in (visits, items, excluded))
     return merge_matches(match_in_tiles(search, visits, items, excluded, grid, tile_count), search.n)

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import locate
@@ -56,16 +56,24 @@ def neighbour_recommendations(ratings: DataFrame, neighbours: DataFrame, n: int
 
     A movie scores the sum of its similarities to the user's liked movies, and is explained by the closest.
     """
-    likes = ratings.where(F.col("rating") >= LIKED_FROM).select(PAIR).distinct()
-    votes = join_lookup(likes, neighbours.select("movie_id", "similar_movie_id", "similarity"), "movie_id")
-    closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "movie_id"))
+    # Numbering each movie's possible reasons keeps the large aggregation to plain numbers, which need no sort.
+    closest_first = Window.partitionBy("candidate").orderBy(F.desc("similarity"), "movie_id")
+    links = neighbours.select("movie_id", F.col("similar_movie_id").alias("candidate"), "similarity")
+    links = Lookup(links.withColumn("reason", F.row_number().over(closest_first)))
+
+    votes = links.join(ratings.where(F.col("rating") >= LIKED_FROM).select(PAIR).distinct(), "movie_id")
+    # A rated movie takes part with reason 0, which beats all others and marks it as seen.
+    rated = ratings.select("user_id", F.col("movie_id").alias("candidate"), F.lit(0).alias("reason"))
     candidates = (
-        votes.groupBy("user_id", "similar_movie_id")
-        .agg(F.sum("similarity").alias("score"), closest["movie_id"].alias("because_movie_id"))
-        .withColumnRenamed("similar_movie_id", "movie_id")
-        .join(ratings.select(PAIR).distinct(), PAIR, "left_anti")
+        votes.unionByName(rated, allowMissingColumns=True)
+        .groupBy("user_id", "candidate")
+        .agg(F.sum("similarity").alias("score"), F.min("reason").alias("reason"))
+        .where(F.col("reason") > 0)
+    )
+    best = top_per_group(candidates, ["user_id"], [F.round("score", COMPARED_PLACES).desc(), "candidate"], n)
+    return links.join(best, ["candidate", "reason"]).select(
+        "user_id", "rank", F.col("candidate").alias("movie_id"), "score", F.col("movie_id").alias("because_movie_id")
     )
-    return top_per_group(candidates, ["user_id"], [F.round("score", COMPARED_PLACES).desc(), "movie_id"], n)
 
 
 def popular_unseen(users: DataFrame, pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -117,8 +125,8 @@ def _count_overlaps(movies: pa.Table, others: pa.Table, *, keep: int | None) ->
         shared = np.bincount(rated[_run_positions(run_starts[runs], run_lengths[runs])])
         found = np.flatnonzero(shared)
         found = found[other_ids[found] != movie_id]
-        if keep is not None:
-            found = found[np.argsort(-np.square(shared[found]) / other_raters[found], kind="stable")[:keep]]
+        if keep is not None and len(found) > keep:
+            found = found[_largest(np.square(shared[found]) / other_raters[found], keep)]
         partners.append(other_ids[found])
         shared_users.append(shared[found])
     return pa.table(
@@ -130,6 +138,12 @@ def _count_overlaps(movies: pa.Table, others: pa.Table, *, keep: int | None) ->
     )
 
 
+def _largest(values: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the `count` largest values; among equal ones, the first."""
+    lowest = np.partition(values, -count)[-count]
+    return np.concatenate([np.flatnonzero(values > lowest), np.flatnonzero(values == lowest)])[:count]
+
+
 def _run_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions within all the runs, one run after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -64,9 +64,3 @@ def typed_ratings_from_text(texts: DataFrame) -> DataFrame:
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Who rated what, from the complete rows. Repeats stay, which saves a shuffle where they do no harm."""
     return complete_rows(ratings.select(RATING_COLUMNS)).select(PAIR)
-
-
-def row_counts(**tables: DataFrame) -> DataFrame:
-    """One row with the size of each table under its keyword, such as before and after cleaning."""
-    spark = next(iter(tables.values())).sparkSession
-    return spark.range(1).select([rows.agg(F.count("*")).scalar().alias(name) for name, rows in tables.items()])

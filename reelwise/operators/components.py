@@ -5,9 +5,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators.assembly import stack
 from reelwise.operators.joins import Lookup, join_lookup
-from reelwise.operators.stacking import stack
-from reelwise.scratch import materialize
+from reelwise.scratch import materialize, spool
 
 
 def rating_components(pairs: DataFrame) -> DataFrame:
@@ -66,4 +66,4 @@ def _reversed(links: DataFrame) -> DataFrame:
 
 
 def _between_nodes(links: DataFrame) -> DataFrame:
-    return materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
+    return spool(links.where(F.col("node") != F.col("neighbour")).distinct())

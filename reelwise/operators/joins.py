@@ -36,15 +36,18 @@ class Lookup:
         self.rows = materialize(rows)
         self._is_small = _fits_broadcast(self.rows)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small. That is enough where the other side's keys are unique."""
+        return F.broadcast(self.rows) if self._is_small else self.rows
+
     def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """`facts.join(lookup, on, how)` for inner, left, left_semi and left_anti joins."""
         keys = [on] if isinstance(on, str) else list(on)
         if self._is_small:
-            return facts.join(F.broadcast(self.rows), keys, how)
+            return facts.join(self.hinted, keys, how)
 
-        key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-        hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        is_hot = key_hash.isin(hot_hashes)
+        is_hot = _has_hot_key(facts, keys)
         hot_part = _join_hot_keys(facts.where(is_hot), self.rows.where(is_hot), keys, how)
         return facts.where(~is_hot).join(self.rows, keys, how).unionByName(hot_part)
 
@@ -60,12 +63,30 @@ def restrict(facts: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> Da
     return join_lookup(facts, wanted.select(keys).distinct(), keys, "left_semi").select(facts.columns)
 
 
+def without(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Those of `rows`, whose keys are unique, that match none of the far more numerous `facts`.
+
+    An anti join cannot broadcast its left side, so the facts are first cut down to these keys.
+    """
+    keys, candidates = list(on), Lookup(rows)
+    matched = candidates.join(facts.select(keys), keys, "left_semi").distinct()
+    return candidates.rows.join(matched, keys, "left_anti")
+
+
 def flag_known(facts: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether any row of `table` has the fact's key."""
     known = table.select(key).distinct().withColumn(flag, F.lit(True))
     return join_lookup(facts, known, key, "left").select(*facts.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def _has_hot_key(facts: DataFrame, keys: list[str]) -> Column:
+    """A test for the facts' frequent keys, found in one pass without a shuffle. Hashes cover null keys too."""
+    typed_keys = ", ".join(f"CAST(`{key}` AS {facts.schema[key].dataType.simpleString()})" for key in keys)
+    key_hash = f"xxhash64({typed_keys})"
+    hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})" if hot_hashes else "false")
+
+
 def _join_hot_keys(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)

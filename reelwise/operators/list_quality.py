@@ -1,4 +1,4 @@
-"""Judgements of published, wide recommendation lists: are they sound, varied and useful?"""
+"""Checks of published, wide recommendation lists: are they sound, varied and useful?"""
 
 import math
 from itertools import accumulate
@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import is_finite, sum_or_zero
-from reelwise.operators.joins import flag_known, join_lookup, restrict
+from reelwise.operators.audiences import popular_unseen
+from reelwise.operators.joins import Lookup, flag_known, join_lookup, restrict, without
 from reelwise.operators.lists import first_mentions, lengthen, list_length, slots_in_context
+from reelwise.operators.ordering import top_per_group
 from reelwise.schemas import LIKED_FROM, PAIR
 from reelwise.scratch import materialize
 
@@ -33,6 +35,21 @@ def list_problems(lists: DataFrame, seen: DataFrame, movies: DataFrame) -> DataF
     return checked.select("user_id", "rank", F.explode(problems).alias("problem"), "movie_id")
 
 
+def repair_lists(lists: DataFrame, seen: DataFrame, movies: DataFrame) -> DataFrame:
+    """Long lists without seen, unlisted or repeated movies, filled up with popular ones, each with its `source`."""
+    length = list_length(lists)
+    listed = Lookup(movies.select("movie_id").distinct())
+    mentions = listed.join(first_mentions(lists), "movie_id", "left_semi").select(*PAIR, F.col("rank").alias("place"))
+    kept = materialize(without(mentions, seen, PAIR))
+
+    full = kept.groupBy("user_id").count().where(F.col("count") == length)
+    short = lists.join(full, "user_id", "left_anti")
+    fillers = popular_unseen(short, listed.join(seen, "movie_id", "left_semi"), length)
+    offers = kept.unionByName(fillers.select(*PAIR, (F.col("rank") + length).alias("place")))
+    best = top_per_group(offers.groupBy(PAIR).agg(F.min("place").alias("place")), ["user_id"], ["place"], length)
+    return best.withColumn("source", F.when(F.col("place") <= length, "published").otherwise("popular")).drop("place")
+
+
 def catalog_coverage(lists: DataFrame, movies: DataFrame) -> DataFrame:
     """Per list depth `k`: how much of the catalog reaches any user, and the Gini index of its exposure.
 
@@ -56,6 +73,7 @@ def catalog_coverage(lists: DataFrame, movies: DataFrame) -> DataFrame:
     tied, exposure = F.col("movies"), F.col("exposure")
     above = F.sum(tied).over(Window.partitionBy("k").orderBy(exposure.desc())) - tied
     below = catalog_size - above - tied
+    # The Gini index weighs each exposure by how many more movies lie below it than above it.
     histogram = histogram.withColumn("lead", (below - above).cast("double"))
 
     depths = lists.sparkSession.range(1, length + 1).select(F.col("id").cast("int").alias("k"))
@@ -68,10 +86,41 @@ def catalog_coverage(lists: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def novelty(lists: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per rank: how well known the recommended movies are already, which shows a bias towards hits.
+
+    `novelty_bits` is the mean of -log2 of the share of users who rated the movie, over movies with any rater.
+    """
+    raters = seen.groupBy("movie_id").agg(F.count_distinct("user_id").alias("raters"))
+    bits = F.log2(seen.agg(F.count_distinct("user_id")).scalar() / F.col("raters"))
+    known = join_lookup(lengthen(lists), raters.withColumn("bits", bits), "movie_id", "left")
+    return known.groupBy("rank").agg(
+        F.count("*").alias("recommendations"),
+        F.count_if(F.col("raters").isNull()).alias("never_rated"),
+        F.avg(F.zeroifnull("raters")).alias("avg_raters"),
+        F.avg("bits").alias("novelty_bits"),
+    )
+
+
+def release_churn(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """How many users have how many movies in the old release, in the new one and in both, and keep their first."""
+    old, new = (
+        first_mentions(lists).select(*PAIR, F.col("rank").alias(name))
+        for name, lists in (("old_rank", old_lists), ("new_rank", new_lists))
+    )
+    users = old.join(new, PAIR, "full").groupBy("user_id").agg(
+        F.count("old_rank").alias("old_movies"),
+        F.count("new_rank").alias("new_movies"),
+        F.count(F.col("old_rank") + F.col("new_rank")).alias("kept_movies"),
+        F.count_if((F.col("old_rank") == 1) & (F.col("new_rank") == 1)).alias("same_first"),
+    )
+    sizes = users.groupBy("old_movies", "new_movies", "kept_movies")
+    return sizes.agg(F.count("*").alias("users_count"), F.sum("same_first").alias("same_first"))
+
+
 def new_likes(later_ratings: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct pairs that were liked in the complete `later_ratings` and not `seen` before."""
-    likes = materialize(later_ratings.where(F.col("rating") >= LIKED_FROM).select(PAIR).distinct())
-    return likes.join(restrict(seen.select(PAIR), likes, PAIR).distinct(), PAIR, "left_anti")
+    return without(later_ratings.where(F.col("rating") >= LIKED_FROM).select(PAIR).distinct(), seen, PAIR)
 
 
 def ranking_quality(lists: DataFrame, relevant: DataFrame) -> DataFrame:

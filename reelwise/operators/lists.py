@@ -46,6 +46,11 @@ def lengthen(lists: DataFrame) -> DataFrame:
     return slots(lists).where(F.col("movie_id").isNotNull())
 
 
+def first_picks(lists: DataFrame) -> DataFrame:
+    """Each user of a wide table with the `movie_id` and `match_score` of their first rank, which may be null."""
+    return lists.select("user_id", F.col("movie_1").alias("movie_id"), F.col("score_1").alias("match_score"))
+
+
 def slots_in_context(lists: DataFrame) -> DataFrame:
     """`slots` with `is_repeat`, whether the movie stands at an earlier rank too, and `previous_score`.
 

@@ -69,11 +69,12 @@ def _unseen_search(users: DataFrame, movies: DataFrame, seen: DataFrame, n: int,
 
 
 def _neighbour_search(factors: DataFrame, id_column: str, n: int, places: int | None = None) -> Search:
-    vectors = factors.where(has_direction(F.col("features")))
+    vectors = materialize(factors.where(has_direction(F.col("features"))))
     as_query, as_item = F.col(id_column).alias("query_id"), F.col(id_column).alias("item_id")
     # Equal vectors tie, and ties go to the smaller id. So only the first n + 1 copies of a vector can
     # be anyone's neighbour, and a large group of copies is never compared with itself.
-    contenders = top_per_group(vectors, ["features"], [id_column], n + 1)
+    hashed = vectors.withColumn("hash", F.xxhash64("features"))
+    contenders = top_per_group(hashed, ["hash", "features"], [id_column], n + 1)
     return Search(
         queries=vectors.select(as_query, "features"),
         items=materialize(contenders.select(as_item, "features")),

@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import floor_div
 from reelwise.operators.joins import join_lookup
+from reelwise.schemas import RATING_COLUMNS
 
 SESSION_GAP_SECONDS = 1_800
 SLOTS_PER_SPAN = 4_096
 
 
 def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per user and session. A rating more than `gap` seconds after the one before opens a session."""
-    slotted = ratings.withColumn("slot", floor_div(F.col("ts"), gap + 1))
+    """One row per user and session. A rating more than `gap` seconds after the one before opens a session.
+
+    The ratings must be complete. Exact copies cannot move a boundary, so they are dropped only afterwards.
+    """
+    slotted = ratings.select(RATING_COLUMNS).withColumn("slot", floor_div(F.col("ts"), gap + 1))
     slots = slotted.groupBy("user_id", "slot").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     numbered = join_lookup(slotted, _number_sessions(slots, gap), ["user_id", "slot"])
-    return numbered.groupBy("user_id", "session_no").agg(
+    return numbered.distinct().groupBy("user_id", "session_no").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count("*").alias("total_ratings"),

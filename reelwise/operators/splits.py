@@ -1,8 +1,8 @@
 """Training and test sets.
 
 `randomSplit` gives other rows whenever the partitioning changes, and may lose or repeat rows when
-a task runs again. Here a row's side is a hash of its own values, so it needs no shuffle and is
-the same in every run. Each function adds the column `split`, 'train' or 'test'.
+a task runs again. Here a row's side follows from the data alone, so it is the same in every run.
+Each function adds the column `split`, 'train' or 'test'.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators.joins import join_lookup
+from reelwise.operators.ordering import top_per_group
 from reelwise.schemas import PAIR, SEED
 
 TRAIN_PERCENT = 80
@@ -31,6 +33,18 @@ def split_at_random(rows: DataFrame, train_percent: int = TRAIN_PERCENT, seed: i
     return _with_side(rows, F.xxhash64(F.lit(seed), *rows.columns), train_percent)
 
 
+def split_last_movie(ratings: DataFrame) -> DataFrame:
+    """Test on the movie that each user discovered last, which is what a recommender is asked to foresee.
+
+    All ratings of that pair go to the test side. Users with a single movie only train.
+    """
+    discoveries = ratings.groupBy(PAIR).agg(F.min("ts").alias("first_ts"))
+    last_two = top_per_group(discoveries, ["user_id"], [F.desc("first_ts"), "movie_id"], 2)
+    last = last_two.groupBy("user_id").agg(F.min_by("movie_id", "rank").alias("movie_id"), F.count("*").alias("movies"))
+    marked = join_lookup(ratings, last, PAIR, "left")
+    return marked.select(*ratings.columns, F.when(F.col("movies") > 1, "test").otherwise("train").alias("split"))
+
+
 def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows of a split table."""
     is_training = F.col("split") == "train"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise import schemas
 from reelwise.jobs import full_run, ingest
-from reelwise.operators.stacking import stack
+from reelwise.operators.assembly import stack
 from reelwise.plans.shared_sql import MOVIE_TYPES, RATING_TYPES, USER_TYPES, lines_of, number, records_of
 from reelwise.sources.delimited import LATIN_1, infer_field_types
 from reelwise.sources.delivery import SOURCES, restore_delivery

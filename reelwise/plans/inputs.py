@@ -15,6 +15,10 @@ from reelwise.storage.database import Database
 class Inputs(Export):
     """An export with its tables cleaned on the fly."""
 
+    def complete_ratings(self) -> DataFrame:
+        """The ratings without null or NaN, repeats included."""
+        return cleaning.complete_rows(self.read("ratings"))
+
     def clean_ratings(self) -> DataFrame:
         """The distinct, complete ratings."""
         return cleaning.clean_rows(self.read("ratings"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.jobs import training
 from reelwise.models import baselines, cold_start, evaluation
 from reelwise.operators import matrix, splits
-from reelwise.operators.stacking import stack
+from reelwise.operators.assembly import stack
 from reelwise.plans.inputs import Inputs
 from reelwise.plans.shared_sql import WITH_SHARED, segments_of
 from reelwise.storage.database import Database
@@ -24,6 +24,20 @@ def split_at_random(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_at_random(Inputs(spark, data_dir).clean_ratings())
 
 
+def split_last_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ratings, with each user's most recently discovered movie held out."""
+    return splits.split_last_movie(Inputs(spark, data_dir).complete_ratings()).distinct()
+
+
+SPLIT_LAST_MOVIE_SQL = f"""{WITH_SHARED}
+SELECT user_id, movie_id, rating, ts,
+       if(dense_rank() OVER (person ORDER BY first_ts DESC, movie_id) = 1 AND count(DISTINCT movie_id) OVER person > 1,
+          'test', 'train') AS split
+FROM (SELECT *, min(ts) OVER (PARTITION BY user_id, movie_id) AS first_ts FROM clean_ratings)
+WINDOW person AS (PARTITION BY user_id)
+"""
+
+
 def dense_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse user and movie ids with their consecutive matrix indexes."""
     pairs = Inputs(spark, data_dir).rated_pairs()
@@ -46,6 +60,16 @@ SELECT user_id, movie_id, sum(rating) AS weight, count(*) AS rating_count FROM c
 """
 
 
+def global_mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out typed ratings, each with the baseline's prediction: the mean training rating."""
+    return baselines.predict_global_mean(*splits.sides(split_by_pair(spark, data_dir)))
+
+
+GLOBAL_MEAN_PREDICTIONS_SQL = f"""{WITH_SHARED}
+SELECT user_id, movie_id, rating, (SELECT avg(rating) FROM training) AS prediction FROM test
+"""
+
+
 def evaluate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout RMSE of always predicting the mean training rating, which is also stored as a metric."""
     return training.evaluate_baseline(Inputs(spark, data_dir).database())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise import schemas
 from reelwise.jobs import clean
 from reelwise.operators import cleaning, profiling, validation
-from reelwise.operators.stacking import stack
+from reelwise.operators.assembly import stack
 from reelwise.plans.inputs import Inputs
 from reelwise.plans.shared_sql import HAS_STARS, WITH_SHARED, utc_date
 from reelwise.sources.delivery import SOURCES

@@ -124,7 +124,7 @@ FROM shared QUALIFY rank <= 5
 
 def neighbour_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen movies per user that resemble those they liked, each with the liked movie that explains it."""
-    ratings = cleaning.complete_rows(Inputs(spark, data_dir).read("ratings"))
+    ratings = Inputs(spark, data_dir).complete_ratings()
     return audiences.neighbour_recommendations(ratings, audiences.similar_movies(ratings))
 
 

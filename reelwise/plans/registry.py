@@ -6,9 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.plans import files, models, quality, recommendations, refresh, reports, segments, serving, streams
-
-_MODULES = (files, quality, reports, segments, models, recommendations, serving, refresh, streams)
+from reelwise.plans import (
+    files,
+    models,
+    monitoring,
+    quality,
+    recommendations,
+    refresh,
+    reports,
+    segments,
+    serving,
+    streams,
+)
+
+_MODULES = (files, quality, reports, segments, models, recommendations, serving, refresh, streams, monitoring)
 
 
 @dataclass(frozen=True)

@@ -181,7 +181,7 @@ FROM dated d GROUP BY month_start
 
 def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings: runs of ratings with no pause of over half an hour."""
-    return sessions.rating_sessions(Inputs(spark, data_dir).clean_ratings())
+    return sessions.rating_sessions(Inputs(spark, data_dir).complete_ratings())
 
 
 RATING_SESSIONS_SQL = f"""{WITH_SHARED},

@@ -1,4 +1,4 @@
-"""Queries that serve, release and judge the published recommendations."""
+"""Queries that serve, release and assess the published recommendations."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +6,11 @@ from reelwise.jobs import gold, training
 from reelwise.jobs.dashboard import Dashboard
 from reelwise.jobs.tables import GOLD
 from reelwise.operators import list_quality, serving
+from reelwise.operators.assembly import stack
 from reelwise.operators.catalog import movie_entries
 from reelwise.operators.cleaning import complete_rows
-from reelwise.operators.lists import lengthen
-from reelwise.operators.stacking import stack
+from reelwise.operators.lists import lengthen, widen
+from reelwise.plans import recommendations
 from reelwise.plans.inputs import Inputs
 from reelwise.plans.models import EVALUATE_BASELINE_SQL
 from reelwise.plans.shared_sql import WITH_SHARED
@@ -127,6 +128,60 @@ UNION ALL SELECT user_id, rank, 'rising_score', movie_id FROM placed
 """
 
 
+def repair_published_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published lists without seen, unlisted or repeated movies, filled up to five with popular ones."""
+    inputs = Inputs(spark, data_dir)
+    return list_quality.repair_lists(inputs.read("published_recs"), inputs.rated_pairs(), inputs.read("movies"))
+
+
+REPAIR_PUBLISHED_RECS_SQL = f"""{WITH_SHARED},
+offers AS (
+    SELECT user_id, movie_id, min(rank) AS published, max(raters) AS raters
+    FROM slots FULL JOIN (
+        SELECT user_id, movie_id, raters FROM published_recs, (SELECT movie_id, count(*) AS raters FROM seen GROUP BY 1)
+    ) USING (user_id, movie_id)
+    GROUP BY user_id, movie_id
+)
+SELECT user_id, movie_id, if(published IS NULL, 'popular', 'published') AS source,
+       row_number() OVER (PARTITION BY user_id ORDER BY published NULLS LAST, raters DESC, movie_id)::INT AS rank
+FROM offers SEMI JOIN movies USING (movie_id) ANTI JOIN seen USING (user_id, movie_id) QUALIFY rank <= 5
+"""
+
+
+def recommendation_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well known the published movies are already, rank by rank."""
+    inputs = Inputs(spark, data_dir)
+    return list_quality.novelty(inputs.read("published_recs"), inputs.rated_pairs())
+
+
+RECOMMENDATION_NOVELTY_SQL = f"""{WITH_SHARED}
+SELECT rank, count(*) AS recommendations, count(*) - count(raters) AS never_rated,
+       avg(coalesce(raters, 0)) AS avg_raters,
+       avg(-log2(raters / (SELECT count(DISTINCT user_id) FROM seen))) AS novelty_bits
+FROM slots LEFT JOIN (SELECT movie_id, count(*) AS raters FROM seen GROUP BY movie_id) USING (movie_id)
+WHERE movie_id IS NOT NULL GROUP BY rank
+"""
+
+
+def gold_release_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much users' lists would change if those of the stored model replaced the published ones."""
+    candidate = widen(recommendations.top_n_unseen(spark, data_dir))
+    return list_quality.release_churn(Inputs(spark, data_dir).read("published_recs"), candidate)
+
+
+GOLD_RELEASE_CHURN_SQL = f"""{WITH_SHARED},
+before AS (
+    SELECT user_id, list(DISTINCT movie_id) AS old, max(movie_id) FILTER (rank = 1) AS old_first
+    FROM slots WHERE movie_id IS NOT NULL GROUP BY user_id
+),
+after AS (SELECT user_id, list(movie_id ORDER BY rank) AS new FROM ({recommendations.TOP_N_UNSEEN_SQL}) GROUP BY 1)
+SELECT coalesce(len(old), 0) AS old_movies, coalesce(len(new), 0) AS new_movies,
+       coalesce(len(list_intersect(old, new)), 0) AS kept_movies, count(*) AS users_count,
+       count(*) FILTER (old_first = new[1]) AS same_first
+FROM before FULL JOIN after USING (user_id) GROUP BY 1, 2, 3
+"""
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog the published lists reach at each depth, and how unevenly."""
     inputs = Inputs(spark, data_dir)
@@ -157,8 +212,10 @@ def published_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISHED_RANKING_QUALITY_SQL = f"""{WITH_SHARED},
 depths AS (SELECT unnest([1, 2, 3, 4, 5]) AS k),
 relevant AS (SELECT user_id, movie_id FROM clean_feed WHERE rating >= 4 EXCEPT SELECT * FROM seen),
-hits AS (SELECT user_id, min(rank) AS rank FROM slots JOIN relevant USING (user_id, movie_id) GROUP BY user_id, movie_id),
-judged AS (
+hits AS (
+    SELECT user_id, min(rank) AS rank FROM slots JOIN relevant USING (user_id, movie_id) GROUP BY user_id, movie_id
+),
+measured AS (
     SELECT k, n, (SELECT count(*) FROM hits WHERE user_id = r.user_id AND rank <= k) AS found,
            (SELECT coalesce(sum(1 / log2(rank + 1)), 0) FROM hits WHERE user_id = r.user_id AND rank <= k) AS gain
     FROM depths, (SELECT user_id, count(*) AS n FROM relevant SEMI JOIN published_recs USING (user_id) GROUP BY 1) r
@@ -166,5 +223,5 @@ judged AS (
 SELECT k, count(n) AS users_count, avg(found / k) AS precision_at_k, avg(found / n) AS recall_at_k,
        avg((found > 0)::INT) AS hit_rate,
        avg(gain / list_sum([1 / log2(rank + 1) FOR rank IN generate_series(1, least(k, n))])) AS ndcg
-FROM depths LEFT JOIN judged USING (k) GROUP BY k
+FROM depths LEFT JOIN measured USING (k) GROUP BY k
 """

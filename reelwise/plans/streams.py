@@ -66,7 +66,7 @@ def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_TRENDING_TITLES_SQL = f"""{WITH_SHARED},
-windows AS (SELECT *, {utc_date("ts")} - unnest([0, 1, 2, 3, 4, 5, 6]) AS window_start FROM clean_feed WHERE {IN_CALENDAR})
+windows AS (SELECT *, {utc_date("ts")} - unnest(range(7))::INT AS window_start FROM clean_feed WHERE {IN_CALENDAR})
 SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, title)::INT AS rank, title,
        count(*) AS total_ratings, avg(rating) AS avg_rating
 FROM windows JOIN entries USING (movie_id) GROUP BY window_start, title QUALIFY rank <= 10

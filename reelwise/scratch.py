@@ -30,17 +30,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path below the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Point `DataFrame.checkpoint` and MLlib at the shared folder, unless that is done already."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    """An unused path. Those of one application share a parent, which can be expired once it has ended."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
-    enable_checkpoints(rows.sparkSession)
+    """Compute `rows` once into a checkpoint in the shared folder, which cuts their lineage."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for tables the size of the ratings and for loops of self-joins.
+
+    It takes longer to start, but is smaller and quicker to scan again. It also resets Spark's
+    size estimate, which a checkpoint keeps and each self-join squares until planning stalls.
+    """
+    folder = new_scratch_folder(rows.sparkSession, "spool")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

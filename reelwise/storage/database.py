@@ -184,7 +184,7 @@ class Database:
         name, release = self.qualified(table), self._current(table)
         if release is None:
             raise MissingTableError(f"The table {name} does not exist.")
-        if self._registered.get(self._bare(table)) != release:
+        if self._registered.get(self._bare(table)) != release or not self.spark.catalog.tableExists(name):
             self._register(table, release)
             self._registered[self._bare(table)] = release
         self.spark.catalog.refreshTable(name)

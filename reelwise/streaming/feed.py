@@ -62,7 +62,7 @@ class UserFeatures(StreamJob):
 class DailyMovieRatings(StreamJob):
     """Keeps each movie's distinct ratings per day, and sets aside deliveries that come too long after the rating.
 
-    A row is late by its own two times. A watermark would judge it by the rows around it, and a
+    A row is late by its own two times. A watermark would go by the rows around it, and then a
     single rating stamped in the future would make all others late.
     """
 

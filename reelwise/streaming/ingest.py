@@ -11,6 +11,10 @@ from reelwise.storage.batches import KeyedTable, LogTable
 from reelwise.storage.database import Database
 from reelwise.streaming.job import StreamJob
 
+_LOADED = "file_name string, user_id bigint, movie_id bigint, rating double, ts bigint"
+_QUARANTINED = f"file_name string, {CORRUPT_RECORD} string"
+_TALLY = "file_name string, loaded_rows bigint, corrupt_rows bigint, rating_sum double, min_ts bigint, max_ts bigint"
+
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The text files that appear in a folder, as a stream of (file_name, line)."""
@@ -25,16 +29,9 @@ class RatingFileIngest(StreamJob):
     def __init__(self, database: Database, lines: DataFrame):
         pieces = lines.select("file_name", F.explode(split_lines(F.col("line"))).alias("line"))
         super().__init__(database, parse_lines(pieces.where(~is_blank(F.col("line"))), RATINGS))
-        self.loaded = LogTable(
-            database, "raw_streamed_ratings", "file_name string, user_id bigint, movie_id bigint, rating double, ts bigint"
-        )
-        self.quarantine = LogTable(database, "corrupt_rating_lines", f"file_name string, {CORRUPT_RECORD} string")
-        self.tallies = KeyedTable(
-            database,
-            "rating_file_tallies",
-            "file_name string, loaded_rows bigint, corrupt_rows bigint, rating_sum double, min_ts bigint, max_ts bigint",
-            keys=["file_name"],
-        )
+        self.loaded = LogTable(database, "raw_streamed_ratings", _LOADED)
+        self.quarantine = LogTable(database, "corrupt_rating_lines", _QUARANTINED)
+        self.tallies = KeyedTable(database, "rating_file_tallies", _TALLY, keys=["file_name"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = materialize(batch)

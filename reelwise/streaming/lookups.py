@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.dates import DAY_SECONDS, epoch_seconds
+from reelwise.functions.dates import DAY_SECONDS, FIRST_SECOND, LAST_SECOND, epoch_day, epoch_seconds
 from reelwise.jobs.ingest import read_raw
 from reelwise.jobs.tables import GOLD, RAW_MOVIES
 from reelwise.operators import serving
@@ -11,12 +11,20 @@ from reelwise.operators.catalog import movie_entries
 from reelwise.operators.cleaning import clean_movies, complete_rows
 from reelwise.operators.conversions import first_rating_within_a_day
 from reelwise.operators.joins import restrict
-from reelwise.schemas import PAIR, RATING_COLUMNS, RATINGS
+from reelwise.schemas import PAIR, RATING_COLUMNS
 from reelwise.scratch import materialize
 from reelwise.storage.batches import KeyedTable, LogTable
 from reelwise.storage.database import Database
 from reelwise.streaming.job import StreamJob
 
+_ANSWER = (
+    "request_id bigint, user_id bigint, status string, movie_id bigint, "
+    "top_recommendation string, genres string, match_score double"
+)
+_SHOWING = "request_id bigint, movie_id bigint, user_id bigint, rank int, shown_ts bigint, day bigint"
+_RATING = "user_id bigint, movie_id bigint, rating double, ts bigint, day bigint"
+_CONVERSION = "request_id bigint, movie_id bigint, user_id bigint, rank int, first_ts bigint, rating double"
+
 
 class LookupAnswers(StreamJob):
     """Answers each request once, with the top pick in the gold table that is current when it arrives."""
@@ -25,13 +33,7 @@ class LookupAnswers(StreamJob):
 
     def __init__(self, database: Database, requests: DataFrame):
         super().__init__(database, requests.select("request_id", "user_id"))
-        self.answers = LogTable(
-            database,
-            "lookup_answers",
-            "request_id bigint, user_id bigint, status string, movie_id bigint, "
-            "top_recommendation string, genres string, match_score double",
-            keys=["request_id"],
-        )
+        self.answers = LogTable(database, "lookup_answers", _ANSWER, keys=["request_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = movie_entries(clean_movies(read_raw(self.database, RAW_MOVIES)))
@@ -54,23 +56,24 @@ class LookupConversions(StreamJob):
 
     def __init__(self, database: Database, requests: DataFrame, feed: DataFrame):
         ratings = complete_rows(feed.select(RATING_COLUMNS))
-        super().__init__(database, requests.unionByName(ratings, allowMissingColumns=True))
-        showing, keys = "request_id bigint, movie_id bigint, user_id bigint, rank int", ["request_id", "movie_id"]
-        self.showings = LogTable(database, "shown_movies", f"{showing}, shown_ts bigint", keys)
-        self.ratings = LogTable(database, "received_ratings", RATINGS)
-        self.conversions = KeyedTable(database, "lookup_conversions", f"{showing}, first_ts bigint, rating double", keys)
+        matchable = ratings.where(F.col("ts").between(FIRST_SECOND, LAST_SECOND + DAY_SECONDS))
+        super().__init__(database, requests.unionByName(matchable, allowMissingColumns=True))
+        keys = ["request_id", "movie_id"]
+        self.showings = LogTable(database, "shown_movies", _SHOWING, keys)
+        self.ratings = LogTable(database, "received_ratings", _RATING)
+        self.conversions = KeyedTable(database, "lookup_conversions", _CONVERSION, keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_request = F.col("request_id").isNotNull()
         requests = batch.where(is_request).select("request_id", "requested_at", "user_id", "top_n")
         shown = serving.shown_movies(requests, _lists_for(self.database, requests))
-        self.showings.append(batch_id, shown.withColumn("shown_ts", F.floor(epoch_seconds(F.col("requested_at")))))
-        self.ratings.append(batch_id, batch.where(~is_request))
+        shown_ts = F.floor(epoch_seconds(F.col("requested_at"))).cast("bigint")
+        self.showings.append(batch_id, shown.withColumns({"shown_ts": shown_ts, "day": epoch_day(shown_ts)}))
+        self.ratings.append(batch_id, batch.where(~is_request).withColumn("day", epoch_day(F.col("ts"))))
 
-        new_ratings = self.ratings.batch(batch_id)
-        waiting = _near(self.showings.read(before=batch_id), "shown_ts", new_ratings, "ts")
+        waiting = _partners(self.showings.read(before=batch_id), self.ratings.batch(batch_id), other_day=-1)
         showings = materialize(self.showings.batch(batch_id).unionByName(waiting))
-        ratings = _near(self.ratings.read(), "ts", showings, "shown_ts")
+        ratings = _partners(self.ratings.read(), showings, other_day=1)
         self.conversions.upsert(batch_id, first_rating_within_a_day(showings, ratings))
 
     def result(self) -> DataFrame:
@@ -81,12 +84,10 @@ def _lists_for(database: Database, requests: DataFrame) -> DataFrame:
     return restrict(database.read(GOLD), requests, "user_id")
 
 
-def _near(stored: DataFrame, stored_time: str, events: DataFrame, event_time: str) -> DataFrame:
-    """The stored rows of the events' pairs, from a day before the first event to a day after the last.
+def _partners(stored: DataFrame, events: DataFrame, other_day: int) -> DataFrame:
+    """The stored rows of the events' pairs, on the events' days or on the days `other_day` away from them.
 
-    The logs are written in order of arrival, so the time range lets the scan skip most of their files.
+    The logs are written in order of arrival, so the list of calendar days lets the scan skip most files.
     """
-    first, last = F.min(event_time), F.max(event_time)
-    margin = F.lit(DAY_SECONDS)
-    since, until = events.agg(F.nvl(F.try_subtract(first, margin), first), F.nvl(F.try_add(last, margin), last)).first()
-    return restrict(stored.where(F.col(stored_time).between(since, until)), events, PAIR)
+    days = events.agg(F.collect_set("day")).first()[0]
+    return restrict(stored.where(F.col("day").isin({*days, *(day + other_day for day in days)})), events, PAIR)

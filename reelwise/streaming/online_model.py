@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from reelwise import schemas
 from reelwise.models.als import IMPLICIT, AlsSettings
 from reelwise.models.factors import FactorModel
 from reelwise.models.updates import learn_from_users
@@ -10,7 +9,7 @@ from reelwise.operators.cleaning import clean_rows, complete_rows
 from reelwise.operators.joins import restrict
 from reelwise.operators.lists import widen
 from reelwise.operators.matrix import interaction_matrix
-from reelwise.schemas import LIST_LENGTH, RATING_COLUMNS
+from reelwise.schemas import LIST_LENGTH, RATING_COLUMNS, TABLES, list_schema
 from reelwise.scratch import materialize
 from reelwise.storage.batches import KeyedTable, LogTable
 from reelwise.storage.database import Database
@@ -22,7 +21,8 @@ class OnlineModel(StreamJob):
 
     `model` is the last full training and `history` the raw ratings up to the start of the feed.
     The model is copied in on the first start only. A batch always starts from the vectors as they
-    were before it, so repeating it does not learn twice.
+    were before it, so repeating it does not learn twice. Each batch scans the history once for its
+    users' ratings, so the job suits intervals of an hour or more.
     """
 
     name = "online_model"
@@ -38,12 +38,10 @@ class OnlineModel(StreamJob):
     ):
         super().__init__(database, complete_rows(feed.select(RATING_COLUMNS)))
         self._history, self._n, self._settings = history.select(RATING_COLUMNS), n, settings
-        self.ratings = LogTable(database, "online_ratings", schemas.RATINGS)
-        self.users = KeyedTable(database, "online_user_factors", schemas.TABLES["user_factors"], ["user_id"], model.users)
-        self.movies = KeyedTable(
-            database, "online_movie_factors", schemas.TABLES["movie_factors"], ["movie_id"], model.movies
-        )
-        self.lists = KeyedTable(database, "online_recommendations", schemas.list_schema(n), ["user_id"])
+        self.ratings = LogTable(database, "online_ratings", TABLES["ratings"])
+        self.users = KeyedTable(database, "online_user_factors", TABLES["user_factors"], ["user_id"], model.users)
+        self.movies = KeyedTable(database, "online_movie_factors", TABLES["movie_factors"], ["movie_id"], model.movies)
+        self.lists = KeyedTable(database, "online_recommendations", list_schema(n), ["user_id"])
 
     def model(self, before: int | None = None) -> FactorModel:
         """The current vectors, or those before a batch."""

@@ -27,7 +27,10 @@ def _stars() -> float:
 
 
 def _ratings() -> list[tuple]:
-    rows = [(GUEST, _random.choice(MOVIE_IDS[:4]), _stars(), 1_672_000_000 + 900 * _random.randrange(4_000)) for _ in range(700)]
+    rows = [
+        (GUEST, _random.choice(MOVIE_IDS[:4]), _stars(), 1_672_000_000 + 900 * _random.randrange(4_000))
+        for _ in range(700)
+    ]
     rows += [(GUEST, movie, 4.0, 1_600_000_000) for movie in MOVIE_IDS[:-2]]
     for user in USER_IDS[1:]:
         for movie in _random.sample(MOVIE_IDS, _random.randint(1, 9)):
@@ -37,7 +40,8 @@ def _ratings() -> list[tuple]:
     rows += [(16, 30, stars, 1_650_000_000 + i) for i, stars in enumerate([2.0] + [1.0] * 199)]
     # Pauses of exactly half an hour, and of one second more.
     rows += [(17, 31, 3.0, ts) for ts in (-1_800, 0, 1_800, 3_601, 3_601)] + [(17, 32, 2.0, 3_601), (18, 32, 5.0, 5)]
-    rows += [(2, 6, 4.0, ts) for ts in (SMALLEST, FIRST_SECOND - 1, FIRST_SECOND, -1, LAST_SECOND, LAST_SECOND + 1, LARGEST)]
+    extreme_times = (SMALLEST, FIRST_SECOND - 1, FIRST_SECOND, -1, LAST_SECOND, LAST_SECOND + 1, LARGEST)
+    rows += [(2, 6, 4.0, ts) for ts in extreme_times]
     rows += [(19, 19, 0.0, SMALLEST), (19, 33, -1.0, LARGEST), (3, 7, 10.0, 0), (3, 7, 0.5, 0)]
     rows += [(None, 1, 4.0, 1), (1, None, 4.0, 1), (1, 8, None, 1), (1, 9, nan, 1), (1, 10, 5.0, None), (None,) * 4] * 2
     return rows + rows[:25]
@@ -54,7 +58,10 @@ def _feed() -> list[tuple]:
     gap = FEED_START + 9_000
     rows += [(moment(gap, extra), 4, 2, 4.0, gap - DAY_SECONDS) for extra in (0, 1)]
     rows += [(moment(gap), 1, 1, stars, gap + wait) for stars in (2.0, 5.0) for wait in (-1, DAY_SECONDS)]
-    rows += [(moment(gap), 5, 3, 4.0, ts) for ts in (SMALLEST, FIRST_SECOND + 9 * DAY_SECONDS, -1, LAST_SECOND, LARGEST)]
+    extreme_times = (SMALLEST, FIRST_SECOND + 9 * DAY_SECONDS, -1, LAST_SECOND, LARGEST)
+    rows += [(moment(gap), 5, 3, 4.0, ts) for ts in extreme_times]
+    # A burst of one-star ratings for a single movie.
+    rows += [(moment(gap), user, 18, 1.0, FEED_START - 60) for user in USER_IDS[:10]]
     rows += [(moment(gap), GUEST, movie, stars, 1_600_000_000) for movie, stars in ((15, 4.0), (16, 5.0), (17, 1.0))]
     rows += [(moment(gap), 42, 1, -1.0, gap), (moment(gap), 43, 50, 5.0, gap)]
     rows += [(moment(gap), *row) for row in [(None, 1, 4.0, 1), (6, None, 4.0, 1), (6, 1, nan, 1), (44, 1, 4.0, None)]]
@@ -84,7 +91,8 @@ def _factors(ids: list[int]) -> list[tuple]:
 
 
 def _lists() -> list[tuple]:
-    lists = {user: list(zip(_random.sample(MOVIE_IDS, 5), (0.9, 0.8, 0.8, 0.2, -0.1), strict=True)) for user in USER_IDS[:12]}
+    scores = (0.9, 0.8, 0.8, 0.2, -0.1)
+    lists = {user: list(zip(_random.sample(MOVIE_IDS, 5), scores, strict=True)) for user in USER_IDS[:12]}
     lists[1] = [(1, 0.9), (2, 0.95), (1, None), (None, 0.1), (999, 0.2)]
     lists[2] = [(None, None)] * 5
     lists[3] = [(999, nan), (4, inf), (5, -inf), (6, 0.0), (None, None)]
@@ -177,7 +185,7 @@ TABLES = {
     "ratings": _ratings(),
     "movies": _MOVIES,
     "users": _USERS,
-    "rating_lines": [(i, f"ratings-{i % 11}.dat", line) for i, line in enumerate(_RATING_LINES)] + [(99, "blank.dat", "")],
+    "rating_lines": [(i, f"{i % 11}.dat", line) for i, line in enumerate(_RATING_LINES)] + [(99, "blank.dat", "")],
     "movie_lines": list(enumerate(_MOVIE_LINES)),
     "user_lines": list(enumerate(_USER_LINES)),
     "rating_feed": _feed(),

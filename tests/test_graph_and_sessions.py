@@ -46,9 +46,9 @@ def test_components_of_awkward_ratings(spark, awkward_export, at_any_size):
 
 
 def test_long_chains_are_followed_to_their_ends(spark):
-    # Two chains of 400 links. Their user and movie numbers overlap, which must not connect them.
-    pairs = [(i, 1_000 + i + step) for i in range(200) for step in (0, 1)]
-    pairs += [(1_000 + i, i + step) for i in range(200) for step in (0, 1)]
+    # The two chains' user and movie numbers overlap, which must not connect them.
+    pairs = [(i, 100_000 + i + step) for i in range(40_000) for step in (0, 1)]
+    pairs += [(100_000 + i, i + step) for i in range(200) for step in (0, 1)]
     found = rating_components(frame(spark, "user_id bigint, movie_id bigint", pairs))
     assert rows_of(found) == components_by_search(pairs)
 
@@ -71,7 +71,9 @@ def test_sessions_run_across_slots_and_spans(spark, as_if_large, gap):
     assert rows_of(rating_sessions(frame(spark, "ratings", ratings), gap)) == expected
 
 
-NEAR_MIDNIGHT_OR_NOON = st.builds(lambda half, nudge: half * DAY_SECONDS // 2 + nudge, st.integers(-3, 3), st.integers(-1, 1))
+NEAR_MIDNIGHT_OR_NOON = st.builds(
+    lambda half_days, nudge: half_days * DAY_SECONDS // 2 + nudge, st.integers(-3, 3), st.integers(-1, 1)
+)
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)

@@ -41,7 +41,8 @@ def test_the_broadcast_check_measures_values_and_not_just_rows(spark, monkeypatc
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
     facts, keys = skewed_facts(spark, 9), spark.range(10).toDF("key")
     assert "SortMergeJoin" not in physical_plan(joins.join_lookup(facts, keys, "key"))
-    assert "Broadcast" not in physical_plan(joins.join_lookup(facts, keys.withColumn("wide", F.expr(wide_value)), "key"))
+    wide = keys.withColumn("wide", F.expr(wide_value))
+    assert "Broadcast" not in physical_plan(joins.join_lookup(facts, wide, "key"))
 
 
 def test_running_totals_continue_across_ranges(spark, at_any_size):
@@ -65,6 +66,6 @@ def test_a_cell_meets_its_row_and_its_column_in_exactly_one_tile(spark):
 
 def test_integer_arithmetic_is_exact_over_64_bits(spark):
     values = [SMALLEST, -86_401, -86_400, -1, 0, 1, 2, 3, 2**53 - 1, 2**53 + 1, 2**62 - 1, LARGEST]
-    value = F.col("value")
-    results = frame(spark, "value bigint", zip(values)).select(value, floor_div(value, 86_400), power_of_two_floor(value))
+    numbers, value = frame(spark, "value bigint", zip(values)), F.col("value")
+    results = numbers.select(value, floor_div(value, 86_400), power_of_two_floor(value))
     assert rows_of(results) == [(v, v // 86_400, 1 << (v.bit_length() - 1) if v > 0 else 0) for v in values]

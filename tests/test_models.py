@@ -1,13 +1,11 @@
 """Factor models against dense NumPy, and all models against held-out ratings."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import rmse
-from reelwise.jobs import metrics, training
+from reelwise.jobs import gold, metrics, training
 from reelwise.models import als, cold_start, updates
 from reelwise.models.evaluation import predict_both_sides
 from reelwise.operators import splits
@@ -73,7 +71,8 @@ def test_tuning_stores_the_errors_and_a_best_model_that_reproduces_its_own(spark
 
     _, test = splits.sides(splits.split_by_key(ratings))
     database = reopened(database)
-    scored, error = training.load_model(database, training.BEST_EXPLICIT_MODEL).predict(test).agg(F.count("*"), rmse()).first()
+    model = training.load_model(database, training.BEST_EXPLICIT_MODEL)
+    scored, error = model.predict(test).agg(F.count("*"), rmse()).first()
     assert {(trial.scored_rows, trial.dropped_rows) for trial in trials} == {(scored, test.count() - scored)}
     assert error == pytest.approx(best.rmse)
     assert {trial.rmse for trial in trials} < {row.value for row in database.read(metrics.METRICS).collect()}
@@ -89,8 +88,13 @@ def test_stored_implicit_vectors_fit_far_better_than_zeros(spark, small_sample):
 
 
 def test_the_gold_table_is_the_exact_ranking_of_its_model(spark, awkward_export, monkeypatch):
-    fitted, fit = [], als.Trainer.fit
-    monkeypatch.setattr(als.Trainer, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[0])
+    fitted = []
+
+    def fit_and_keep(*arguments):
+        fitted.append(als.fit_implicit(*arguments))
+        return fitted[0]
+
+    monkeypatch.setattr(gold, "fit_implicit", fit_and_keep)
     lists = lengthen(recommendations.build_recommendations(spark, awkward_export))
     seen = weights_of(models.interaction_matrix(spark, awkward_export))
     expected = brute_force.best_items(vectors_of(fitted[0].users), vectors_of(fitted[0].movies), seen)
@@ -124,7 +128,8 @@ def test_the_implicit_model_finds_held_out_movies(spark, medium_sample, database
 
 def continued_by_brute_force(inputs, iterations):
     users = vectors_of(inputs.stored_model().users)
-    weights = {pair: w for pair, w in weights_of(interaction_matrix(inputs.clean_ratings())).items() if pair[0] in users}
+    all_weights = weights_of(interaction_matrix(inputs.clean_ratings()))
+    weights = {pair: weight for pair, weight in all_weights.items() if pair[0] in users}
     users, figures = {user: users[user] for user, _ in weights}, []
     for iteration in range(1, iterations + 1):
         movies = implicit_half_step(transposed(weights), users)

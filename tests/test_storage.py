@@ -87,8 +87,9 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, database):
 
 @pytest.mark.parametrize(("first_run", "second_run", "size"), [("a", "a", 1), ("a", "b", 2), (None, None, 2)])
 def test_a_table_is_built_once_per_run_id(spark, database, first_run, second_run, size):
-    Database(spark, database.name, database.location, first_run).build("numbers", spark.range, 1)
-    assert Database(spark, database.name, database.location, second_run).build("numbers", spark.range, 2).count() == size
+    first, second = (Database(spark, database.name, database.location, run_id) for run_id in (first_run, second_run))
+    first.build("numbers", spark.range, 1)
+    assert second.build("numbers", spark.range, 2).count() == size
 
 
 def test_gold_falls_back_to_its_backup_only_when_it_is_missing(spark, database, tmp_path):
@@ -174,7 +175,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     before = set(folder.glob("*/rdd-*"))
     rows = scratch.materialize(spark.range(3))
     assert set(folder.glob("*/rdd-*")) - before and rows.count() == 3
-    assert scratch.new_scratch_folder(spark, "x").startswith(f"{folder}/x-")
+    assert scratch.new_scratch_folder(spark, "x").startswith(f"{folder}/")
 
 
 def test_only_a_local_session_may_lack_the_shared_folder():

@@ -156,7 +156,8 @@ def test_text_files_are_ingested_once_as_they_appear(spark, tmp_path):
     for name, text in {"a.dat": "1::2::3::10\r\n\n1::2::3::10\n", "b.dat": "1::2::four::10\n"}.items():
         (arrivals / name).write_text(text)
         main(command)
-    assert rows_of(spark.table("live.rating_file_tallies")) == [("a.dat", 2, 0, 6.0, 10, 10), ("b.dat", 0, 1, None, None, None)]
+    tallies = spark.table("live.rating_file_tallies")
+    assert rows_of(tallies) == [("a.dat", 2, 0, 6.0, 10, 10), ("b.dat", 0, 1, None, None, None)]
 
 
 def test_a_stopped_batch_is_not_learned_twice(spark, awkward_export, database, inbox):
@@ -174,7 +175,8 @@ def test_a_stopped_batch_is_not_learned_twice(spark, awkward_export, database, i
         database = reopened(database)
         lists = make_job(database).catch_up()
 
-    brute_force.assert_same_vectors(make_job(database).model().movies, brute_force.vectors_of(unbroken.model().movies), 1e-5)
+    expected_movies = brute_force.vectors_of(unbroken.model().movies)
+    brute_force.assert_same_vectors(make_job(database).model().movies, expected_movies, tolerance=1e-5)
     brute_force.assert_same_matches(lengthen(lists), rows_of(lengthen(unbroken.result())))
     seen = inputs.rated_pairs().union(rated_pairs(inputs.read("rating_feed")))
     assert lengthen(lists).join(seen, schemas.PAIR).isEmpty()

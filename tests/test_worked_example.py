@@ -148,12 +148,11 @@ def test_a_stopped_run_resumes_without_redoing_finished_tables(spark, delivery,
     monkeypatch.setattr(Database, "write", fail_once)
     with pytest.raises(Exception, match="lost the executor"):
         full_run.files_to_clean(delivery, database)
-    database = reopened(database)
-    full_run.files_to_clean(delivery, database)
+    report = full_run.files_to_clean(delivery, reopened(database))
 
     assert len(written) == 7 and written.count(stop_at) == 2
     expected = [(10, 4, 3.5, 3, True), (20, 2, 3.0, 2, True), (30, 1, 2.0, 1, True), (99, 1, 4.0, 1, False)]
-    assert rows_of(reports.clean_layer_coverage(database)) == rows_of(reports.clean_layer_coverage(built)) == expected
+    assert rows_of(report) == rows_of(reports.clean_layer_coverage(built)) == expected
 
 
 def test_command_line_runs_the_stages_one_by_one(delivery, tmp_path, capsys):
