@@ -5,12 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from reelwise.models import als, least_squares
-from reelwise.operators import audiences, exact_search, joins, sessions
 from reelwise.session import build_session
-from reelwise.storage import batches
 from reelwise.storage.database import Database
 from tests import awkward
+from tests.limits import tiny_limits
 from tests.support import write_export
 
 
@@ -59,26 +57,9 @@ def database(spark):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Shrink every size limit, so that a few rows take the paths that are meant for very large tables."""
-    limits = {
-        joins: {"BROADCAST_BYTES": 64, "HOT_KEY_SHARE": 0.25},
-        exact_search: {"QUERIES_PER_TILE": 7, "ITEMS_PER_TILE": 6},
-        audiences: {"USERS_PER_SHARD": 8, "MOVIES_PER_BLOCK": 9},
-        least_squares: {"ROWS_PER_TILE": 12, "COLUMNS_PER_TILE": 9},
-        als: {"RATINGS_PER_MLLIB_BLOCK": 2},
-        sessions: {"SLOTS_PER_SPAN": 3},
-        batches: {"BATCHES_BEFORE_COMPACTION": 1},
-    }
-    for module, values in limits.items():
-        for name, value in values.items():
-            monkeypatch.setattr(module, name, value)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with tiny_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "as_if_large"])

@@ -171,11 +171,12 @@ def test_a_merge_reads_only_the_months_of_its_ratings(spark, database):
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    folder = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    folder = Path(spark.sparkContext.getConf().get(scratch.CHECKPOINT_SETTING))
     before = set(folder.glob("*/rdd-*"))
     rows = scratch.materialize(spark.range(3))
     assert set(folder.glob("*/rdd-*")) - before and rows.count() == 3
-    assert scratch.new_scratch_folder(spark, "x").startswith(f"{folder}/")
+    spooled = map(local_path, scratch.spool(rows).inputFiles())
+    assert all(file.is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING)) for file in spooled)
 
 
 def test_only_a_local_session_may_lack_the_shared_folder():
