@@ -1,14 +1,19 @@
 """Islands of the rating graph, between which collaborative filtering can learn nothing."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.assembly import stack
 from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.scratch import materialize, spool
 
+ARROW_BATCHES_PER_CHUNK = 200
+
 
 def rating_components(pairs: DataFrame) -> DataFrame:
     """Each user and movie with its component, named by the smallest user in it, and the component's sizes.
@@ -35,26 +40,52 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the undirected links (`node`, `neighbour`) with a `label` that its component shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step every node
-    takes the name with the smallest hash in its neighbourhood, which merges a constant share of
-    the nodes. So even a long chain needs only a logarithmic number of steps.
+    takes the name with the smallest hash that it can reach, which merges at least a constant share
+    of the nodes. So even a long chain needs only a logarithmic number of steps. A node reaches as
+    far as any one chunk of links leads, which makes a well-connected graph collapse in a step or two.
     """
     links = materialize(links.select("node", "neighbour").distinct())
-    links = links.unionByName(_reversed(links))
-    labels = links.select(F.col("node").alias("original"), "node").distinct()
-    links = _between_nodes(links)
+    nodes = links.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
+    labels = nodes.withColumn("original", F.col("node"))
 
     for step in count():
         if links.isEmpty():
             break
-        best = F.least(F.min(_by_hash("neighbour", step)), _by_hash("node", step))
-        names = Lookup(links.groupBy("node").agg(best["name"].alias("new_name")))
+        names = Lookup(_new_names(links, step))
         labels = materialize(_renamed(labels, names))
-        links = _between_nodes(_renamed(_reversed(_renamed(links, names)), names))
+        links = _renamed(_reversed(_renamed(links, names)), names)
+        links = spool(links.where(F.col("node") != F.col("neighbour")).distinct())
     return labels.select(F.col("original").alias("node"), F.col("node").alias("label"))
 
 
-def _by_hash(node: str, step: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(step), node).alias("hash"), F.col(node).alias("name"))
+def _new_names(links: DataFrame, step: int) -> DataFrame:
+    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(step), end) for end in ("node", "neighbour")})
+    offers = hashed.mapInArrow(_offer_names, "node bigint, name bigint, hash bigint")
+    return offers.groupBy("node").agg(F.min_by("name", "hash").alias("new_name"))
+
+
+def _offer_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each chunk of links, the node with the smallest hash that the chunk connects it to."""
+    for chunk in batched(batches, ARROW_BATCHES_PER_CHUNK):
+        links = pa.Table.from_batches(chunk)
+        ends = np.concatenate([links["node"], links["neighbour"]])
+        nodes, first, positions = np.unique(ends, return_index=True, return_inverse=True)
+        hashes = np.concatenate([links["node_hash"], links["neighbour_hash"]])[first]
+
+        by_hash = np.argsort(hashes)
+        left, right = np.argsort(by_hash)[positions].reshape(2, -1)
+        best = by_hash[_smallest_reachable(left, right, len(nodes))]
+        yield pa.record_batch({"node": nodes[by_hash], "name": nodes[best], "hash": hashes[best]})
+
+
+def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """Union-find on the numbers below `size`: hook larger roots under smaller ones, and flatten the trees."""
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _renamed(rows: DataFrame, names: Lookup) -> DataFrame:
@@ -63,7 +94,3 @@ def _renamed(rows: DataFrame, names: Lookup) -> DataFrame:
 
 def _reversed(links: DataFrame) -> DataFrame:
     return links.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-
-
-def _between_nodes(links: DataFrame) -> DataFrame:
-    return spool(links.where(F.col("node") != F.col("neighbour")).distinct())

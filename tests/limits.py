@@ -5,7 +5,7 @@ from contextlib import contextmanager
 import pytest
 
 from reelwise.models import als, least_squares
-from reelwise.operators import audiences, exact_search, joins, sessions
+from reelwise.operators import audiences, components, exact_search, joins, sessions
 from reelwise.storage import batches
 
 _LIMITS = {
@@ -14,10 +14,15 @@ _LIMITS = {
     audiences: {"USERS_PER_SHARD": 8, "MOVIES_PER_BLOCK": 9},
     least_squares: {"ROWS_PER_TILE": 12, "COLUMNS_PER_TILE": 9},
     als: {"RATINGS_PER_MLLIB_BLOCK": 2},
+    components: {"ARROW_BATCHES_PER_CHUNK": 2},
     sessions: {"SLOTS_PER_SPAN": 3},
     batches: {"BATCHES_BEFORE_COMPACTION": 1},
 }
-_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+}
 
 
 @contextmanager

@@ -45,7 +45,7 @@ def test_components_of_awkward_ratings(spark, awkward_export, at_any_size):
     assert rows_of(reports.rating_graph_components(spark, awkward_export)) == expected
 
 
-def test_long_chains_are_followed_to_their_ends(spark):
+def test_long_chains_are_followed_to_their_ends(spark, at_any_size):
     # The two chains' user and movie numbers overlap, which must not connect them.
     pairs = [(i, 100_000 + i + step) for i in range(40_000) for step in (0, 1)]
     pairs += [(100_000 + i, i + step) for i in range(200) for step in (0, 1)]
