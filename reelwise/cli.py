@@ -10,6 +10,7 @@ from reelwise.jobs.dashboard import Dashboard
 from reelwise.plans.inputs import Inputs
 from reelwise.plans.registry import QUERIES
 from reelwise.schemas import LIST_LENGTH
+from reelwise.scratch import cleaning_up
 from reelwise.session import build_session
 from reelwise.sources.delimited import LATIN_1, UTF_8
 from reelwise.sources.delivery import Delivery, restore_delivery
@@ -38,12 +39,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print the first rows of its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    try:
-        result = arguments.command(arguments)
-    except MissingTableError as error:
-        parser.exit(1, f"{error} Run the stage that writes it first.\n")
-    if result is not None:
-        result.show(arguments.rows, truncate=60)
+    with cleaning_up():
+        try:
+            result = arguments.command(arguments)
+        except MissingTableError as error:
+            parser.exit(1, f"{error} Run the stage that writes it first.\n")
+        if result is not None:
+            result.show(arguments.rows, truncate=60)
 
 
 def _restore(arguments: Namespace) -> None:

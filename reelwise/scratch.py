@@ -6,13 +6,19 @@ runs on one machine may do without the setting; it gets a temporary folder for i
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.storage.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_blocks: list[ExitStack] = []
+
 
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
@@ -30,8 +36,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path. Those of one application share a parent, which can be expired once it has ended."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A path below the shared folder that has never been used."""
+    parent, name = shared_folder(spark), f"{label}-{uuid.uuid4().hex}"
+    on_cleanup(lambda: Folder(spark, parent).remove(name))
+    return f"{parent}/{name}"
+
+
+@contextmanager
+def cleaning_up() -> Iterator[None]:
+    """On leaving the block, remove the scratch folders and databases that were made within it.
+
+    Results may still read from them, so they must be used or written out inside the block.
+    """
+    with ExitStack() as cleanups:
+        _open_blocks.append(cleanups)
+        cleanups.callback(_open_blocks.remove, cleanups)
+        yield
+
+
+def on_cleanup(action: Callable, *arguments) -> None:
+    """Have the innermost `cleaning_up` block, if there is one, call `action` when it ends."""
+    if _open_blocks:
+        _open_blocks[-1].callback(action, *arguments)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ goes to a new numbered folder, a *release*, and the catalog is pointed at it onc
 
 A failed write therefore leaves the old table readable, half-written output is never read, and a
 table can be rebuilt from itself. `_release.json` also lets a session without a persistent
-metastore find the tables again. No file is ever deleted; `expired_folders` names what a retention
+metastore find the tables again. No release is ever deleted; `expired_folders` names what a retention
 policy may remove. Each table has one writer at a time.
 """
 
@@ -18,12 +18,13 @@ import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelwise.scratch import new_scratch_folder
+from reelwise.scratch import new_scratch_folder, on_cleanup
+from reelwise.storage import catalog
 from reelwise.storage.folders import Folder
 
 _RELEASE_FILE = "_release.json"
@@ -54,12 +55,14 @@ class Database:
         self.run_id = run_id
         self._folder = Folder(spark, location)
         self._registered: dict[str, _Release] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :uri", {"uri": self._folder.uri})
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION ?", [self._folder.uri])
 
     @classmethod
-    def scratch(cls, spark: SparkSession, run_id: str | None = None) -> "Database":
+    def scratch(cls, spark: SparkSession, run_id: str | None = None) -> Self:
         """A new, empty database in the session's shared folder."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", new_scratch_folder(spark, "database"), run_id)
+        database = cls(spark, f"scratch_{uuid.uuid4().hex}", new_scratch_folder(spark, "database"), run_id)
+        on_cleanup(spark.sql, f"DROP DATABASE IF EXISTS {database.name} CASCADE")
+        return database
 
     @property
     def location(self) -> str:
@@ -71,11 +74,11 @@ class Database:
         return f"{self.name}.{self._bare(table)}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table has a complete release and has not been dropped since."""
-        return self._current(table) is not None
+        """Whether the table can be read."""
+        return self.spark.catalog.tableExists(self.qualified(table)) or self._current(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        """The table as it is now, by bare or qualified name."""
+        """The table as it is now, by bare or qualified name. It may also be one that another tool has made."""
         return self.spark.table(self._resolve(table))
 
     def stream(self, table: str) -> DataFrame:
@@ -124,8 +127,8 @@ class Database:
         registered first, so that whoever repeats it can see which.
         """
         name, release = self._resolve(table), self._current(table)
-        if release.partition_by is None:
-            raise ValueError(f"{name} is not partitioned, so it can only be replaced.")
+        if release is None or release.partition_by is None:
+            raise ValueError(f"{name} was not written as a partitioned table, so it cannot be appended to.")
         specs = f"PARTITION ({release.partition_by} = ?) " * len(partitions)
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}", list(partitions))
         # Under a shared attempt id, Hadoop would also publish the task files of an earlier, killed job.
@@ -138,12 +141,11 @@ class Database:
         return [row.partition.split("=", 1)[1] for row in listed]
 
     def drop(self, table: str) -> None:
-        """Drop the table. An absent table is no error."""
-        self._catalog_entry(table)
-        if self.exists(table):
-            self._commit(self._next_folder(table), None)
+        """Drop the table, but not its files. An absent table is no error."""
+        folder = self._next_folder(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self._registered.pop(self._bare(table), None)
+        if self._current(table):
+            self._commit(folder, None)
 
     def expired_folders(self, table: str) -> list[str]:
         """The folders of the table's earlier releases and of writes that failed before its current one."""
@@ -164,8 +166,8 @@ class Database:
         return [f"{self._bare(table)}/{number:06d}" for number in sorted(self._numbers(table), reverse=True)]
 
     def _next_folder(self, table: str) -> str:
-        if self._bare(table) not in self._registered:
-            self._catalog_entry(table)
+        """The folder for the table's next release, provided that the table may be replaced."""
+        catalog.require_external_or_absent(self.spark, self.qualified(table))
         return f"{self._bare(table)}/{max(self._numbers(table), default=0) + 1:06d}"
 
     def _newest_complete(self, folders: list[str]) -> str | None:
@@ -182,40 +184,16 @@ class Database:
     def _resolve(self, table: str) -> str:
         """The table's catalog name, after making sure that it stands for the current release."""
         name, release = self.qualified(table), self._current(table)
-        if release is None:
+        is_listed = self.spark.catalog.tableExists(name)
+        if release is None and not is_listed:
             raise MissingTableError(f"The table {name} does not exist.")
-        if self._registered.get(self._bare(table)) != release or not self.spark.catalog.tableExists(name):
-            self._register(table, release)
-            self._registered[self._bare(table)] = release
+        if release and not (is_listed and self._registered.get(name) == release):
+            schema = StructType.fromJson(release.schema)
+            catalog.point_table_at(self.spark, name, release.location, schema, release.partition_by)
+            self._registered[name] = release
         self.spark.catalog.refreshTable(name)
         return name
 
-    def _catalog_entry(self, table: str) -> dict[str, str] | None:
-        """What the catalog knows under the table's name. A managed table or a view there is not ours to touch."""
-        name = self.qualified(table)
-        if not self.spark.catalog.tableExists(name):
-            return None
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        if details["Type"] != "EXTERNAL":
-            raise ValueError(f"{name} exists in the catalog, but was not written through this class.")
-        return details
-
-    def _register(self, table: str, release: _Release) -> None:
-        name, schema, location = self.qualified(table), StructType.fromJson(release.schema), {"uri": release.location}
-        if details := self._catalog_entry(table):
-            if details["Location"] == release.location:
-                return
-            is_flat = not release.partition_by and "# Partition Information" not in details
-            if is_flat and self.spark.table(name).schema == schema:
-                # One catalog operation, so that SQL readers never find the table missing.
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :uri", location)
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        partitions = f"PARTITIONED BY ({release.partition_by})" if release.partition_by else ""
-        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitions} LOCATION :uri", location)
-        if release.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-
 
 def _plain_name(name: str) -> str:
     if not re.fullmatch(r"[a-z][a-z0-9_]*", name):

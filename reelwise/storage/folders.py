@@ -40,5 +40,9 @@ class Folder:
         if not self._file_system.rename(draft, self._path(name)):
             raise OSError(f"Could not create {self.uri}/{name}.")
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made."""
+        self._file_system.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")

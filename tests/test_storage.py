@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise import scratch
+from reelwise.cli import main
 from reelwise.jobs import clean, gold, metrics
 from reelwise.jobs.dashboard import Dashboard
 from reelwise.jobs.tables import GOLD
@@ -76,13 +77,13 @@ def test_a_dropped_table_stays_dropped_and_no_file_is_lost(spark, database):
     assert all(local_path(file).exists() for file in files)
 
 
-def test_a_managed_table_of_the_same_name_is_left_alone(spark, database):
+def test_a_managed_table_can_be_read_but_not_replaced(spark, database):
     spark.range(2).write.saveAsTable(database.qualified("numbers"))
-    with pytest.raises(ValueError, match="not written through"):
+    with pytest.raises(ValueError, match="managed table"):
         database.drop("numbers")
-    with pytest.raises(ValueError, match="not written through"):
+    with pytest.raises(ValueError, match="managed table"):
         database.write("numbers", spark.range(5))
-    assert spark.table(database.qualified("numbers")).count() == 2
+    assert database.read("numbers").count() == 2
 
 
 @pytest.mark.parametrize(("first_run", "second_run", "size"), [("a", "a", 1), ("a", "b", 2), (None, None, 2)])
@@ -179,6 +180,20 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(file.is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING)) for file in spooled)
 
 
+def test_a_command_removes_its_own_scratch_data_and_no_other(spark, database, awkward_export, tmp_path):
+    def leftovers():
+        folders = Path(scratch.shared_folder(spark)).iterdir()
+        return sorted(folders), rows_of(spark.sql("SHOW DATABASES"))
+
+    database.write("numbers", scratch.spool(spark.range(3)))
+    before = leftovers()
+    for name in ("build_clean", "scan_users_file"):
+        main(["query", awkward_export, name, "--output", str(tmp_path / name)])
+    assert leftovers() == before
+    assert database.read("numbers").count() == spark.read.parquet(str(tmp_path / "build_clean")).count() == 3
+    assert len(list(Path(awkward_export).iterdir())) == len(awkward.TABLES)
+
+
 def test_only_a_local_session_may_lack_the_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
