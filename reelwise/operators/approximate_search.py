@@ -42,22 +42,23 @@ class _Cells:
     centres: np.ndarray
     cosine: bool
 
-    def ranking(self, vectors: np.ndarray, for_items: bool = False) -> np.ndarray:
-        """Per vector, all cells from best to worst: by distance, or by score for dot-product queries."""
-        affinity = (unit_rows(vectors) if self.cosine else vectors) @ self.centres.T
-        if for_items or self.cosine:
-            affinity -= np.square(self.centres).sum(axis=1) / 2
-        return np.argsort(-affinity, axis=1, kind="stable").astype(np.int32)
+    def affinity(self, vectors: np.ndarray, for_items: bool = False) -> np.ndarray:
+        """How well each cell suits each vector: by distance, or by score for dot-product queries."""
+        scores = (unit_rows(vectors) if self.cosine else vectors) @ self.centres.T
+        return scores - np.square(self.centres).sum(axis=1) / 2 if for_items or self.cosine else scores
 
     def best(self, count: int, for_items: bool = False) -> Column:
-        """The first `count` cells for the column `features`."""
+        """The `count` cells that suit the column `features` best."""
+
+        def pick(vectors: np.ndarray) -> np.ndarray:
+            return np.argpartition(self.affinity(vectors, for_items), -count)[:, -count:].astype(np.int32)
 
         @F.arrow_udf("array<int>")
-        def first_cells(features: pa.Array) -> pa.Array:
+        def best_cells(features: pa.Array) -> pa.Array:
             chunks = np.array_split(to_matrix(features), math.ceil(len(features) / _VECTORS_AT_ONCE))
-            return to_lists(np.vstack([self.ranking(chunk, for_items)[:, :count].copy() for chunk in chunks]))
+            return to_lists(np.vstack([pick(chunk) for chunk in chunks]))
 
-        return first_cells("features")
+        return best_cells("features")
 
 
 def approximate_matches(search: Search, recall: float, seed: int = SEED) -> DataFrame:
@@ -103,13 +104,16 @@ def _narrowed(search: Search, queries: DataFrame) -> Search:
 
 
 def _probes_needed(sample: Search, cells: _Cells, homes: Lookup, recall: float) -> int:
-    """The number of cells per query that holds the share `recall` of the sample's exact matches."""
+    """The number of cells per query that holds the share `recall` of the sample's exact matches.
+
+    These are about `CALIBRATION_QUERIES` times `n` rows, so they can be collected.
+    """
     truth = homes.join(materialize(exact_matches(sample)), "item_id").join(sample.queries, "query_id")
     matches = truth.select("features", "cell").toArrow()
     if not len(matches):
         return len(cells.centres)
-    ranking = cells.ranking(to_matrix(matches["features"]))
-    depths = (ranking == matches["cell"].to_numpy()[:, None]).argmax(axis=1) + 1
+    affinity = cells.affinity(to_matrix(matches["features"]))
+    depths = (affinity >= np.take_along_axis(affinity, matches["cell"].to_numpy()[:, None], axis=1)).sum(axis=1)
     return int(np.quantile(depths, recall, method="higher"))
 
 

@@ -8,6 +8,9 @@ from reelwise.functions.numbers import sum_or_zero
 from reelwise.operators.ordering import top
 from reelwise.schemas import PAIR, RATING_COLUMNS
 
+# A prime, so that times on whole minutes or days still spread over the buckets.
+_TIME_BUCKETS = 1_009
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column with its type, its null and NaN counts and statistics of its other values.
@@ -19,8 +22,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def latest_ratings(ratings: DataFrame, n: int = 5) -> DataFrame:
-    """A preview of the `n` most recent ratings, the same however the table is stored."""
-    return top(ratings.select(RATING_COLUMNS), [F.desc("ts"), "user_id", "movie_id", "rating"], n)
+    """A preview of the `n` most recent distinct rows among complete `ratings`, the same however they are stored.
+
+    Deduplicating the whole table for this would be a waste. Any `n` different times bound the
+    answer from below, so a first scan finds late ones, and only rows from there on are shuffled.
+    """
+    latest_per_bucket = ratings.groupBy(F.pmod("ts", _TIME_BUCKETS)).agg(F.max("ts").alias("ts"))
+    late_times = [row.ts for row in latest_per_bucket.orderBy(F.desc("ts")).take(n)]
+    recent = ratings.where(F.col("ts") >= late_times[-1]) if len(late_times) == n else ratings
+    return top(recent.select(RATING_COLUMNS).distinct(), [F.desc("ts"), "user_id", "movie_id", "rating"], n)
 
 
 def rating_cardinalities(ratings: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ BUILD_CLEAN_SQL = WITH_SHARED + " UNION ALL ".join(
 
 def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest clean ratings."""
-    return profiling.latest_ratings(Inputs(spark, data_dir).clean_ratings())
+    return profiling.latest_ratings(Inputs(spark, data_dir).complete_ratings())
 
 
 PREVIEW_RATINGS_SQL = f"""{WITH_SHARED}

@@ -19,6 +19,8 @@ CLEAN_FEED_RATINGS = "clean_feed_ratings"
 
 _DATED_RATING = "user_id bigint, movie_id bigint, rating double, ts bigint, rating_date date"
 _DAILY_TOTALS = "rating_date date, movie_id bigint, rating_count bigint, rating_sum double"
+_DAILY_FIGURES = f"{_DAILY_TOTALS}, avg_rating double, late_rows bigint"
+_CHART = "window_start date, rank int, title string, total_ratings bigint, avg_rating double"
 _MOVIE_DAY = ["rating_date", "movie_id"]
 
 
@@ -75,7 +77,7 @@ class DailyMovieRatings(StreamJob):
         self.late = LogTable(database, "late_ratings", deliveries.schema, keys=["feed_id"])
         self.on_time = RatingsTable(database, "on_time_ratings")
         self.on_time.create(f"{_DATED_RATING}, {BATCH_ID} bigint")
-        self.days = KeyedTable(database, "daily_movie_ratings", f"{_DAILY_TOTALS}, late_rows bigint", _MOVIE_DAY)
+        self.days = KeyedTable(database, "daily_movie_ratings", _DAILY_FIGURES, _MOVIE_DAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         late = batch.where("is_late").drop("is_late")
@@ -86,14 +88,13 @@ class DailyMovieRatings(StreamJob):
 
         earlier = self.days.read(before=batch_id, matching=batch.select(_MOVIE_DAY))
         late_counts = late.groupBy(_MOVIE_DAY).agg(F.count("*").alias("late_rows"))
-        parts = (
-            earlier.unionByName(rating_totals(new, *_MOVIE_DAY), allowMissingColumns=True)
-            .unionByName(late_counts, allowMissingColumns=True)
-        )
-        self.days.upsert(batch_id, add_up(parts, *_MOVIE_DAY, late_rows=F.sum("late_rows")).fillna(0))
+        additions = rating_totals(new, *_MOVIE_DAY).unionByName(late_counts, allowMissingColumns=True)
+        parts = earlier.unionByName(additions, allowMissingColumns=True)
+        totals = add_up(parts, *_MOVIE_DAY, late_rows=F.sum("late_rows")).fillna(0)
+        self.days.upsert(batch_id, totals.select("*", avg_rating()))
 
     def result(self) -> DataFrame:
-        return self.days.read().select(*_MOVIE_DAY, total_ratings(), avg_rating(), "late_rows")
+        return self.days.read().select(*_MOVIE_DAY, total_ratings(), "avg_rating", "late_rows")
 
 
 class TrendingTitles(StreamJob):
@@ -111,12 +112,7 @@ class TrendingTitles(StreamJob):
         super().__init__(database, rating_totals(ratings, *_MOVIE_DAY))
         self._movies, self._n = movies, n
         self.days = KeyedTable(database, "trending_daily_totals", _DAILY_TOTALS, _MOVIE_DAY)
-        self.charts = KeyedTable(
-            database,
-            "trending_titles",
-            "window_start date, rank int, title string, total_ratings bigint, avg_rating double",
-            keys=["window_start", "rank"],
-        )
+        self.charts = KeyedTable(database, "trending_titles", _CHART, ["window_start", "rank"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
