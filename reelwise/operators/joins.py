@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from reelwise.scratch import materialize
 
@@ -105,6 +105,8 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("bigint")
     if isinstance(data_type, StringType | BinaryType):
         return word + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return word + word * F.zeroifnull(F.array_size(value))
     if isinstance(data_type, ArrayType):
         elements = F.aggregate(value, word, lambda total, item: total + _value_bytes(item, data_type.elementType))
         return F.coalesce(elements, word)

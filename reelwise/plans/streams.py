@@ -97,7 +97,7 @@ def stream_lookup_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LOOKUP_CONVERSIONS_SQL = f"""{WITH_SHARED}
 SELECT request_id, movie_id, user_id, rank, ts AS first_ts, rating
 FROM lookup_requests JOIN slots USING (user_id) JOIN clean_feed USING (user_id, movie_id)
-WHERE rank <= coalesce(top_n, 1) AND ts::HUGEINT - floor(epoch(requested_at))::BIGINT BETWEEN 0 AND 86400
+WHERE rank <= coalesce(top_n, 1) AND ts::HUGEINT - epoch(date_trunc('second', requested_at))::BIGINT BETWEEN 0 AND 86400
 QUALIFY row_number() OVER (PARTITION BY request_id, movie_id ORDER BY rank, ts, rating DESC) = 1
 """
 

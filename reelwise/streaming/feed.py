@@ -90,7 +90,7 @@ class DailyMovieRatings(StreamJob):
         late_counts = late.groupBy(_MOVIE_DAY).agg(F.count("*").alias("late_rows"))
         additions = rating_totals(new, *_MOVIE_DAY).unionByName(late_counts, allowMissingColumns=True)
         parts = earlier.unionByName(additions, allowMissingColumns=True)
-        totals = add_up(parts, *_MOVIE_DAY, late_rows=F.sum("late_rows")).fillna(0)
+        totals = add_up(parts, *_MOVIE_DAY, late_rows=F.sum("late_rows")).fillna(0, ["rating_count", "late_rows"])
         self.days.upsert(batch_id, totals.select("*", avg_rating()))
 
     def result(self) -> DataFrame:

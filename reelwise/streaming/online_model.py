@@ -1,6 +1,7 @@
 """A factor model that keeps learning from the feed between full trainings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwise.models.als import IMPLICIT, AlsSettings
 from reelwise.models.factors import FactorModel
@@ -9,7 +10,7 @@ from reelwise.operators.cleaning import clean_rows, complete_rows
 from reelwise.operators.joins import restrict
 from reelwise.operators.lists import widen
 from reelwise.operators.matrix import interaction_matrix
-from reelwise.schemas import LIST_LENGTH, RATING_COLUMNS, TABLES, list_schema
+from reelwise.schemas import HIGHEST_RATING, LIST_LENGTH, RATING_COLUMNS, TABLES, list_schema
 from reelwise.scratch import materialize
 from reelwise.storage.batches import KeyedTable, LogTable
 from reelwise.storage.database import Database
@@ -50,7 +51,9 @@ class OnlineModel(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.ratings.append(batch_id, batch)
         their_ratings = restrict(self._history.unionByName(self.ratings.read()), batch, "user_id")
-        interactions = materialize(interaction_matrix(clean_rows(their_ratings)))
+        # An absurd value would make the equations unsolvable, and the stream could never get past its batch.
+        stars = F.greatest(F.least("rating", F.lit(HIGHEST_RATING)), F.lit(-HIGHEST_RATING))
+        interactions = materialize(interaction_matrix(clean_rows(their_ratings).withColumn("rating", stars)))
         learned = learn_from_users(interactions, self.model(before=batch_id), self._settings)
 
         self.users.upsert(batch_id, learned.users)

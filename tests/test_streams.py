@@ -1,6 +1,7 @@
 """Streaming jobs reach the same tables however their input is cut, and wherever they are stopped."""
 
 from contextlib import contextmanager
+from math import inf, isfinite
 
 import pyarrow.parquet as pq
 import pytest
@@ -182,6 +183,13 @@ def test_a_stopped_batch_is_not_learned_twice(spark, awkward_export, database, i
     assert lengthen(lists).join(seen, schemas.PAIR).isEmpty()
 
 
+def test_an_absurd_rating_does_not_block_online_learning(spark, awkward_export, database, inbox):
+    inputs = Inputs(spark, awkward_export)
+    inbox.deliver("rating_feed", [(0, awkward.moment(9), 1, 1, inf, 9), (1, awkward.moment(9), 1, 2, -1e300, 9)])
+    job = OnlineModel(database, inbox.stream("rating_feed"), inputs.read("ratings"), inputs.stored_model())
+    assert [isfinite(row.score) for row in lengthen(job.catch_up()).collect()] == [True] * 5
+
+
 def test_a_new_movie_reaches_the_users_who_will_like_it(spark, database, inbox):
     # Two circles of 20 users, each with 10 movies of its own. Movie 99 then catches on in the first circle.
     rows = [(user, user % 2 * 10 + movie, 4.0, 0) for user in range(40) for movie in range(10)]
