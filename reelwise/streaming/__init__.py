@@ -1,6 +1,4 @@
 """Structured Streaming jobs over the rating feed, the lookup log and arriving rating files.
 
-None of them sets a watermark, because none may lose a row for being late. What a job has to
-remember for ever, such as the ratings it has seen, lives in partitioned tables rather than in
-Spark's state store, which holds only running totals.
+None of them sets a watermark, because none may lose a row for being late.
 """

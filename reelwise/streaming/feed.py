@@ -1,5 +1,8 @@
 """Tables that follow the live rating feed."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from reelwise.operators.movie_reports import WEEK_DAYS, trending_titles, with_wi
 from reelwise.operators.totals import add_up, avg_rating, rating_totals, total_ratings
 from reelwise.schemas import RATING_COLUMNS
 from reelwise.scratch import materialize
+from reelwise.session import STATE_ON_DISK
 from reelwise.storage.batches import BATCH_ID, KeyedTable, LogTable
 from reelwise.storage.database import Database
 from reelwise.storage.ratings_table import RatingsTable
@@ -25,22 +29,33 @@ _MOVIE_DAY = ["rating_date", "movie_id"]
 
 
 class CleanFeed(StreamJob):
-    """Keeps the feed's distinct, complete ratings. A copy is dropped however long after the first it comes."""
+    """Keeps the feed's distinct, complete ratings. A copy is dropped however long after the first it comes.
+
+    That takes a memory of every rating. It is kept in the state store, on disk, where a batch costs
+    one lookup per row. Checking against the table instead would scan every month with a late row.
+    """
 
     name = "clean_feed"
+    settings = STATE_ON_DISK
 
     def __init__(self, database: Database, feed: DataFrame):
-        super().__init__(database, complete_rows(feed.select(RATING_COLUMNS)))
-        self.ratings = RatingsTable(database, CLEAN_FEED_RATINGS)
-        self.ratings.create(_DATED_RATING)
+        ratings = complete_rows(feed.select(RATING_COLUMNS))
+        super().__init__(database, with_rating_date(ratings.mapInArrow(_thin_copies, ratings.schema).dropDuplicates()))
+        self.ratings = LogTable(database, CLEAN_FEED_RATINGS, _DATED_RATING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ratings.merge(clean_ratings(batch))
+        self.ratings.append(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.ratings.read()
 
 
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop nearby copies first. A stream's `dropDuplicates` would shuffle a flood of one row whole to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 class UserFeatures(StreamJob):
     """Keeps each user's rating count, mean rating and latest rating time, over the feed's typed ratings."""
 
@@ -65,7 +80,8 @@ class DailyMovieRatings(StreamJob):
     """Keeps each movie's distinct ratings per day, and sets aside deliveries that come too long after the rating.
 
     A row is late by its own two times. A watermark would go by the rows around it, and then a
-    single rating stamped in the future would make all others late.
+    single rating stamped in the future would make all others late. Rows that are on time are recent,
+    so their copies are looked up in the last days of a table, and no state builds up.
     """
 
     name = "daily_movie_ratings"
@@ -108,7 +124,7 @@ class TrendingTitles(StreamJob):
     output_mode = "update"
 
     def __init__(self, database: Database, movies: DataFrame, n: int = 10):
-        ratings = RatingsTable(database, CLEAN_FEED_RATINGS).stream().where(F.col("rating_date").isNotNull())
+        ratings = database.stream(CLEAN_FEED_RATINGS).where(F.col("rating_date").isNotNull())
         super().__init__(database, rating_totals(ratings, *_MOVIE_DAY))
         self._movies, self._n = movies, n
         self.days = KeyedTable(database, "trending_daily_totals", _DAILY_TOTALS, _MOVIE_DAY)

@@ -1,10 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelwise.session import temporary_settings
 from reelwise.storage.database import Database
 
 
@@ -17,6 +20,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, database: Database, stream: DataFrame):
         self.database = database
@@ -33,14 +37,16 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch at each interval, such as '1 minute', or without one until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self._stream.writeStream.queryName(f"{self.database.name}_{self.name}")
             .option("checkpointLocation", f"{self.database.location}/_streams/{self.name}")
             .outputMode(self.output_mode)
             .foreachBatch(self.apply)
             .trigger(**trigger)
-            .start()
         )
+        # A query takes a copy of the session's settings as it starts.
+        with temporary_settings(self.database.spark, self.settings):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""

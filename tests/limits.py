@@ -6,6 +6,7 @@ import pytest
 
 from reelwise.models import als, least_squares
 from reelwise.operators import audiences, components, exact_search, joins, sessions
+from reelwise.session import temporary_settings
 from reelwise.storage import batches
 
 _LIMITS = {
@@ -28,14 +29,8 @@ _SETTINGS = {
 @contextmanager
 def tiny_limits(spark):
     """Shrink the library's limits, and keep Spark from broadcasting tables or merging partitions by itself."""
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, temporary_settings(spark, _SETTINGS):
         for module, values in _LIMITS.items():
             for name, value in values.items():
                 patch.setattr(module, name, value)
-        for name, value in _SETTINGS.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name in _SETTINGS:
-                spark.conf.unset(name)
+        yield

@@ -17,6 +17,7 @@ from reelwise.operators.lists import lengthen
 from reelwise.operators.matrix import interaction_matrix
 from reelwise.plans import files, streams
 from reelwise.plans.inputs import Inputs
+from reelwise.session import temporary_settings
 from reelwise.storage import batches
 from reelwise.storage.database import Database
 from reelwise.streaming.feed import CleanFeed, DailyMovieRatings, TrendingTitles, UserFeatures
@@ -26,6 +27,8 @@ from reelwise.streaming.online_model import OnlineModel
 from tests import awkward, brute_force
 from tests.support import arrow_table, assert_same_rows, frame, reopened, rows_of, run_sql
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 
 class Inbox(Inputs):
     """An export whose logs start empty and receive one file at a time."""
@@ -97,6 +100,18 @@ def test_jobs_with_one_table(awkward_export, database, inbox, job_class, table,
     assert_same_rows(job.result(), run_sql(sql, awkward_export))
 
 
+def test_a_flood_of_copies_is_thinned_and_remembered_on_disk_in_any_session(spark, database, inbox):
+    inbox.deliver("rating_feed", [(i, awkward.moment(i), 1, 1, 4.0, 9) for i in range(3_000)])
+    in_memory = {PROVIDER: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
+    with temporary_settings(spark, in_memory):
+        query = CleanFeed(database, inbox.stream("rating_feed")).start()
+        query.awaitTermination()
+        assert spark.conf.get(PROVIDER) == in_memory[PROVIDER]
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
+    assert "rocksdbPutCount" in state.customMetrics
+
+
 def test_every_line_is_loaded_or_quarantined_once(awkward_export, database, inbox):
     lines = inbox.stream("rating_lines")
     job = run_with_stops(lambda db: RatingFileIngest(db, lines), database, inbox, thirds("rating_lines"), 3)
