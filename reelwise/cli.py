@@ -84,7 +84,7 @@ def _lookup(arguments: Namespace) -> DataFrame:
     dashboard = Dashboard(_database(arguments), arguments.backup)
     if arguments.top is None:
         return dashboard.lookup(arguments.user_id)
-    return dashboard.recommendations(arguments.user_id, arguments.top).orderBy("rank")
+    return dashboard.recommendations(arguments.user_id, arguments.top)
 
 
 def _dashboard(arguments: Namespace) -> DataFrame:

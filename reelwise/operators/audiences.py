@@ -26,7 +26,9 @@ from reelwise.session import core_count
 
 RATINGS_PER_SHARD = 2**24
 USERS_PER_SHARD = 2**19
-MOVIES_PER_BLOCK = 2**15
+
+# A tile has at most the square of this many counts.
+MOVIES_PER_BLOCK = 5_000
 
 
 def similar_movies(pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
