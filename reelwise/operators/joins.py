@@ -5,35 +5,40 @@ those rows to a single task, and Spark's adaptive skew handling does not apply w
 ends in an aggregation, as most lookups here do. So a lookup is measured first:
 
 * If it is small, it is broadcast and the large table is not shuffled at all.
-* Otherwise rows with a hot key are joined in place with their own small share of the lookup, and
-  only the remaining rows are shuffled.
-* Should even that share be too large, the hot rows are salted by a hash of their values.
+* Otherwise there is one shuffled join in which only the hot keys are salted, each over as many
+  tasks as its share of the rows deserves.
 
 Nothing is drawn at random, so a task that runs again produces the same rows.
 """
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from reelwise.functions.names import all_columns, quoted, unused_name
 from reelwise.scratch import materialize
+from reelwise.session import task_count
 
 BROADCAST_BYTES = 32 * 2**20
 
-# A key is hot from this share of the rows on, so there are at most 1 / HOT_KEY_SHARE hot keys.
-HOT_KEY_SHARE = 0.0005
-SALTS = 256
+# Hot keys are cut into slices of which a task gets about so many, which evens out the luck of hashing.
+SLICES_PER_TASK = 32
 
 _WORD_BYTES = 8
 
 
 class Lookup:
-    """A table that is computed and measured once, to be joined with any number of others."""
+    """A table that is computed and measured once, to be joined with any number of others.
 
-    def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows)
+    Rows that are `stored` already, as files or a checkpoint, are read where they lie.
+    """
+
+    def __init__(self, rows: DataFrame, stored: bool = False):
+        self.rows = rows if stored else materialize(rows)
         self._is_small = _fits_broadcast(self.rows)
 
     @property
@@ -41,15 +46,24 @@ class Lookup:
         """The rows, marked for broadcast if they are small. That is enough where the other side's keys are unique."""
         return F.broadcast(self.rows) if self._is_small else self.rows
 
-    def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """`facts.join(lookup, on, how)` for inner, left, left_semi and left_anti joins."""
+    def join(
+        self, facts: DataFrame, on: str | Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """`facts.join(lookup, on, how)` for inner, left, left_semi and left_anti joins.
+
+        If the facts are costly to compute, `skewed_like` names the table that their keys come
+        from. The hot keys are then counted there.
+        """
         keys = [on] if isinstance(on, str) else list(on)
         if self._is_small:
             return facts.join(self.hinted, keys, how)
 
-        is_hot = _has_hot_key(facts, keys)
-        hot_part = _join_hot_keys(facts.where(is_hot), self.rows.where(is_hot), keys, how)
-        return facts.where(~is_hot).join(self.rows, keys, how).unionByName(hot_part)
+        salt = unused_name("salt", facts, self.rows)
+        hot_keys = _HotKeys(facts if skewed_like is None else skewed_like, keys)
+        salted = hot_keys.with_slices(facts, salt).withColumn(salt, F.pmod(_row_hash(facts), F.col(salt)))
+        copies = hot_keys.with_slices(self.rows, salt)
+        copies = copies.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
+        return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,7 +74,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
 def restrict(facts: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The facts whose key occurs in any row of `wanted`."""
     keys = [on] if isinstance(on, str) else list(on)
-    return join_lookup(facts, wanted.select(keys).distinct(), keys, "left_semi").select(facts.columns)
+    return join_lookup(facts, wanted.select(keys).distinct(), keys, "left_semi").select(all_columns(facts))
 
 
 def without(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -73,26 +87,41 @@ def without(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
     return candidates.rows.join(matched, keys, "left_anti")
 
 
-def flag_known(facts: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_known(
+    facts: DataFrame, table: DataFrame, key: str, flag: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the boolean column `flag`: whether any row of `table` has the fact's key."""
-    known = table.select(key).distinct().withColumn(flag, F.lit(True))
-    return join_lookup(facts, known, key, "left").select(*facts.columns, F.col(flag).isNotNull().alias(flag))
+    known = Lookup(table.select(key).distinct().withColumn(flag, F.lit(True)))
+    return known.join(facts, key, "left", skewed_like).select(*facts.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def _has_hot_key(facts: DataFrame, keys: list[str]) -> Column:
-    """A test for the facts' frequent keys, found in one pass without a shuffle. Hashes cover null keys too."""
-    typed_keys = ", ".join(f"CAST(`{key}` AS {facts.schema[key].dataType.simpleString()})" for key in keys)
-    key_hash = f"xxhash64({typed_keys})"
-    hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})" if hot_hashes else "false")
+class _HotKeys:
+    """The keys that hold more than one slice of a table's rows; there are fewer of them than slices.
 
+    They are counted in one pass over the key columns alone, by hashes, which cover null keys too.
+    """
 
-def _join_hot_keys(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    if _fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
-    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), SALTS))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    def __init__(self, table: DataFrame, keys: list[str]):
+        self._hash = F.xxhash64(*[F.col(key).cast(table.schema[key].dataType) for key in keys])
+        slices = SLICES_PER_TASK * task_count(table.sparkSession)
+        counts = table.select(self._hash.alias("key")).rollup("key").count()
+        largest = dict(counts.orderBy(F.desc("count"), "key").limit(slices).collect())
+        per_slice = largest.pop(None, 0) / slices
+        hot = {key: math.ceil(count / per_slice) for key, count in largest.items() if count > per_slice}
+        columns = {"key": pa.array(hot.keys(), pa.int64()), "slices": pa.array(hot.values(), pa.int32())}
+        self._slices = table.sparkSession.createDataFrame(pa.table(columns))
+
+    def with_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of slices that each row's key is cut into."""
+        key = unused_name("hot_key", rows)
+        matched = rows.join(F.broadcast(self._slices.toDF(key, name)), self._hash == F.col(key), "left")
+        return matched.withColumn(name, F.coalesce(name, F.lit(1))).drop(key)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Differs between rows by their plain values, and between repeats of one row by the task that reads them."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, NumericType | StringType)]
+    return F.hash(F.spark_partition_id(), *map(quoted, plain))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

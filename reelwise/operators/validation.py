@@ -14,7 +14,8 @@ def with_rejection_reason(ratings: DataFrame, users: DataFrame, movies: DataFram
     Raises `SchemaMismatchError` for a table that is not a ratings table at all.
     """
     require_schema(ratings.schema, RATINGS)
-    flagged = flag_known(flag_known(ratings, movies, "movie_id", "movie_known"), users, "user_id", "user_known")
+    flagged = flag_known(ratings, movies, "movie_id", "movie_known")
+    flagged = flag_known(flagged, users, "user_id", "user_known", skewed_like=ratings)
     reason = (
         F.when(~is_complete(ratings), "missing_value")
         .when(~F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), "bad_rating")

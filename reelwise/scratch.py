@@ -13,10 +13,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.session import temporary_settings
 from reelwise.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Has Spark release a query's shuffle files when it ends, instead of at some later garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _open_blocks: list[ExitStack] = []
 
 
@@ -73,7 +77,9 @@ def spool(rows: DataFrame) -> DataFrame:
 
     It takes longer to start, but is smaller and quicker to scan again. It also resets Spark's
     size estimate, which a checkpoint keeps and each self-join squares until planning stalls.
+    The shuffles that led to the rows are released, so a chain of spools holds one step's at a time.
     """
     folder = new_scratch_folder(rows.sparkSession, "spool")
-    rows.write.parquet(folder)
+    with temporary_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -31,14 +31,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the exports sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

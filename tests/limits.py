@@ -10,7 +10,7 @@ from reelwise.session import temporary_settings
 from reelwise.storage import batches
 
 _LIMITS = {
-    joins: {"BROADCAST_BYTES": 64, "HOT_KEY_SHARE": 0.25},
+    joins: {"BROADCAST_BYTES": 64},
     exact_search: {"QUERIES_PER_TILE": 7, "ITEMS_PER_TILE": 6},
     audiences: {"USERS_PER_SHARD": 8, "MOVIES_PER_BLOCK": 9},
     least_squares: {"ROWS_PER_TILE": 12, "COLUMNS_PER_TILE": 9},

@@ -26,9 +26,7 @@ def test_lookup_join_equals_a_plain_join(spark, at_any_size, how):
     assert_same_rows(joins.join_lookup(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("limit", [1_000, 0], ids=["hot_share_broadcast", "hot_rows_salted"])
-def test_hot_keys_stay_spread_when_the_lookup_is_too_large_to_broadcast(spark, as_if_large, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+def test_hot_keys_stay_spread_when_the_lookup_is_too_large_to_broadcast(spark, as_if_large):
     lookup = spark.range(9_000).select(F.col("id").alias("key"), F.col("id").alias("label"))
     joined = joins.join_lookup(skewed_facts(spark, 9_000), lookup, "key", "left")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -36,6 +34,12 @@ def test_hot_keys_stay_spread_when_the_lookup_is_too_large_to_broadcast(spark, a
     assert sum(sizes) == 9_000 and max(sizes) < 9_000 / 6
 
 
+def test_salting_leaves_columns_of_the_same_names_alone(spark, as_if_large):
+    facts = skewed_facts(spark, 90).withColumns({"salt": F.lit("sea"), "hot_key": F.lit(1)})
+    lookup = spark.range(40).select(F.col("id").alias("key"), F.col("id").alias("label"))
+    assert_same_rows(joins.join_lookup(facts, lookup, "key"), facts.join(lookup, "key"))
+
+
 @pytest.mark.parametrize("wide_value", ["repeat('x', 2000)", "sequence(1, 300)", "struct(array(repeat('x', 2000)))"])
 def test_the_broadcast_check_measures_values_and_not_just_rows(spark, monkeypatch, as_if_large, wide_value):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)

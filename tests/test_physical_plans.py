@@ -44,3 +44,8 @@ def test_repeated_solves_do_not_shuffle_the_ratings_again(spark, small_sample):
     with Solver(cells, "user_id") as solver:
         plan = physical_plan(solver.solve(Inputs(spark, small_sample).stored_model().movies, np.eye(50)))
     assert plan.index("InMemoryTableScan") < plan.index("Exchange")
+
+
+def test_chained_joins_with_large_lookups_scan_the_facts_once(spark, small_sample, as_if_large):
+    plan = physical_plan(quality.validate_ratings(spark, small_sample))
+    assert plan.count("SortMergeJoin") == 2 and plan.count("FileScan") == 1
