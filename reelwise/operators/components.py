@@ -74,11 +74,11 @@ def _offer_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         by_hash = np.argsort(hashes)
         left, right = np.argsort(by_hash)[positions].reshape(2, -1)
-        best = by_hash[_smallest_reachable(left, right, len(nodes))]
+        best = by_hash[smallest_reachable(left, right, len(nodes))]
         yield pa.record_batch({"node": nodes[by_hash], "name": nodes[best], "hash": hashes[best]})
 
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Union-find on the numbers below `size`: hook larger roots under smaller ones, and flatten the trees."""
     root = np.arange(size)
     while (root[left] != root[right]).any():

@@ -7,6 +7,7 @@ import numpy as np
 from reelwise.models.baselines import evaluate_global_mean
 from reelwise.models.least_squares import Solver, implicit_cells
 from reelwise.operators.cleaning import typed_ratings_from_text
+from reelwise.operators.validation import with_rejection_reason
 from reelwise.plans import models, quality, recommendations
 from reelwise.plans.inputs import Inputs
 from reelwise.schemas import RATING_COLUMNS
@@ -47,5 +48,6 @@ def test_repeated_solves_do_not_shuffle_the_ratings_again(spark, small_sample):
 
 
 def test_chained_joins_with_large_lookups_scan_the_facts_once(spark, small_sample, as_if_large):
-    plan = physical_plan(quality.validate_ratings(spark, small_sample))
+    tables = map(Inputs(spark, small_sample).read, ["ratings", "users", "movies"])
+    plan = physical_plan(with_rejection_reason(*tables))
     assert plan.count("SortMergeJoin") == 2 and plan.count("FileScan") == 1
