@@ -18,6 +18,11 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
+def text_digest(column: str = "text") -> Column:
+    """16 bytes that stand for a text in joins and groupings. A null counts as the empty text."""
+    return F.unhex(F.sha2(text_bytes(column), 256).substr(1, 32))
+
+
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, by default the one that the variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.corpus import read_table, text_bytes
+from reelwise.llm.decontamination import find_contamination
+from reelwise.llm.near_duplicates import Likeness, near_duplicate_groups
 from reelwise.llm.personal_data import find_personal_data
+from reelwise.llm.repeats import find_repeats
 from reelwise.llm.sharding import assign_shards
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -32,6 +35,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that lie in ten-word windows of the benchmark, and the items they come from."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "longest_match",
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies at a similarity of 0.85, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Likeness(similarity=0.85))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot in a reproducible shuffle into eight shards of equal row counts."""
     sized = read_table(spark, data_dir, "documents").select(
@@ -40,3 +62,15 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(sized, SHARDS).select(
         *sized.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur elsewhere too, and a digest of the rest."""
+    size = F.length(text_bytes()).cast("bigint")
+    return find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
