@@ -31,13 +31,16 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file, which appears under its name only once it is complete."""
-        draft = self._path(f"{name}.draft")
-        stream = self._file_system.create(draft, False)
+        stream = self._file_system.create(self._path(f"{name}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._path(name)):
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder that the caller has made its final name, which must be free."""
+        if self.has(name) or not self._file_system.rename(self._path(draft), self._path(name)):
             raise OSError(f"Could not create {self.uri}/{name}.")
 
     def remove(self, name: str) -> None:
