@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwise.llm import checksums
 from reelwise.llm.batches import sliced_udf
@@ -168,12 +169,15 @@ def find_personal_data(
 
 
 def mask_personal_data(
-    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    min_score: float = MIN_SCORE,
+    length_column: str | None = None,
 ) -> DataFrame:
     """Replace each span that `find_personal_data` finds in `text` by its kind, as in `<EMAIL>`.
 
-    Overlapping spans become one mask, named after the first. Null, empty and clean texts, all
-    other columns and the number of rows stay as they are.
+    Overlapping spans become one mask, named after the first. Where a text changes, `length_column`
+    gets its new length. Null, empty and clean texts, all other columns and the rows stay as they are.
     """
 
     def mask(texts: pa.Array) -> pa.Array:
@@ -181,7 +185,11 @@ def mask_personal_data(
         masked = [_masked(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(found)]
         return pc.coalesce(pa.array(masked, texts.type), texts)
 
-    return docs.withColumn("text", sliced_udf(mask, "string")("text"))
+    text = sliced_udf(mask, "string")("text")
+    if length_column is None:
+        return docs.withColumn("text", text)
+    length = F.when(text != F.col("text"), F.length(text)).otherwise(F.col(length_column))
+    return docs.withColumns({"text": text, length_column: length})
 
 
 def _find_spans(texts: pa.Array, recognizers: Sequence[Recognizer], min_score: float) -> list[list[Span]]:

@@ -7,14 +7,23 @@ which two runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.corpus import read_table, text_bytes
+from reelwise.llm import quality
+from reelwise.llm.corpus import read_table, text_bytes, tokenizer_path
 from reelwise.llm.decontamination import find_contamination
 from reelwise.llm.near_duplicates import Likeness, near_duplicate_groups
+from reelwise.llm.neighbours import VectorIndex
 from reelwise.llm.personal_data import find_personal_data
+from reelwise.llm.pieces import sample_segmentations
 from reelwise.llm.repeats import find_repeats
 from reelwise.llm.sharding import assign_shards
+from reelwise.llm.site_templates import extract_main_text
+from reelwise.llm.token_files import TokenFiles
+from reelwise.scratch import new_scratch_folder
 
 BASE_KINDS = ("email", "ip", "card", "phone")
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY, END_ID = "byte_bpe_50k.json", 2
+QUERY_SPACING, NEIGHBOURS = 50, 5
 SHARDS = 8
 
 
@@ -35,6 +44,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct SentencePiece segmentations of each document, with their scores and whether they decode to it."""
+    sampled = sample_segmentations(read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL))
+    ranked = sampled.select("doc_id", F.posexplode("segmentations").alias("before", "sample"))
+    return ranked.select("doc_id", (F.col("before") + 1).alias("rank"), "sample.*")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words that lie in ten-word windows of the benchmark, and the items they come from."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -49,11 +65,39 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as bit-packed token ids, and read back each document's place, length and checksum."""
+    files = TokenFiles(spark, new_scratch_folder(spark, "tokens"))
+    files.write(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_VOCABULARY), END_ID)
+    return files.documents(as_bytes=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that never saw the labels of the held-out third."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = quality.score_quality(docs, quality.train_quality_model(docs, labels.where(~quality.is_held_out())))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
+    return scored.select("doc_id", quality.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and how many of its blocks were the site's template."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_template_blocks"
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies at a similarity of 0.85, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Likeness(similarity=0.85))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every embedding whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot in a reproducible shuffle into eight shards of equal row counts."""
     sized = read_table(spark, data_dir, "documents").select(
