@@ -3,11 +3,12 @@
 Joining the ratings with themselves would emit every pair of each user's movies, which a single
 heavy account turns into billions of rows. The overlaps are a sparse matrix product instead. Users
 are hashed into *shards* of bounded size, each shard's movies are cut into a grid of tiles, and a
-tile counts the overlaps of its two blocks of movies in NumPy. Only counts leave a tile.
+tile counts the overlaps of its two blocks of movies in NumPy. It emits one packed array of counts
+per movie. These are summed across the shards and cut to the best few before any pair becomes a row.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from reelwise.functions.vectors import locate
 from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.ordering import top_per_group, with_position
 from reelwise.operators.scoring import COMPARED_PLACES
-from reelwise.operators.tiles import Grid, block_count, block_of, distribute, map_tiles
+from reelwise.operators.tiles import TILE, Grid, block_count, block_of, distribute, map_tiles
 from reelwise.schemas import LIKED_FROM, LIST_LENGTH, PAIR
 from reelwise.scratch import materialize
 from reelwise.session import core_count
@@ -28,7 +29,10 @@ RATINGS_PER_SHARD = 2**24
 USERS_PER_SHARD = 2**19
 
 # A tile has at most the square of this many counts.
-MOVIES_PER_BLOCK = 5_000
+MOVIES_PER_BLOCK = 4_096
+
+# A movie is known by its slot within its block.
+_OVERLAP = np.dtype([("slot", "<u2"), ("shared_users", "<u4")])
 
 
 def similar_movies(pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -44,8 +48,9 @@ def similar_movies(pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     by_shard = pairs.groupBy("movie_id", block_of("user_id", shards).alias("shard"))
     audiences = materialize(by_shard.agg(F.collect_set("user_id").alias("audience")))
     raters = audiences.groupBy("movie_id").agg(F.sum(F.size("audience")).cast("double").alias("raters"))
-    overlaps = join_lookup(_overlaps(audiences, shards, blocks, n), raters, "movie_id")
-    overlaps = join_lookup(overlaps, raters.toDF("similar_movie_id", "other_raters"), "similar_movie_id")
+    slot = F.row_number().over(Window.partitionBy(block_of("movie_id", blocks)).orderBy("movie_id")) - 1
+    catalog = Lookup(raters.withColumn("slot", slot))
+    overlaps = catalog.join(best_overlaps(catalog.join(audiences, "movie_id"), catalog.rows, shards, blocks, n), "movie_id")
 
     # With a single division of whole numbers, mathematically equal similarities are equal doubles.
     similarity = F.sqrt(F.pow("shared_users", 2) / (F.col("raters") * F.col("other_raters")))
@@ -95,49 +100,64 @@ def popular_unseen(users: DataFrame, pairs: DataFrame, n: int = LIST_LENGTH) ->
     return top_per_group(candidates, ["user_id"], ["place"], n).select("user_id", "rank", "movie_id", "raters")
 
 
-def _overlaps(audiences: DataFrame, shards: int, blocks: int, n: int) -> DataFrame:
-    """The users that two movies share, for at least those pairs that can be among a movie's best `n`."""
-    grid = Grid(blocks, blocks, first_tile=F.col("shard") * blocks**2)
-    others = audiences.toDF("similar_movie_id", "shard", "audience")
-    counts = map_tiles(
-        distribute(grid.place_rows(audiences, "movie_id"), shards * grid.tile_count),
-        distribute(grid.place_columns(others, "similar_movie_id"), shards * grid.tile_count),
-        # With one shard a tile's counts are final, so it can already tell which pairs are out of the running.
-        partial(_count_overlaps, keep=n if shards == 1 else None),
-        "movie_id bigint, similar_movie_id bigint, shared_users bigint",
-    )
-    return counts.groupBy("movie_id", "similar_movie_id").agg(F.sum("shared_users").alias("shared_users"))
+def best_overlaps(audiences: DataFrame, catalog: DataFrame, shards: int, blocks: int, n: int) -> DataFrame:
+    """For each movie and block, the block's `n` most similar movies, their raters, and the users that they share."""
+    per_shard, summed = Grid(blocks, blocks, first_tile=F.col("shard") * blocks**2), Grid(blocks, blocks)
+    sides = per_shard.place_rows(audiences, "movie_id"), per_shard.place_columns(audiences, "movie_id")
+    movies, others = (distribute(side, shards * summed.tile_count) for side in sides)
+    counts = map_tiles(movies, others, _count_overlaps, f"{TILE} int, movie_id bigint, overlaps binary")
+    counts = counts.withColumn(TILE, F.col(TILE) % summed.tile_count)
 
+    def sum_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sum_and_cut(batches, n)
 
-def _count_overlaps(movies: pa.Table, others: pa.Table, *, keep: int | None) -> pa.Table:
-    others = others.sort_by("similar_movie_id")
-    other_ids = others["similar_movie_id"].to_numpy()
-    other_raters = pc.list_value_length(others["audience"]).to_numpy()
+    tiles = counts.unionByName(summed.place_columns(catalog, "movie_id"), allowMissingColumns=True)
+    schema = "movie_id bigint, similar_movie_id bigint, shared_users bigint, other_raters double"
+    return distribute(tiles, summed.tile_count).groupBy(TILE).applyInArrow(sum_and_cut, schema)
 
+
+def _count_overlaps(movies: pa.Table, others: pa.Table) -> pa.Table:
     # Turn the other block around: each user's movies become one run of `rated`.
     raters = pc.list_flatten(others["audience"]).to_numpy()
     by_user = np.argsort(raters)
-    rated = np.repeat(np.arange(len(others)), other_raters)[by_user]
+    rated = np.repeat(others["slot"].to_numpy(), pc.list_value_length(others["audience"]))[by_user]
     users, run_starts, run_lengths = np.unique(raters[by_user], return_index=True, return_counts=True)
 
-    partners, shared_users = [], []
-    for movie_id, audience in zip(movies["movie_id"].to_numpy(), movies["audience"], strict=True):
+    packed = []
+    for audience in movies["audience"]:
         runs = locate(users, audience.values.to_numpy())
         runs = runs[runs >= 0]
         shared = np.bincount(rated[_run_positions(run_starts[runs], run_lengths[runs])])
-        found = np.flatnonzero(shared)
+        overlaps = np.empty(np.count_nonzero(shared), _OVERLAP)
+        overlaps["slot"], overlaps["shared_users"] = np.flatnonzero(shared), shared[shared > 0]
+        packed.append(overlaps.tobytes())
+    return movies.select([TILE, "movie_id"]).append_column("overlaps", pa.array(packed))
+
+
+def _sum_and_cut(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """A tile's counts stream in from any number of shards, mixed with the catalog rows of its other block."""
+    totals, others = {}, []
+    for batch in batches:
+        others.append(batch.filter(batch["slot"].is_valid()))
+        counts = batch.filter(batch["slot"].is_null())
+        for movie_id, packed in zip(counts["movie_id"].to_pylist(), counts["overlaps"], strict=True):
+            overlaps = np.frombuffer(packed.as_buffer(), _OVERLAP)
+            if len(overlaps):
+                total = totals.get(movie_id, np.zeros(0, np.uint32))
+                total = totals[movie_id] = np.pad(total, (0, max(0, int(overlaps["slot"][-1]) + 1 - len(total))))
+                total[overlaps["slot"]] += overlaps["shared_users"]
+
+    others = pa.concat_batches(others).sort_by("slot")
+    other_ids, other_raters, best = others["movie_id"].to_numpy(), others["raters"].to_numpy(), []
+    for movie_id, total in totals.items():
+        found = np.flatnonzero(total)
         found = found[other_ids[found] != movie_id]
-        if keep is not None and len(found) > keep:
-            found = found[_largest(np.square(shared[found]) / other_raters[found], keep)]
-        partners.append(other_ids[found])
-        shared_users.append(shared[found])
-    return pa.table(
-        {
-            "movie_id": np.repeat(movies["movie_id"].to_numpy(), [len(ids) for ids in partners]),
-            "similar_movie_id": np.concatenate(partners),
-            "shared_users": np.concatenate(shared_users),
-        }
-    )
+        if len(found) > n:
+            found = found[_largest(np.square(total[found], dtype=float) / other_raters[found], n)]
+        best.append((np.full(len(found), movie_id), other_ids[found], total[found].astype(np.int64), other_raters[found]))
+    if best:
+        names = ["movie_id", "similar_movie_id", "shared_users", "other_raters"]
+        yield pa.record_batch(list(map(np.concatenate, zip(*best, strict=True))), names=names)
 
 
 def _largest(values: np.ndarray, count: int) -> np.ndarray:

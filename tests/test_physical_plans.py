@@ -6,6 +6,7 @@ import numpy as np
 
 from reelwise.models.baselines import evaluate_global_mean
 from reelwise.models.least_squares import Solver, implicit_cells
+from reelwise.operators import audiences
 from reelwise.operators.cleaning import typed_ratings_from_text
 from reelwise.operators.validation import with_rejection_reason
 from reelwise.plans import models, quality, recommendations
@@ -13,7 +14,8 @@ from reelwise.plans.inputs import Inputs
 from reelwise.schemas import RATING_COLUMNS
 from reelwise.scratch import spool
 from reelwise.sources.delimited import text_columns
-from tests.support import physical_plan
+from tests.limits import tiny_limits
+from tests.support import physical_plan, rows_of
 
 
 def test_the_baseline_is_one_narrow_scan_without_a_keyed_shuffle(spark, small_sample):
@@ -51,3 +53,19 @@ def test_chained_joins_with_large_lookups_scan_the_facts_once(spark, small_sampl
     tables = map(Inputs(spark, small_sample).read, ["ratings", "users", "movies"])
     plan = physical_plan(with_rejection_reason(*tables))
     assert plan.count("SortMergeJoin") == 2 and plan.count("FileScan") == 1
+
+
+def test_overlaps_are_cut_before_they_become_rows_with_any_number_of_shards(spark, monkeypatch):
+    pairs = spark.range(1_200).selectExpr("id div 30 AS user_id", "id % 30 AS movie_id").where("hash(id) % 4 != 0")
+    expected, best_overlaps, sizes = rows_of(audiences.similar_movies(pairs, n=2)), audiences.best_overlaps, []
+
+    def measured(movies, catalog, shards, blocks, n):
+        overlaps = best_overlaps(movies, catalog, shards, blocks, n)
+        sizes.extend([shards, blocks, overlaps.count()])
+        return overlaps
+
+    monkeypatch.setattr(audiences, "best_overlaps", measured)
+    with tiny_limits(spark):
+        assert rows_of(audiences.similar_movies(pairs, n=2)) == expected
+    shards, blocks, rows = sizes
+    assert shards > 3 and rows <= 30 * blocks * 2 < 30 * 29
