@@ -2,15 +2,14 @@
 
 A window over each user's ratings would sort a shared account's whole history in one task. Time
 is cut twice instead. A *slot* is so short that its ratings always share a session, so they shrink
-to one row before any shuffle. A *span* is a fixed number of slots. Sessions are numbered within
-each span, and a window over the spans alone then links those numbers up.
+to one row of totals and distinct movies. A *span* is a fixed number of slots. Sessions are numbered
+within each span, and a window over the spans alone then links those numbers up.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import floor_div
-from reelwise.operators.joins import join_lookup
 from reelwise.schemas import RATING_COLUMNS
 
 SESSION_GAP_SECONDS = 1_800
@@ -20,17 +19,22 @@ SLOTS_PER_SPAN = 4_096
 def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per user and session. A rating more than `gap` seconds after the one before opens a session.
 
-    The ratings must be complete. Exact copies cannot move a boundary, so they are dropped only afterwards.
+    The ratings must be complete; exact copies count once.
     """
-    slotted = ratings.select(RATING_COLUMNS).withColumn("slot", floor_div(F.col("ts"), gap + 1))
-    slots = slotted.groupBy("user_id", "slot").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    numbered = join_lookup(slotted, _number_sessions(slots, gap), ["user_id", "slot"])
-    return numbered.distinct().groupBy("user_id", "session_no").agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count("*").alias("total_ratings"),
+    slotted = ratings.select(RATING_COLUMNS).distinct().withColumn("slot", floor_div(F.col("ts"), gap + 1))
+    contents = F.struct(F.count("*").alias("count"), F.sum("rating").alias("sum"), F.collect_set("movie_id").alias("ids"))
+    slots = slotted.groupBy("user_id", "slot").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), contents.alias("contents")
+    )
+    # A slot's totals travel on with its first movie.
+    movies = _number_sessions(slots, gap).select("*", F.posexplode("contents.ids").alias("position", "movie_id"))
+    count, stars = (F.sum(F.when(F.col("position") == 0, F.col("contents")[name])) for name in ("count", "sum"))
+    return movies.groupBy("user_id", "session_no").agg(
+        F.min("first_ts").alias("start_ts"),
+        F.max("last_ts").alias("end_ts"),
+        count.alias("total_ratings"),
         F.count_distinct("movie_id").alias("unique_movies"),
-        F.avg("rating").alias("avg_rating"),
+        (stars / count).alias("avg_rating"),
     )
 
 
@@ -51,7 +55,7 @@ def _number_sessions(slots: DataFrame, gap: int) -> DataFrame:
         .select("user_id", "span", (sessions_so_far - F.col("pauses")).alias("first_session"))
     )
     session_no = (F.col("first_session") + F.col("pauses")).cast("int")
-    return slots.join(spans, ["user_id", "span"]).select("user_id", "slot", session_no.alias("session_no"))
+    return slots.join(spans, ["user_id", "span"]).withColumn("session_no", session_no)
 
 
 def _pause_before(in_time_order: WindowSpec) -> Column:
