@@ -13,6 +13,9 @@ from reelwise.functions.vectors import unit_rows
 # Rounding must never prune a tie. A distance near zero is a square root, which magnifies it to about 1e-8.
 _SLACK = 1e-6
 
+# Scanning so many leaves around a query first gives it a tight bound to prune with.
+_HOME_LEAVES = 16
+
 
 @dataclass(frozen=True)
 class VantageTree:
@@ -47,7 +50,7 @@ class VantageTree:
 class TreeSearch:
     """Each query's best `k` rows other than those with its own id, as matrices of `ids` and `scores`.
 
-    A query first scans the leaf that it falls into. It then skips every half whose distance, as
+    A query first scans the subtree that it falls into. It then skips every half whose distance, as
     bounded by the triangle inequality and multiplied by `factor`, exceeds that of its `k`-th best.
     Missing places score minus infinity. `comparisons` counts the pairs that were scanned.
     """
@@ -57,24 +60,27 @@ class TreeSearch:
         self.comparisons = 0
         self._tree, self._query_ids, self._queries, self._factor = tree, query_ids, queries, factor
         self._lengths, self._query_lengths = (np.linalg.norm(side, axis=1) for side in (tree.vectors, queries))
-        self._own_leaf = np.full(len(queries), -1)
+        self._home = np.full(len(queries), -1)
         for explore in (False, True):
             self._visit(0, len(tree.ids), np.arange(len(queries)), explore)
 
     def _visit(self, low: int, high: int, who: np.ndarray, explore: bool) -> None:
+        is_home_sized = high - low <= _HOME_LEAVES * self._tree.leaf_rows
+        if is_home_sized and explore:
+            who = who[self._home[who] != low]
+        elif is_home_sized:
+            self._home[who[self._home[who] < 0]] = low
         if not len(who):
             return
         if high - low <= self._tree.leaf_rows:
-            self._scan(slice(low, high), who[self._own_leaf[who] != low])
-            if not explore:
-                self._own_leaf[who] = low
+            self._scan(slice(low, high), who)
             return
 
         middle = (low + high) // 2
         beyond = _distance(self._cosines(who, self._tree.vantage[[middle]])[:, 0]) - self._tree.radius[middle]
         for half, gap, is_own in (((low, middle), beyond, beyond < 0), ((middle, high), -beyond, beyond >= 0)):
-            worthwhile = self._factor * (gap - _SLACK) <= _distance(self.scores[who, -1]) if explore else is_own
-            self._visit(*half, who[worthwhile], explore)
+            is_near = self._factor * (gap - _SLACK) <= _distance(self.scores[who, -1])
+            self._visit(*half, who[is_near if explore else is_own | is_home_sized], explore)
 
     def _scan(self, rows: slice, who: np.ndarray) -> None:
         self.comparisons += len(who) * (rows.stop - rows.start)
