@@ -24,16 +24,15 @@ def sliced_udf(compute: Callable[..., pa.Array], result_type: str, limit: int |
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in row_slices(columns[0], limit):
+            for rows in _row_slices(columns[0], limit):
                 yield compute(*(column[rows] for column in columns))
 
     return F.arrow_udf(compute_slices, result_type)
 
 
-def row_slices(values: pa.Array, limit: int) -> Iterator[slice]:
-    """Slices of texts or lists that hold about `limit` bytes or elements each."""
-    lengths = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
-    return slices_by_size(offsets_of(lengths.fill_null(0).to_numpy() + 1), limit)
+def sliced_batches(batches: Iterator[pa.RecordBatch], limit: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices that hold about `limit` bytes in their column `text`."""
+    return (batch[rows] for batch in batches for rows in _row_slices(batch["text"], limit or SLICE_BYTES))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -48,3 +47,9 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         waiting.append(batch[last_group:])
     if waiting:
         yield pa.concat_batches(waiting)
+
+
+def _row_slices(values: pa.Array, limit: int) -> Iterator[slice]:
+    """Slices of texts or lists that hold about `limit` bytes or elements each."""
+    lengths = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
+    return slices_by_size(offsets_of(lengths.fill_null(0).to_numpy() + 1), limit)

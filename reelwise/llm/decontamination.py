@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.names import all_columns, unused_name
 from reelwise.functions.numbers import floor_div
 from reelwise.llm import arrays
-from reelwise.llm.batches import row_slices, sliced_udf
+from reelwise.llm.batches import sliced_batches, sliced_udf
 from reelwise.llm.corpus import text_digest
 from reelwise.llm.suffix_array import SuffixArray
 from reelwise.llm.words import ASCII_NON_ALPHANUMERICS, Words, split_words
@@ -31,7 +31,9 @@ WINDOW = 10
 SHARD_BYTES = 2 * 2**20
 BENCHMARK_BLOCK_BYTES = 8 * 2**20
 
-_FINDINGS = "n_words bigint, spans array<struct<start: bigint, end: bigint>>, item_ids array<string>, longest_match bigint"
+_FINDINGS = (
+    "n_words bigint, spans array<struct<start: bigint, end: bigint>>, item_ids array<string>, longest_match bigint"
+)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -70,9 +72,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
     def search_shards(block: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in row_slices(batch["text"], SHARD_BYTES):
-                    yield _locate(batch[rows].sort_by("doc_id", null_placement="at_start"), block, window)
+            for shard in sliced_batches(batches, SHARD_BYTES):
+                yield _locate(shard.sort_by("doc_id", null_placement="at_start"), block, window)
 
         schema = "item_id string, item_start bigint, length bigint, doc_id bigint, doc_start bigint"
         return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(search, schema)
@@ -133,9 +134,10 @@ def _findings(texts: pa.Array, block: Broadcast, window: int) -> pa.Array:
     starts, ends = arrays.merge_spans(positions, positions + match_from[positions])
     base = shard.offsets[shard.text_at[starts]]
     listed = [item_ids.take(list(found)).drop_null().to_pylist() if found else [] for found in items_of]
+    spans = arrays.structs(start=starts - base, end=ends - base)
     return arrays.structs(
         n_words=np.diff(words.offsets),
-        spans=arrays.lists(arrays.structs(start=starts - base, end=ends - base), np.searchsorted(starts, shard.offsets)),
+        spans=arrays.lists(spans, np.searchsorted(starts, shard.offsets)),
         item_ids=pa.array(listed, pa.list_(pa.string())),
         longest_match=np.maximum.reduceat(match_from, shard.offsets[:-1]),
     )

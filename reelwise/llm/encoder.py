@@ -79,7 +79,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
     )
     if not is_plain:

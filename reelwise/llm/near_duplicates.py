@@ -3,7 +3,7 @@
 1. Documents with identical shingle sets are linked at once, and one of them goes on.
 2. The smallest id in a band's bucket is its *leader*. All documents that meet a leader in any
    bucket form its *circle*, so two documents that share a bucket share a circle.
-3. Circles are cut into tiles of bounded size. A task intersects a tile's full sets in one sparse
+3. Circles are cut into tiles of bounded size. A task intersects a tile's full sets by a
    matrix product and emits a spanning forest, never the pairs. Most circles are a single tile.
 4. In a larger circle, only documents outside its largest group can still lack a link. Those
    with too many shingles of their own are proven to have none; the rest meet every member.
@@ -55,7 +55,7 @@ class Likeness:
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, `component_id`, the smallest id that links reach, and `kept`, if that is its own.
+    """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and `kept` (it is its own).
 
     Texts are read whole. Null, empty and blank ones are linked with nothing. Rows that share an id
     are one document, which has the links of all of them. A row without id takes no part: it is

@@ -57,7 +57,8 @@ class VectorIndex:
         usable, shards = _usable(vectors), block_count(vectors.count(), shard_rows)
         vector_type = usable.schema["embedding"].dataType.simpleString()
         schema = f"vec_id bigint, embedding {vector_type}, position bigint, vantage bigint, radius double"
-        return cls(spool(usable.groupBy(block_of("vec_id", shards)).applyInArrow(build_trees, schema)), shards, leaf_rows)
+        trees = usable.groupBy(block_of("vec_id", shards)).applyInArrow(build_trees, schema)
+        return cls(spool(trees), shards, leaf_rows)
 
     def search(self, queries: DataFrame, k: int, factor: float = PRUNING_FACTOR) -> DataFrame:
         """Each query's `k` nearest rows found, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
@@ -104,7 +105,8 @@ def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
 
 def _search_tree(rows: pa.Table, leaf_rows: int, queries: pa.Table, k: int, factor: float) -> pa.Table:
     ids, vantage, radius = (rows[name].to_numpy() for name in ("vec_id", "vantage", "radius"))
-    tree, query_ids = VantageTree(ids, to_matrix(rows["embedding"]), vantage, radius, leaf_rows), queries["vec_id"].to_numpy()
+    tree = VantageTree(ids, to_matrix(rows["embedding"]), vantage, radius, leaf_rows)
+    query_ids = queries["vec_id"].to_numpy()
     search = TreeSearch(tree, query_ids, to_matrix(queries["embedding"]), k, factor)
     found = np.nonzero(np.isfinite(search.scores))
     return pa.table({"query_id": query_ids[found[0]], "vec_id": search.ids[found], "score": search.scores[found]})

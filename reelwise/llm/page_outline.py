@@ -79,7 +79,7 @@ class Outline:
         self._read(source)
 
     def declared_content(self) -> list[int]:
-        """The blocks that markup does not rule out: no furniture, and within `article` or else `main` if there is one."""
+        """The blocks that markup does not rule out: no furniture, and within `article` or `main` if there is one."""
         return [number for number, region in enumerate(self._regions) if region == self._innermost_region]
 
     def _read(self, source: str) -> None:
@@ -102,7 +102,7 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if text and self._open[-1].standing == self._open_blocks[-1].standing:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = html.unescape(_OVERLONG_REFERENCE.sub("&#xFFFD;", text)) if "&" in text else text
             self._text.append(text)
             self._has_unlinked_words |= not self._open_names["a"] and any(map(str.isalnum, text))
 
@@ -148,7 +148,8 @@ def _role_of(name: str, attributes: str, parent: _Element) -> tuple[int, int]:
     """An element's region, and whether it is content, in a form or furniture."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     labels = [label for key in ("class", "id", "role") if key in values for label in values[key].split()]
-    words = {word for label in labels if not label.startswith(_DESCRIPTIVE_PREFIXES) for word in re.split("[-_]", label)}
+    labels = [label for label in labels if not label.startswith(_DESCRIPTIVE_PREFIXES)]
+    words = {word for label in labels for word in re.split("[-_]", label)}
 
     if name in ("html", "body"):
         return parent.region, parent.standing

@@ -53,13 +53,14 @@ class Phrasing:
         next_is_inside = firsts[1:] + self.reach - 1 + self.gram <= offsets[text[:-1] + 1]
         first, following, text = firsts[:-1][next_is_inside], firsts[1:][next_is_inside], text[:-1][next_is_inside]
         start, end = anchor_of[first], anchor_of[following] + self.gram
-        windows = np.minimum(following, offsets[text + 1] - self.window + 1) - first
+        windows = (np.minimum(following, offsets[text + 1] - self.window + 1) - first).clip(0)
 
         raw = data.tobytes()
         contents = np.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], object)
-        sizes = {"start": start - offsets[text], "length": end - start, "lead": start - first, "windows": windows.clip(0)}
+        fingerprints = pd.util.hash_array(contents, categorize=False).view(np.int64)
+        sizes = {"start": start - offsets[text], "length": end - start, "lead": start - first, "windows": windows}
         return pa.record_batch(
-            {"doc": docs["doc"].take(text), "fingerprint": pd.util.hash_array(contents, categorize=False).view(np.int64)}
+            {"doc": docs["doc"].take(text), "fingerprint": fingerprints}
             | {name: values.astype(np.int32) for name, values in sizes.items()}
         )
 

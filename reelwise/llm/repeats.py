@@ -15,30 +15,26 @@ Every sort includes the position, so a passage that is in a third of all documen
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.names import all_columns, unused_name
 from reelwise.llm import arrays
-from reelwise.llm.batches import SLICE_BYTES, row_slices, sliced_udf, whole_groups
+from reelwise.llm.batches import sliced_batches, sliced_udf, whole_groups
 from reelwise.llm.corpus import text_bytes
 from reelwise.llm.phrases import Phrasing
-from reelwise.operators.joins import Lookup, join_lookup, restrict
+from reelwise.llm.repeat_edges import repeated_windows
+from reelwise.operators.joins import join_lookup, restrict
 from reelwise.scratch import spool
 
 MIN_BYTES = 200
 
-# A tie of more suffixes is not compared in one task, but window by window in a Spark aggregation.
-SUFFIXES_PER_TASK = 50_000
-
 _PHRASES = "doc bigint, fingerprint bigint, start int, length int, lead int, windows int"
-_SPANS = "doc bigint, start int, end int"
 _DOC_STRIDE = 2**32
 
 Batches = Iterator[pa.RecordBatch]
@@ -85,10 +81,8 @@ def _identity(docs: DataFrame) -> Column:
 
 
 def _repeated_spans(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    def cut(batches: Batches) -> Batches:
-        return (phrasing.cut(batch[rows]) for batch in batches for rows in row_slices(batch["text"], SLICE_BYTES))
-
-    phrases = texts.mapInArrow(cut, _PHRASES).withColumnRenamed("fingerprint", "rank")
+    phrases = texts.mapInArrow(lambda batches: map(phrasing.cut, sliced_batches(batches)), _PHRASES)
+    phrases = phrases.withColumnRenamed("fingerprint", "rank")
     tied = _rerank(phrases.withColumn("next_rank", F.lit(0).cast("bigint")))
     proven = reduce(DataFrame.union, _double_prefixes(tied, phrasing))
 
@@ -100,7 +94,7 @@ def _repeated_spans(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 
     in_doubt = spool(restrict(anchors, covered.where(F.col("rank").isNotNull()), "rank"))
     spans = covered.where(F.col("rank").isNull())
-    return _cover(spans.unionByName(_compare_windows(in_doubt, texts, phrasing), allowMissingColumns=True))
+    return _cover(spans.unionByName(repeated_windows(in_doubt, texts, phrasing), allowMissingColumns=True))
 
 
 def _double_prefixes(ranked: DataFrame, phrasing: Phrasing) -> Iterator[DataFrame]:
@@ -156,64 +150,7 @@ def _cover(spans: DataFrame) -> DataFrame:
             yield pa.record_batch(merged, names=batch.schema.names).cast(batch.schema)
 
     by_doc = spans.select("doc", "start", "end", "rank").repartition("doc").sortWithinPartitions("doc")
-    return by_doc.mapInArrow(cover, f"{_SPANS}, rank bigint")
-
-
-def _compare_windows(anchors: DataFrame, texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The spans of those windows of the anchors that equal another window of the same rank."""
-    crowds = Lookup(anchors.groupBy("rank").count().where(F.col("count") > SUFFIXES_PER_TASK).select("rank"))
-    few = _margins(crowds.join(anchors, "rank", "left_anti"), texts, phrasing)
-    spans = few.repartition("rank").sortWithinPartitions("rank").mapInArrow(partial(_equal_windows, phrasing), _SPANS)
-    if crowds.rows.isEmpty():
-        return spans
-
-    many = _margins(crowds.join(anchors, "rank", "left_semi"), texts, phrasing)
-    many = spool(many.withColumn("shape", F.struct("rank", "lead", "windows", "margins")))
-    shapes = many.groupBy("shape").count().withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("shape.windows") - 1)))
-    content = F.substring("shape.margins", F.col("shift") + 1, phrasing.window - phrasing.gram)
-    windows = shapes.withColumn("content", F.struct("shape.rank", F.col("shape.lead") - F.col("shift"), content))
-    repeated = windows.groupBy("content").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-    shifts = restrict(windows, repeated, "content").groupBy("shape")
-    shifts = shifts.agg(F.min("shift").alias("first"), F.max("shift").alias("last"))
-    start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + phrasing.window
-    return spans.union(join_lookup(many, shifts, "shape").select("doc", start, end))
-
-
-def _margins(anchors: DataFrame, texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Each anchor with the `start` of its first window, and its windows' bytes but for the gram that the rank fixes."""
-
-    def cut_out(batches: Batches) -> Batches:
-        for docs in (batch[rows] for batch in batches for rows in row_slices(batch["text"], SLICE_BYTES)):
-            (data, offsets), (found, per_doc) = arrays.flat_bytes(docs["text"]), arrays.flat_lists(docs["anchors"])
-            doc = arrays.owners(per_doc)
-            rank, start, lead, windows = (field.to_numpy() for field in found.flatten())
-            anchor, size = offsets[doc] + start, windows - 1 + phrasing.window - phrasing.gram
-            pieces = np.c_[anchor - lead, anchor + phrasing.gram].ravel(), np.c_[lead, size - lead].ravel()
-            margins = arrays.binaries(data[arrays.ranges(*pieces)], arrays.offsets_of(size)).cast(pa.binary())
-            columns = [docs["doc"].take(doc), rank, start - lead, lead, windows, margins]
-            yield pa.record_batch(columns, names=["doc", "rank", "start", "lead", "windows", "margins"])
-
-    # Repeated rows share one `doc`. Each of them gets the same set of anchors once.
-    per_doc = anchors.groupBy("doc").agg(F.collect_set(F.struct("rank", "start", "lead", "windows")).alias("anchors"))
-    wanted = restrict(texts, anchors, "doc").join(per_doc, "doc")
-    return wanted.mapInArrow(cut_out, "doc bigint, rank bigint, start int, lead int, windows int, margins binary")
-
-
-def _equal_windows(phrasing: Phrasing, batches: Batches) -> Batches:
-    """For each anchor, the span from its first to its last window that has an equal. Its windows all overlap."""
-    for batch in whole_groups(batches, "rank"):
-        data, offsets = arrays.flat_bytes(batch["margins"])
-        contents = sliding_window_view(data, phrasing.window - phrasing.gram)
-        rank, start, lead, windows = (batch[name].to_numpy() for name in ("rank", "start", "lead", "windows"))
-        first, last = windows.copy(), np.full(len(batch), -1, np.int32)
-        for distance in range(phrasing.reach):
-            rows = np.flatnonzero((distance <= lead) & (lead - distance < windows))
-            keys = np.hstack([rank[rows, None].view(np.uint8), contents[offsets[rows] + lead[rows] - distance]])
-            names = arrays.binaries(keys.ravel(), np.arange(len(rows) + 1) * keys.shape[1]).dictionary_encode().indices
-            rows = rows[np.bincount(names)[names] > 1]
-            first[rows], last[rows] = lead[rows] - distance, np.maximum(last[rows], lead[rows] - distance)
-        spans = {"doc": batch["doc"], "start": start + first, "end": start + last + phrasing.window}
-        yield pa.record_batch(spans).filter(pa.array(last >= 0))
+    return by_doc.mapInArrow(cover, "doc bigint, start int, end int, rank bigint")
 
 
 def _without_spans(texts: pa.Array, repeats: pa.Array) -> pa.Array:

@@ -69,7 +69,7 @@ def learn_templates(
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Add or replace `text`, the main text of each whole `html`, and `n_template_blocks`, the blocks deleted as template.
+    """Add or replace `text`, the main text of each whole `html`, and the count of deleted `n_template_blocks`.
 
     Character references are decoded, white space within a block becomes one space, and blocks
     are joined by one space. `templates` may come from an earlier crawl; by default they are

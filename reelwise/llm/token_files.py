@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.llm import arrays
-from reelwise.llm.batches import row_slices
+from reelwise.llm.batches import sliced_batches
 from reelwise.llm.bit_packing import bits_for, pack, unpack
 from reelwise.llm.encoder import Encoder
 from reelwise.session import core_count
@@ -103,9 +103,11 @@ class TokenFiles:
         return self.spark.read.parquet(f"{self.path}/parts")
 
 
-def _encode_part(definition: str, end_id: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_part(
+    definition: str, end_id: int, bits: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder, part, written = Encoder(definition), TaskContext.get().partitionId(), 0
-    for docs in (batch[rows] for batch in batches for rows in row_slices(batch["text"], _TEXT_BYTES_PER_CALL)):
+    for docs in sliced_batches(batches, _TEXT_BYTES_PER_CALL):
         ids, offsets = encoder.encode(docs["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         blocks = []

@@ -34,7 +34,7 @@ def by_looking_up_every_window(texts, items, size):
 
 
 def babble(rng, most_words):
-    return "".join(rng.choice(["a", "A", "b", "é", "É", "7"]) + rng.choice(" ,_\n") for _ in range(rng.randrange(most_words)))
+    return "".join(rng.choice("aAbéÉ7") + rng.choice(" ,_\n") for _ in range(rng.randrange(most_words)))
 
 
 def test_hits_across_shards_and_benchmark_blocks(spark, in_small_pieces, monkeypatch):
@@ -42,7 +42,8 @@ def test_hits_across_shards_and_benchmark_blocks(spark, in_small_pieces, monkeyp
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 200)
     rng = random.Random(1)
     texts = [babble(rng, 60) for _ in range(150)] + ODD_TEXTS + ["b " * 50, "x y", "z"]
-    items = list(enumerate([babble(rng, 25) + "7 b a" for _ in range(14)] + [None, "", "?!", "b " * 9, "x y z", "É É é"]))
+    odd_items = [None, "", "?!", "b " * 9, "x y z", "É É é"]
+    items = list(enumerate([babble(rng, 25) + "7 b a" for _ in range(14)] + odd_items))
     rows = by_id(find_contamination(documents(spark, texts), frame(spark, ITEMS, items * 2), window=5))
     found = [(rows[doc_id].n_words, rows[doc_id].n_hit, rows[doc_id].item_ids) for doc_id in range(len(texts))]
     assert found == list(by_looking_up_every_window(texts, items, 5))

@@ -8,7 +8,14 @@ from reelwise.llm import near_duplicates, queries, superminhash
 from reelwise.llm.arrays import offsets_of, random_bits
 from reelwise.llm.corpus import read_table
 from reelwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_survive, documents, edited, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame, rows_of
 
 
@@ -42,7 +49,8 @@ def test_estimates_are_unbiased_and_steadier_than_with_independent_hashes():
     trials, size = 1_000, 192
     unions = np.random.default_rng(1).integers(2**64, size=(trials, 40), dtype=np.uint64)
     left, right = (
-        superminhash.signatures(side.ravel(), offsets_of([30] * trials), size) for side in (unions[:, :30], unions[:, 10:])
+        superminhash.signatures(side.ravel(), offsets_of([30] * trials), size)
+        for side in (unions[:, :30], unions[:, 10:])
     )
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.004) and estimates.var() < 0.65 * 0.25 / size
@@ -72,7 +80,8 @@ def test_crowded_circles_lose_no_link(spark, in_small_pieces, monkeypatch):
 
 def test_one_document_of_each_group_stays_whatever_the_ids_and_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (None, "a b"), (3, None), (4, None), (5, "c")]
-    kept = drop_near_duplicates(with_clashing_columns(frame(spark, "doc_id int, text string", rows)).selectExpr("*", "0 kept"))
+    docs = with_clashing_columns(frame(spark, "doc_id int, text string", rows))
+    kept = drop_near_duplicates(docs.selectExpr("*", "0 AS kept"))
     assert rows_of(kept.select("doc_id", "text")) == [(None, "a b"), (1, "a b"), (3, None), (4, None), (5, "c")]
     assert_clashing_columns_survive(kept.collect())
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -16,10 +16,11 @@ VECTORS = "vec_id bigint, embedding array<float>"
 def by_brute_force(rows, query_ids, k):
     vectors = {vec_id: np.array(vector, np.float32).astype(float) for vec_id, vector in rows}
     for query_id in sorted(query_ids):
-        query = vectors[query_id]
-        cosines = {vec_id: query @ vector / math.sqrt((query @ query) * (vector @ vector)) for vec_id, vector in vectors.items()}
+        direction = vectors[query_id] / np.linalg.norm(vectors[query_id])
+        cosines = {vec_id: direction @ vector / np.linalg.norm(vector) for vec_id, vector in vectors.items()}
         nearest = sorted(cosines.keys() - {query_id}, key=lambda vec_id: (-cosines[vec_id], vec_id))[:k]
-        yield from ((query_id, rank, vec_id, pytest.approx(cosines[vec_id], abs=1e-14)) for rank, vec_id in enumerate(nearest, 1))
+        for rank, vec_id in enumerate(nearest, start=1):
+            yield query_id, rank, vec_id, pytest.approx(cosines[vec_id], abs=1e-14)
 
 
 def test_factor_one_is_exact_across_shards_and_ties(spark):
@@ -43,7 +44,8 @@ def test_a_larger_factor_prunes_more_and_keeps_its_guarantee():
 
 def test_unusable_vectors_other_lengths_repeats_and_empty_tables(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [*enumerate(unusable, 10), (None, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-3.0, 0.0]), (3, [1.0])]
+    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-3.0, 0.0]), (3, [1.0])]
+    rows = [*enumerate(unusable, 10), (None, [1.0, 0.0]), *usable]
     table, empty = with_clashing_columns(frame(spark, VECTORS, rows)), frame(spark, VECTORS, [])
     assert rows_of(VectorIndex.build(table).search(table, 5)) == [(1, 1, 2, -1.0), (2, 1, 1, -1.0), (2, 2, 1, -1.0)]
     assert VectorIndex.build(empty).search(table, 5).isEmpty() and VectorIndex.build(table).search(empty, 5).isEmpty()

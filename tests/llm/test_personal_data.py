@@ -45,7 +45,8 @@ def test_basic_kinds_equal_their_plain_patterns_in_any_context(spark):
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(3_000)] + ["a@b.c_d@e.f@g.h", "1.2.3.4.5.6.7.0008"]
     expected = list(map(plain_spans, texts))
     assert {span[0] for spans in expected for span in spans} == set(queries.BASE_KINDS)
-    assert [[span[:3] for span in spans if span.kind in queries.BASE_KINDS] for spans in found_in(spark, texts)] == expected
+    found = [[span[:3] for span in spans if span.kind in queries.BASE_KINDS] for spans in found_in(spark, texts)]
+    assert found == expected
 
 
 def test_checksums_and_context_decide(spark):

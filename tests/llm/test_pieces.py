@@ -73,7 +73,8 @@ def test_odd_and_very_long_texts_survive_the_round_trip(spark, model_file):
 
 def test_decoding_odd_ids(spark, model_file):
     lists = frame(spark, "ids array<int>", [(None,), ([],), ([1, 272, 2],), ([272, None, 10**6],), ([3 + 0xFF],)])
-    assert [row[0] for row in lists.select(decode_pieces("ids", model_file)).collect()] == [None, "", "the", "the ⁇  ⁇ ", "�"]
+    texts = [text for (text,) in lists.select(decode_pieces("ids", model_file)).collect()]
+    assert texts == [None, "", "the", "the ⁇  ⁇ ", "\N{REPLACEMENT CHARACTER}"]
 
 
 def test_null_keys_repeated_rows_lossy_texts_and_clashing_columns(spark, model_file):

@@ -43,7 +43,7 @@ def test_a_score_is_the_softmax_of_the_averaged_vectors_of_that_text_alone(spark
 
 def test_a_very_long_text_is_judged_as_a_whole_whatever_the_other_columns(spark, model):
     good = prose(random.Random(2), 40_000)
-    rows = [(None, good + shouted(good) * 4, 0.9), (1, shouted(good) + good * 4, 0.1), (1, shouted(good) + good * 4, 0.1)]
+    rows = [(None, good + shouted(good) * 4, 0.9)] + [(1, shouted(good) + good * 4, 0.1)] * 2
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string, score double", rows))
     kept = drop_low_quality(docs, model).collect()
     assert [(row.doc_id, row.score) for row in kept] == [(1, 0.1)] * 2
@@ -69,7 +69,8 @@ def test_without_examples_nothing_is_rejected(spark):
 
 
 def test_held_out_accuracy(spark, medium_sample):
-    rows = queries.quality_scores(spark, medium_sample).join(read_table(spark, medium_sample, "labels"), "doc_id").collect()
+    labels = read_table(spark, medium_sample, "labels")
+    rows = queries.quality_scores(spark, medium_sample).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.held_out and row.quality == label]) >= 0.9

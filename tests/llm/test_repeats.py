@@ -62,8 +62,9 @@ def test_a_very_long_text_is_read_to_its_end(spark):
 
 
 def test_null_and_shared_ids_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, "1é-shared-é"), (None, "2ĩ-shared-è"), (7, "twice over"), (7, "twice over"), (7, "only once"), (8, None)]
-    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows)).selectExpr("*", "1 AS doc", "1 AS repeats")
+    rows = [(None, "1é-shared-é"), (None, "2ĩ-shared-è"), *[(7, "twice over")] * 2, (7, "only once"), (8, None)]
+    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))
+    docs = docs.selectExpr("*", "1 AS doc", "1 AS repeats")
     left = repeats.remove_repeats(docs, 8).collect()
     assert Counter(row.text for row in left) == Counter(["1", "2", "", "", "only once", None])
     assert_clashing_columns_survive(left)

@@ -21,7 +21,8 @@ def pages_of(spark, *sites):
 
 def unmarked(story, number=0):
     """A page whose template no element name or class gives away."""
-    return f'<div data-n="{number}"><div>Our motto</div><div>Open <b>daily</b></div></div><div>{story} <b>daily</b></div>'
+    template = f'<div data-n="{number}"><div>Our motto</div><div>Open <b>daily</b></div></div>'
+    return f"{template}<div>{story} <b>daily</b></div>"
 
 
 def texts_of(result):

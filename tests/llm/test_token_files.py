@@ -52,7 +52,7 @@ def test_documents_and_spans_read_back_in_id_order(spark, tmp_path):
     files.write(documents(spark, texts), tokenizer_path(queries.BYTE_VOCABULARY), end_id=70_000)
     expected = [ids + [70_000] for ids in library_ids(texts)]
     starts, stream = accumulate(map(len, expected), initial=0), np.concatenate(expected)
-    assert rows_of(files.documents()) == [(i, start, len(ids), ids) for i, (ids, start) in enumerate(zip(expected, starts))]
+    assert rows_of(files.documents()) == list(zip(range(len(texts)), starts, map(len, expected), expected))
     for start, stop in [(0, 3), (1_001, 30_003), (len(stream) - 5, len(stream) + 5), (9, 9)]:
         assert files.read_span(start, stop).tolist() == stream[start:stop].tolist()
     blocks = spark.read.parquet(f"{files.path}/blocks")
