@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.jobs import clean, full_run, gold, ingest
+from reelwise.jobs import clean, full_run, gold, incremental, ingest, migration, reports
 from reelwise.jobs.dashboard import Dashboard
+from reelwise.operators.profiling import profile_columns
 from reelwise.plans.inputs import Inputs
 from reelwise.plans.registry import QUERIES
 from reelwise.schemas import LIST_LENGTH
@@ -14,7 +15,8 @@ from reelwise.scratch import cleaning_up
 from reelwise.session import build_session
 from reelwise.sources.delimited import LATIN_1, UTF_8
 from reelwise.sources.delivery import Delivery, restore_delivery
-from reelwise.storage.database import Database, MissingTableError
+from reelwise.storage.catalog import ManagedTableError
+from reelwise.storage.database import PARQUET, Database, MissingTableError
 from reelwise.streaming.feed import CleanFeed, DailyMovieRatings, TrendingTitles, UserFeatures
 from reelwise.streaming.ingest import RatingFileIngest, watch_folder
 from reelwise.streaming.job import StreamJob
@@ -30,7 +32,7 @@ _STREAM_INPUTS: dict[type[StreamJob], Callable[[Inputs], tuple]] = {
     TrendingTitles: lambda inputs: (inputs.clean_movies(),),
     LookupAnswers: lambda inputs: (inputs.stream("lookup_requests"),),
     LookupConversions: lambda inputs: (inputs.stream("lookup_requests"), inputs.stream("rating_feed")),
-    OnlineModel: lambda inputs: (inputs.stream("rating_feed"), inputs.read("ratings"), inputs.stored_model()),
+    OnlineModel: lambda inputs: (inputs.stream("rating_feed"),),
 }
 _STREAM_JOBS = {job.name: job for job in _STREAM_INPUTS}
 
@@ -44,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = arguments.command(arguments)
         except MissingTableError as error:
             parser.exit(1, f"{error} Run the stage that writes it first.\n")
+        except ManagedTableError as error:
+            parser.exit(1, f"{error} To lose a managed table's data, pass --replace-managed.\n")
         if result is not None:
             result.show(arguments.rows, truncate=60)
 
@@ -79,6 +83,45 @@ def _recommend(arguments: Namespace) -> DataFrame:
     return gold.build_recommendations(_database(arguments), arguments.length)
 
 
+def _feed(arguments: Namespace) -> DataFrame:
+    """Merge an export's rating feed into the clean ratings, and rescore its users from the stored model."""
+    database, feed = _database(arguments), Inputs(_spark(), arguments.data_dir).read("rating_feed")
+    for batch in incremental.arrival_batches(feed, arguments.batches):
+        incremental.merge_and_rescore(database, batch)
+    return Dashboard(database).summary()
+
+
+def _tables(arguments: Namespace) -> DataFrame:
+    """List the stored tables with their sizes and columns."""
+    return reports.inventory(_database(arguments))
+
+
+def _preview(arguments: Namespace) -> DataFrame:
+    """Show five rows of a stored table."""
+    return _database(arguments).read(arguments.table).limit(5)
+
+
+def _profile(arguments: Namespace) -> DataFrame:
+    """Show a stored table's shape, types, nulls and summary statistics."""
+    return profile_columns(_database(arguments).read(arguments.table))
+
+
+def _report(arguments: Namespace) -> DataFrame:
+    """Show the raw and clean tables' sizes and nulls, the most rated titles, the genres and the segments."""
+    return reports.overview(_database(arguments))
+
+
+def _drop(arguments: Namespace) -> None:
+    """Drop tables from the database."""
+    _database(arguments).drop(*arguments.table)
+
+
+def _migrate(arguments: Namespace) -> DataFrame:
+    """Copy all tables to another database in the format of --format, and compare every row with its source."""
+    target = {"database": arguments.target, "location": arguments.target_location, "catalog": arguments.target_catalog}
+    return migration.migrate(_database(arguments), _database(Namespace(**vars(arguments) | target)))
+
+
 def _lookup(arguments: Namespace) -> DataFrame:
     """Show a user's top recommendation, or their first few."""
     dashboard = Dashboard(_database(arguments), arguments.backup)
@@ -122,7 +165,15 @@ def _spark() -> SparkSession:
 
 
 def _database(arguments: Namespace) -> Database:
-    return Database(_spark(), arguments.database, arguments.location, arguments.run_id)
+    return Database(
+        _spark(),
+        arguments.database,
+        arguments.location,
+        arguments.run_id,
+        catalog_name=arguments.catalog,
+        table_format=arguments.format,
+        replace_managed=arguments.replace_managed,
+    )
 
 
 def _delivery(arguments: Namespace) -> Delivery:
@@ -134,14 +185,17 @@ def _parser() -> ArgumentParser:
     export.add_argument("data_dir", help="folder of an export's Parquet tables")
     files.add_argument("source_dir", help="folder of ratings.dat, movies.dat and users.dat")
     files.add_argument("--encoding", choices=[LATIN_1, UTF_8], default=LATIN_1, help="encoding of movies.dat")
-    database.add_argument("--location", required=True, help="folder of the database")
+    database.add_argument("--location", help="folder of the database, unless the catalog knows it")
     database.add_argument("--database", default="reelwise", help="name of the database in the catalog")
+    database.add_argument("--catalog", help="catalog of the database, by default the session's current one")
+    database.add_argument("--format", default=PARQUET, help="Spark format of the tables that are written")
+    database.add_argument("--replace-managed", action="store_true", help="allow replacing and dropping managed tables")
     database.add_argument("--run-id", help="start again with the same id to skip the tables that are finished")
     lists.add_argument("--length", type=int, default=LIST_LENGTH, help="recommendations per user")
     backup.add_argument("--backup", help="Parquet folder to read if the gold table is missing")
 
     parser = ArgumentParser(prog="reelwise", description="Ratings analytics and movie recommendations on Spark.")
-    parser.add_argument("--rows", type=int, default=20, help="rows of the result to print")
+    parser.add_argument("--rows", type=int, default=100, help="rows of the result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Namespace], DataFrame | None], *parents: ArgumentParser) -> ArgumentParser:
@@ -155,6 +209,16 @@ def _parser() -> ArgumentParser:
     add(_ingest, files, database)
     add(_clean, database)
     add(_recommend, database, lists)
+    add(_feed, export, database).add_argument("--batches", type=int, default=1, help="batches to cut the feed into")
+    add(_tables, database)
+    add(_preview, database).add_argument("table")
+    add(_profile, database).add_argument("table")
+    add(_report, database)
+    add(_drop, database).add_argument("table", nargs="+")
+    migrate = add(_migrate, database)
+    migrate.add_argument("target", help="name of the database to copy to")
+    migrate.add_argument("--target-location", help="its folder, unless the catalog knows it")
+    migrate.add_argument("--target-catalog", help="its catalog")
     lookup = add(_lookup, database, backup)
     lookup.add_argument("user_id", type=int)
     lookup.add_argument("--top", type=int, help="number of ranks to show")

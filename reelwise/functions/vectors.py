@@ -25,6 +25,11 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def mean_vector(column: str, length: int) -> Column:
+    """Aggregate: the mean of vectors, in double precision."""
+    return F.expr(f"array({', '.join(f'avg({column}[{position}])' for position in range(length))})")
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more Arrow lists of equal length as the rows of a double-precision matrix."""
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)

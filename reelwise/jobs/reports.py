@@ -1,10 +1,15 @@
-"""The standing reports, stored as tables for the dashboard's charts."""
+"""The standing reports, stored as tables for the dashboard's charts, and looks at a database that store nothing."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.functions.names import quoted
 from reelwise.jobs import tables
 from reelwise.jobs.ingest import read_raw
 from reelwise.operators import segments, sketches
+from reelwise.operators.assembly import figures_table, stack
 from reelwise.operators.catalog import genre_counts
 from reelwise.operators.cleaning import complete_rows, typed_ratings
 from reelwise.operators.movie_reports import key_coverage, most_rated_titles
@@ -40,5 +45,48 @@ def estimate_audiences(database: Database) -> DataFrame:
     return sketches.period_cardinalities(database.build(MONTHLY_SKETCHES, sketches.monthly_sketches, ratings))
 
 
+def inventory(database: Database, names: Sequence[str] | None = None) -> DataFrame:
+    """Whether each of the named tables, by default all, is `present` now, with its `row_count` and `column_names`."""
+    rows = []
+    for name in database.tables() if names is None else names:
+        if database.exists(name):
+            table = database.read(name)
+            rows.append((name, True, table.count(), ",".join(table.columns)))
+        else:
+            rows.append((name, False, None, None))
+    columns = "table_name string, present boolean, row_count bigint, column_names string"
+    return figures_table(database.spark, columns, rows)
+
+
+def overview(database: Database) -> DataFrame:
+    """The raw and clean layers at a glance, as rows of `section`, `label`, `total` and `average`.
+
+    The sections are the tables' sizes, the raw columns' nulls, the most rated titles, the genres
+    and the user segments. Only stored tables are read, and a missing one is an error.
+    """
+    stored = {name: database.read(name) for name in [*tables.RAW_TABLES.values(), *tables.CLEAN_TABLES.values()]}
+    ratings, movies = stored[tables.CLEAN_RATINGS], stored[tables.CLEAN_MOVIES]
+    sizes = stack("table_name", {name: rows.groupBy().count() for name, rows in stored.items()})
+    nulls = stack("table_name", {name: _null_counts(stored[name]) for name in tables.RAW_TABLES.values()})
+    summary = _summarize_segments(typed_ratings(read_raw(database, tables.RAW_RATINGS)))
+    sections = {
+        "rows": _section(sizes, "table_name", "count"),
+        "nulls": _section(nulls, F.concat_ws(".", "table_name", "column_name"), "count"),
+        "titles": _section(most_rated_titles(ratings, movies), "title", "total_ratings", "avg_rating"),
+        "genres": _section(genre_counts(movies), "genre", "movie_count"),
+        "segments": _section(summary, "cluster_name", "users_count", "cluster_avg_rating"),
+    }
+    return stack("section", sections)
+
+
+def _null_counts(rows: DataFrame) -> DataFrame:
+    counts = rows.agg(*[F.count_if(F.col(quoted(name)).isNull()).alias(name) for name in rows.columns])
+    return counts.unpivot([], None, "column_name", "count")
+
+
+def _section(rows: DataFrame, label: Column | str, total: str, average: str | None = None) -> DataFrame:
+    return rows.select(label, total, average or F.lit(None).cast("double")).toDF("label", "total", "average")
+
+
 def _summarize_segments(ratings: DataFrame) -> DataFrame:
     return segments.segment_summary(segments.segment_users(segments.user_features(ratings)))

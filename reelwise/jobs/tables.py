@@ -9,5 +9,7 @@ CLEAN_MOVIES = "clean_movies"
 CLEAN_USERS = "clean_users"
 
 GOLD = "gold_recommendations"
+GOLD_AMENDMENTS = "gold_amendments"
 
 RAW_TABLES = {"ratings": RAW_RATINGS, "movies": RAW_MOVIES, "users": RAW_USERS}
+CLEAN_TABLES = {"ratings": CLEAN_RATINGS, "movies": CLEAN_MOVIES, "users": CLEAN_USERS}

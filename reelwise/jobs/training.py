@@ -1,7 +1,7 @@
 """Jobs that fit, measure and store models."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,9 @@ from reelwise.models.als import AlsSettings
 from reelwise.models.baselines import evaluate_global_mean
 from reelwise.models.factors import FactorModel
 from reelwise.operators.assembly import figures_table
-from reelwise.operators.matrix import interaction_matrix
 from reelwise.operators.splits import split_by_key
 from reelwise.schemas import LIST_LENGTH
+from reelwise.scratch import spool
 from reelwise.storage.database import Database
 
 BASELINE_EVALUATION = "baseline_evaluation"
@@ -25,6 +25,7 @@ IMPLICIT_MODEL = "implicit_als"
 IMPLICIT_HOLDOUT = "implicit_als_holdout"
 BEST_EXPLICIT_MODEL = "explicit_als_best"
 CONTINUED_MODEL = "implicit_als_continued"
+UNLEARNABLE_RATINGS = "unlearnable_ratings"
 
 TUNING_GRID = tuple(
     replace(als.EXPLICIT, factors=factors, regularization=regularization)
@@ -42,6 +43,12 @@ def load_model(database: Database, table: str) -> FactorModel:
     return FactorModel.from_table(database.read(table), database.tag(table)["length"])
 
 
+def stored_settings(database: Database) -> AlsSettings:
+    """The settings with which the database's implicit model was trained, and is to be updated."""
+    length = load_model(database, IMPLICIT_MODEL).length
+    return replace(als.IMPLICIT, **database.tag(IMPLICIT_MODEL).get("settings", {"factors": length}))
+
+
 def evaluate_baseline(database: Database) -> DataFrame:
     """Measure the global-mean baseline on the raw ratings, and store its RMSE for the dashboard."""
     outcome = database.build(BASELINE_EVALUATION, evaluate_global_mean, read_raw(database, tables.RAW_RATINGS))
@@ -49,9 +56,18 @@ def evaluate_baseline(database: Database) -> DataFrame:
     return outcome
 
 
-def train_implicit(database: Database, ratings: DataFrame, settings: AlsSettings = als.IMPLICIT) -> DataFrame:
-    """Fit the implicit model on all clean `ratings`, and store its vectors for later scoring."""
-    return save_model(database, IMPLICIT_MODEL, als.fit_implicit(interaction_matrix(ratings), settings))
+def train_implicit(
+    database: Database, ratings: DataFrame, settings: AlsSettings = als.IMPLICIT
+) -> tuple[FactorModel, DataFrame]:
+    """Fit and store the implicit model of all clean `ratings`, and return it with the matrix that it learned from.
+
+    The ratings that could not be learned from are stored in a table of their own.
+    """
+    database.write(UNLEARNABLE_RATINGS, ratings.where(~als.is_learnable()))
+    interactions = spool(als.training_matrix(ratings))
+    model = als.fit_implicit(interactions, settings)
+    save_model(database, IMPLICIT_MODEL, model, settings=asdict(settings))
+    return model, interactions
 
 
 def evaluate_implicit(
@@ -104,7 +120,7 @@ def continue_implicit(
     if progress and database.run_id is not None and progress["run_id"] == database.run_id:
         figures, users = progress["figures"], load_model(database, CONTINUED_MODEL).users
 
-    for step in updates.continue_training(interaction_matrix(ratings), users, iterations - len(figures), settings):
+    for step in updates.continue_training(als.training_matrix(ratings), users, iterations - len(figures), settings):
         figures.append([len(figures) + 1, step.fit_loss, step.penalty])
         save_model(database, CONTINUED_MODEL, step.model, run_id=database.run_id, figures=figures)
     return figures_table(database.spark, "iteration int, fit_loss double, penalty double", figures)

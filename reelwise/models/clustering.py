@@ -6,6 +6,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.models.als import is_learnable
 from reelwise.schemas import SEED
 from reelwise.scratch import materialize
 
@@ -13,8 +14,16 @@ _FEATURES = ["avg_rating", "rating_count"]
 
 
 def kmeans_segments(features: DataFrame, k: int = 3, seed: int = SEED) -> DataFrame:
-    """Add `cluster`, from k-means on the users' standardized `avg_rating` and `rating_count`."""
-    features = materialize(features)
+    """Add `cluster`, from k-means on the users' standardized `avg_rating` and `rating_count`.
+
+    A user whose average cannot be learned from, such as an infinite one, gets null.
+    """
+    features, is_usable = materialize(features), is_learnable("avg_rating")
+    left_out = features.where(~is_usable).withColumn("cluster", F.lit(None))
+    return _cluster(features.where(is_usable), k, seed).unionByName(left_out)
+
+
+def _cluster(features: DataFrame, k: int, seed: int) -> DataFrame:
     if features.select(_FEATURES).distinct().count() < 2:
         # There is nothing to tell apart, and MLlib fails with a single centre.
         return features.withColumn("cluster", F.lit(0))

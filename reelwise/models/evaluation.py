@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import rmse
-from reelwise.models.als import EXPLICIT, IMPLICIT, AlsSettings, fit_explicit, fit_implicit, trainer
+from reelwise.models import als
+from reelwise.models.als import EXPLICIT, IMPLICIT, AlsSettings
 from reelwise.models.factors import FactorModel
 from reelwise.operators.joins import restrict
-from reelwise.operators.matrix import interaction_matrix
 from reelwise.operators.splits import sides
 from reelwise.schemas import LIST_LENGTH, PAIR
 from reelwise.scratch import spool
@@ -37,7 +37,7 @@ def predict_both_sides(split_ratings: DataFrame, settings: AlsSettings = EXPLICI
     """Fit the explicit model on the training side, and predict every row that is no cold start."""
     split_ratings = spool(split_ratings)
     training, _ = sides(split_ratings)
-    return fit_explicit(training, settings).predict(split_ratings)
+    return als.fit_explicit(training, settings).predict(split_ratings)
 
 
 def run_trials(split_ratings: DataFrame, candidates: Sequence[AlsSettings]) -> list[Trial]:
@@ -45,7 +45,7 @@ def run_trials(split_ratings: DataFrame, candidates: Sequence[AlsSettings]) -> l
     training, test = sides(spool(split_ratings))
     mean, test_rows = training.agg(F.avg("rating")).first()[0], test.count()
 
-    with trainer(training, implicit=False) as fit, ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with als.explicit_trainer(training) as fit, ThreadPoolExecutor(CONCURRENT_FITS) as pool:
 
         @inheritable_thread_target(split_ratings.sparkSession)
         def run(settings: AlsSettings) -> Trial:
@@ -63,7 +63,8 @@ def holdout_hits(split_ratings: DataFrame, n: int = LIST_LENGTH, settings: AlsSe
     Only users with rows on both sides get a list.
     """
     training, test = sides(spool(split_ratings))
-    model = fit_implicit(interaction_matrix(training), settings)
-    lists = replace(model, users=restrict(model.users, test, "user_id")).recommend(training, n)
+    interactions = spool(als.training_matrix(training))
+    model = als.fit_implicit(interactions, settings)
+    lists = replace(model, users=restrict(model.users, test, "user_id")).recommend(interactions, n)
     held_out = test.select(*PAIR, F.lit(True).alias("hit")).distinct()
     return lists.join(held_out, PAIR, "left").select(*lists.columns, "hit").fillna({"hit": False})

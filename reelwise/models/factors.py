@@ -12,7 +12,7 @@ from reelwise.schemas import LIST_LENGTH
 
 @dataclass(frozen=True)
 class FactorModel:
-    """`users` is (user_id, features) and `movies` is (movie_id, features), with `length` numbers each."""
+    """The stored tables `users` (user_id, features) and `movies` (movie_id, features), of `length` numbers each."""
 
     users: DataFrame
     movies: DataFrame
@@ -37,6 +37,6 @@ class FactorModel:
         """Add `prediction` to the rows whose user and movie the model knows, and drop the others."""
         return scoring.score_pairs(pairs, self.users, self.movies, "prediction")
 
-    def recommend(self, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-        """Each user's `n` best scoring movies outside the `seen` pairs, as long lists."""
-        return scoring.top_n_unseen(self.users, self.movies, seen, n)
+    def recommend(self, interactions: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+        """Each user's `n` best scoring movies outside the cells of their interaction matrix, as long lists."""
+        return scoring.top_n_unseen(self.users, self.movies, interactions, n, tidy=True)

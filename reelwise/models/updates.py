@@ -68,26 +68,28 @@ def recommend_to_new_users(
     return top_n_unseen(_fit_users(cells, model.movies, settings), model.movies, cells, n, COMPARED_PLACES)
 
 
-def learn_from_users(interactions: DataFrame, model: FactorModel, settings: AlsSettings = IMPLICIT) -> FactorModel:
+def learn_from_users(
+    interactions: DataFrame, model: FactorModel, user_gram: np.ndarray, settings: AlsSettings = IMPLICIT
+) -> tuple[FactorModel, np.ndarray]:
     """One ALS iteration that reads only some users' `interactions`, which must be their whole histories.
 
-    These users get their best vectors. Then each movie gets the vector that fits them best while
-    changing its scores with all *other* users least, which stands in for the ratings that were not
-    read. The result holds these users and all movies, new ones included.
+    These users get their best vectors. Then each movie that they rated, new ones included, gets the
+    vector that fits them best while changing its scores with all *other* users least, which stands
+    in for the ratings that were not read. The others enter through `user_gram`, the Gram matrix of
+    all users, so `model` need not hold them. This returns the changed vectors and the new Gram matrix.
     """
     cells = materialize(implicit_cells(interactions))
     users = _fit_users(cells, model.movies, settings)
-    others = join_lookup(model.users, users.select("user_id"), "user_id", "left_anti")
-    inertia = gram_matrix(others, model.length) + _ridge(settings)
+    others = user_gram - gram_matrix(restrict(model.users, users, "user_id"), model.length)
+    user_gram = others + gram_matrix(users, model.length)
 
-    pulls = model.movies.withColumn("features", _times(inertia))
-    movies = Solver(cells, "movie_id").solve(users, inertia + gram_matrix(users, model.length), pulls=pulls)
-    return FactorModel(users, materialize(movies.drop("gain")), model.length)
+    pulls = restrict(model.movies, cells, "movie_id").withColumn("features", _times(others + _ridge(settings)))
+    movies = Solver(cells, "movie_id").solve(users, user_gram + _ridge(settings), pulls=pulls)
+    return FactorModel(users, materialize(movies.drop("gain")), model.length), user_gram
 
 
 def _fit_users(cells: DataFrame, movies: DataFrame, settings: AlsSettings) -> DataFrame:
-    shared = gram_matrix(movies, settings.factors) + _ridge(settings)
-    return materialize(Solver(cells, "user_id").solve(movies, shared).drop("gain"))
+    return materialize(Solver(cells, "user_id").solve(movies, _ridge(settings), plus_gram=True).drop("gain"))
 
 
 def _ridge(settings: AlsSettings) -> np.ndarray:

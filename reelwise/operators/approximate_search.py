@@ -1,135 +1,84 @@
 """Each query vector's nearly best item vectors, at a fraction of the exact search's work.
 
-The items are clustered into about √n *cells*, and a query is scored only against its most
-promising ones. How many cells that takes depends on the data, so it is measured: a sample of
-the queries is answered exactly, and enough cells are probed to find the wanted share of those
-answers. Crowded cells are cut into tiles like any other matrix, and a query whose cells hold too
-few candidates is answered exactly instead.
+All n items are clustered by direction into about √n *cells*. A search then has two levels: an
+exact one finds each query's most promising centres, and a second scores it against those cells'
+items only. The centres are a table like the items and meet other vectors in tiles, so no task
+holds more than a block of them. Crowded cells are cut into tiles too, and a query whose cells hold
+too few candidates is answered exactly instead.
 """
 
 import math
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import has_direction, to_lists, to_matrix, unit_rows
+from reelwise.functions.vectors import mean_vector
 from reelwise.operators import exact_search
-from reelwise.operators.assembly import figures_table
 from reelwise.operators.exact_search import Search, exact_matches, match_in_tiles, merge_matches
 from reelwise.operators.joins import Lookup, restrict
-from reelwise.operators.tiles import Grid, block_count
-from reelwise.schemas import SEED
+from reelwise.operators.ordering import with_running_total
+from reelwise.operators.tiles import Grid, block_of
 from reelwise.scratch import materialize
 
-MOST_CELLS = 4_096
-TRAINING_ITEMS_PER_CELL = 50
-CALIBRATION_QUERIES = 500
-
-_CELLS_PER_TRAINING_TASK = 32
-_VECTORS_AT_ONCE = 1_024
+K_MEANS_ITERATIONS = 4
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """The cells' centres, one per row; at most `MOST_CELLS` of them, so they travel with each task."""
-
-    centres: np.ndarray
-    cosine: bool
-
-    def affinity(self, vectors: np.ndarray, for_items: bool = False) -> np.ndarray:
-        """How well each cell suits each vector: by distance, or by score for dot-product queries."""
-        scores = (unit_rows(vectors) if self.cosine else vectors) @ self.centres.T
-        return scores - np.square(self.centres).sum(axis=1) / 2 if for_items or self.cosine else scores
-
-    def best(self, count: int, for_items: bool = False) -> Column:
-        """The `count` cells that suit the column `features` best."""
-
-        def pick(vectors: np.ndarray) -> np.ndarray:
-            return np.argpartition(self.affinity(vectors, for_items), -count)[:, -count:].astype(np.int32)
-
-        @F.arrow_udf("array<int>")
-        def best_cells(features: pa.Array) -> pa.Array:
-            chunks = np.array_split(to_matrix(features), math.ceil(len(features) / _VECTORS_AT_ONCE))
-            return to_lists(np.vstack([pick(chunk) for chunk in chunks]))
-
-        return best_cells("features")
-
-
-def approximate_matches(search: Search, recall: float, seed: int = SEED) -> DataFrame:
-    """Like `exact_matches`, with true scores and full lists, but about `1 - recall` of the rows are runners-up."""
-    item_count, query_count = search.items.count(), search.queries.count()
-    cells = _learn_cells(search, item_count, seed) if item_count and query_count else None
-    if cells is None:
-        return exact_matches(search)
-
-    items = materialize(search.items.withColumn("cell", cells.best(1, for_items=True)[0]))
-    homes = Lookup(items.select("item_id", "cell"))
-    sample = search.queries.sample(min(1.0, CALIBRATION_QUERIES / query_count), seed)
-    probes = _probes_needed(_narrowed(search, sample.where(has_direction(F.col("features")))), cells, homes, recall)
-
-    probing = materialize(search.queries.withColumn("cells", cells.best(probes)))
-    visits = probing.select("query_id", "features", F.explode("cells").alias("cell"))
-    found = materialize(_match_in_cells(search, visits, items, homes.join(search.excluded, "item_id")))
-
-    has_full_list = found.where(F.col("rank") == search.n).select("query_id")
-    rest = _narrowed(search, search.queries.join(has_full_list, "query_id", "left_anti"))
-    if rest.queries.isEmpty():
-        return found
-    return found.join(has_full_list, "query_id", "left_semi").unionByName(exact_matches(rest))
-
-
-def _learn_cells(search: Search, item_count: int, seed: int) -> _Cells | None:
-    """Cluster a sample of the items; None if it lacks two different ones."""
-    cell_count = min(max(math.isqrt(item_count), 2), MOST_CELLS)
-    sample = search.items.sample(min(1.0, cell_count * TRAINING_ITEMS_PER_CELL / item_count), seed)
-    points = sample.select(array_to_vector("features").alias("vector"))
-    if search.cosine:
-        points = Normalizer(inputCol="vector", outputCol="unit").transform(points).select(F.col("unit").alias("vector"))
-    points = materialize(points.distinct().repartition(math.ceil(cell_count / _CELLS_PER_TRAINING_TASK)))
-    if points.count() < 2:
-        return None
-    model = KMeans(featuresCol="vector", k=cell_count, initMode="random", maxIter=8, seed=seed).fit(points)
-    return _Cells(np.array(model.clusterCenters()), search.cosine)
-
-
-def _narrowed(search: Search, queries: DataFrame) -> Search:
-    queries = materialize(queries)
-    return replace(search, queries=queries, excluded=restrict(search.excluded, queries, "query_id"))
-
-
-def _probes_needed(sample: Search, cells: _Cells, homes: Lookup, recall: float) -> int:
-    """The number of cells per query that holds the share `recall` of the sample's exact matches.
-
-    These are about `CALIBRATION_QUERIES` times `n` rows, so they can be collected.
-    """
-    truth = homes.join(materialize(exact_matches(sample)), "item_id").join(sample.queries, "query_id")
-    matches = truth.select("features", "cell").toArrow()
-    if not len(matches):
-        return len(cells.centres)
-    affinity = cells.affinity(to_matrix(matches["features"]))
-    depths = (affinity >= np.take_along_axis(affinity, matches["cell"].to_numpy()[:, None], axis=1)).sum(axis=1)
-    return int(np.quantile(depths, recall, method="higher"))
-
-
-def _match_in_cells(search: Search, visits: DataFrame, items: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Give each cell a grid that suits its size, and search within those grids."""
-    visitors, residents = (dict(rows.groupBy("cell").count().collect()) for rows in (visits, items))
-    grids, tile_count = [], 0
-    for cell, item_count in sorted(residents.items()):
-        row_blocks = block_count(visitors.get(cell, 0), exact_search.QUERIES_PER_TILE)
-        column_blocks = block_count(item_count, exact_search.ITEMS_PER_TILE)
-        grids.append((cell, row_blocks, column_blocks, tile_count))
-        tile_count += row_blocks * column_blocks
-
-    # One short row per cell, so at most MOST_CELLS.
-    columns = "cell int, row_blocks int, column_blocks int, first_tile int"
-    layout = F.broadcast(figures_table(items.sparkSession, columns, grids))
-    grid = Grid(F.col("row_blocks"), F.col("column_blocks"), F.col("first_tile"))
-    visits, items, excluded = (rows.join(layout, "cell") for rows in (visits, items, excluded))
-    return merge_matches(match_in_tiles(search, visits, items, excluded, grid, tile_count), search.n)
+class CellIndex:
+    """The stored `items` (item_id, features, cell) and `centres` (cell, features), for any number of searches."""
+
+    items: DataFrame
+    centres: DataFrame
+
+    @classmethod
+    def build(cls, items: DataFrame, iterations: int = K_MEANS_ITERATIONS) -> "CellIndex":
+        """Run k-means on all items (item_id, features). Each cell starts from an item that a hash picks."""
+        size, length = items.agg(F.count("*"), F.max(F.size("features"))).first()
+        placed = items.withColumn("cell", block_of("item_id", max(1, math.isqrt(size))))
+        index = cls._around(placed, F.min_by("features", F.xxhash64("item_id")))
+        for _ in range(iterations if size else 0):
+            homes = index._best_cells(items.withColumnRenamed("item_id", "query_id"), 1, cosine=True)
+            placed = materialize(items.join(homes.withColumnRenamed("query_id", "item_id"), "item_id"))
+            index = cls._around(placed, mean_vector("features", length))
+        return index
+
+    @classmethod
+    def _around(cls, placed: DataFrame, centre: Column) -> "CellIndex":
+        return cls(placed, materialize(placed.groupBy("cell").agg(centre.alias("features"))))
+
+    def matches(self, search: Search, probes: int) -> DataFrame:
+        """Like `exact_matches`, with true scores and full lists, but from each query's best `probes` cells."""
+        visits = materialize(search.queries.join(self._best_cells(search.queries, probes, search.cosine), "query_id"))
+        found = materialize(self._match_in_cells(search, visits))
+
+        has_full_list = found.where(F.col("rank") == search.n).select("query_id")
+        rest = materialize(search.queries.join(has_full_list, "query_id", "left_anti"))
+        if rest.isEmpty():
+            return found
+        exact = exact_matches(replace(search, queries=rest, excluded=restrict(search.excluded, rest, "query_id")))
+        return found.join(has_full_list, "query_id", "left_semi").unionByName(exact)
+
+    def _best_cells(self, queries: DataFrame, count: int, cosine: bool) -> DataFrame:
+        nothing = queries.select("query_id", F.col("query_id").alias("item_id")).limit(0)
+        search = Search(queries, self.centres.withColumnRenamed("cell", "item_id"), nothing, count, cosine, tidy=True)
+        return exact_matches(search).select("query_id", F.col("item_id").alias("cell"))
+
+    def _match_in_cells(self, search: Search, visits: DataFrame) -> DataFrame:
+        """Give each cell a grid that suits its size, and search within those grids."""
+        down, across = (
+            rows.groupBy("cell").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+            for rows, most, name in (
+                (visits, exact_search.QUERIES_PER_TILE, "down"),
+                (self.items, exact_search.ITEMS_PER_TILE, "across"),
+            )
+        )
+        tiles = F.col("down") * F.col("across")
+        layout = Lookup(with_running_total(down.join(across, "cell"), ["cell"], tiles, "tiles_so_far"))
+        tile_count = layout.rows.agg(F.max("tiles_so_far")).first()[0] or 1
+        grid = Grid(F.col("down"), F.col("across"), F.col("tiles_so_far") - tiles)
+
+        items = layout.join(self.items, "cell")
+        excluded = Lookup(items.drop("features")).join(search.excluded, "item_id")
+        found = match_in_tiles(search, layout.join(visits, "cell"), items, excluded, grid, tile_count)
+        return merge_matches(found, search.n)

@@ -50,7 +50,8 @@ def similar_movies(pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     raters = audiences.groupBy("movie_id").agg(F.sum(F.size("audience")).cast("double").alias("raters"))
     slot = F.row_number().over(Window.partitionBy(block_of("movie_id", blocks)).orderBy("movie_id")) - 1
     catalog = Lookup(raters.withColumn("slot", slot))
-    overlaps = catalog.join(best_overlaps(catalog.join(audiences, "movie_id"), catalog.rows, shards, blocks, n), "movie_id")
+    overlaps = best_overlaps(catalog.join(audiences, "movie_id"), catalog.rows, shards, blocks, n)
+    overlaps = catalog.join(overlaps, "movie_id")
 
     # With a single division of whole numbers, mathematically equal similarities are equal doubles.
     similarity = F.sqrt(F.pow("shared_users", 2) / (F.col("raters") * F.col("other_raters")))
@@ -154,7 +155,8 @@ def _sum_and_cut(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Recor
         found = found[other_ids[found] != movie_id]
         if len(found) > n:
             found = found[_largest(np.square(total[found], dtype=float) / other_raters[found], n)]
-        best.append((np.full(len(found), movie_id), other_ids[found], total[found].astype(np.int64), other_raters[found]))
+        shared = total[found].astype(np.int64)
+        best.append((np.full(len(found), movie_id), other_ids[found], shared, other_raters[found]))
     if best:
         names = ["movie_id", "similar_movie_id", "shared_users", "other_raters"]
         yield pa.record_batch(list(map(np.concatenate, zip(*best, strict=True))), names=names)

@@ -33,7 +33,8 @@ class Search:
 
     Pairs in `excluded` (query_id, item_id) never match. The score is the dot product, or the
     `cosine`. With `places`, scores are compared at that precision. Ties go to the smaller item id.
-    The vectors must be finite and cheap to read more than once.
+    The vectors must be finite and cheap to read more than once. If the excluded pairs are `tidy`,
+    that is distinct and mostly of these items, they go to their tiles without being thinned first.
     """
 
     queries: DataFrame
@@ -42,6 +43,7 @@ class Search:
     n: int
     cosine: bool = False
     places: int | None = None
+    tidy: bool = False
 
     def __post_init__(self):
         if self.n < 1:
@@ -54,7 +56,7 @@ def exact_matches(search: Search) -> DataFrame:
     tasks = core_count(search.queries.sparkSession) / column_blocks
     grid = Grid(block_count(search.queries.count(), QUERIES_PER_TILE, tasks), column_blocks)
 
-    excluded = restrict(search.excluded, search.items, "item_id")
+    excluded = search.excluded if search.tidy else restrict(search.excluded, search.items, "item_id")
     matches = match_in_tiles(search, search.queries, search.items, excluded, grid, grid.tile_count)
     return matches.select(_MATCH_COLUMNS) if column_blocks == 1 else merge_matches(matches, search.n)
 
@@ -64,9 +66,9 @@ def match_in_tiles(
 ) -> DataFrame:
     """The best matches of each query within each of its tiles."""
     vectors = grid.place_rows(queries, "query_id").select(TILE, "query_id", "features")
-    masks = grid.place_cells(excluded, "query_id", "item_id").select(TILE, "query_id", "item_id").distinct()
+    masks = grid.place_cells(excluded, "query_id", "item_id").select(TILE, "query_id", "item_id")
     # Spark converts a long run of null arrays to Arrow in quadratic time, but not one of empty arrays.
-    masks = masks.withColumn("features", F.array())
+    masks = (masks if search.tidy else masks.distinct()).withColumn("features", F.array())
     return map_tiles(
         distribute(vectors.unionByName(masks, allowMissingColumns=True), tile_count),
         distribute(grid.place_columns(items, "item_id").select(TILE, "item_id", "features"), tile_count),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
+from reelwise.functions.names import quoted
 from reelwise.functions.numbers import sum_or_zero
 from reelwise.operators.ordering import top
 from reelwise.schemas import PAIR, RATING_COLUMNS
@@ -46,7 +47,7 @@ def rating_cardinalities(ratings: DataFrame) -> DataFrame:
 
 
 def _profile(column: StructField, position: int, column_count: int) -> Column:
-    value = F.col(column.name)
+    value = F.col(quoted(column.name))
     is_nan = F.isnan(value) if isinstance(column.dataType, DoubleType | FloatType) else F.lit(False)
     number = (F.when(~is_nan, value) if isinstance(column.dataType, NumericType) else F.lit(None)).cast("double")
     # Text aggregates have no fixed-size state and would slow the whole scan, so other columns skip them.

@@ -1,16 +1,18 @@
 """Scores, recommendations and neighbours from factor vectors.
 
-`users` is a table (user_id, features) and `movies` a table (movie_id, features), both with one
+`users` (user_id, features) and `movies` (movie_id, features) are stored tables, both with one
 row per id and passed through `usable_vectors`. `seen` holds (user_id, movie_id), repeats allowed.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import dot, has_direction, is_usable
-from reelwise.operators.approximate_search import approximate_matches
+from reelwise.operators.approximate_search import CellIndex
 from reelwise.operators.exact_search import Search, exact_matches
-from reelwise.operators.joins import join_lookup
+from reelwise.operators.joins import Lookup
 from reelwise.operators.ordering import top_per_group
 from reelwise.schemas import LIST_LENGTH, PAIR, VECTOR_LENGTH
 from reelwise.scratch import materialize
@@ -27,23 +29,35 @@ def usable_vectors(factors: DataFrame, length: int = VECTOR_LENGTH) -> DataFrame
 def score_pairs(pairs: DataFrame, users: DataFrame, movies: DataFrame, name: str = "score") -> DataFrame:
     """Add each row's score. Cold starts, whose user or movie has no vector, drop out."""
     # Users come first: that join may shuffle, and the rows are still narrow then.
-    with_user = join_lookup(pairs, users.withColumnRenamed("features", "user_vector"), "user_id")
-    with_both = join_lookup(with_user, movies.withColumnRenamed("features", "movie_vector"), "movie_id")
+    with_user = Lookup(users.withColumnRenamed("features", "user_vector"), stored=True).join(pairs, "user_id")
+    movie_vectors = Lookup(movies.withColumnRenamed("features", "movie_vector"), stored=True)
+    with_both = movie_vectors.join(with_user, "movie_id", skewed_like=pairs)
     return with_both.select(*pairs.columns, dot(F.col("user_vector"), F.col("movie_vector")).alias(name))
 
 
 def top_n_unseen(
-    users: DataFrame, movies: DataFrame, seen: DataFrame, n: int = LIST_LENGTH, places: int | None = None
+    users: DataFrame,
+    movies: DataFrame,
+    seen: DataFrame,
+    n: int = LIST_LENGTH,
+    places: int | None = None,
+    tidy: bool = False,
 ) -> DataFrame:
-    """Each user's `n` best scoring movies among all that they have not seen."""
-    return _as_recommendations(exact_matches(_unseen_search(users, movies, seen, n, places)))
+    """Each user's `n` best scoring movies among all that they have not seen. `places` and `tidy` are as in `Search`."""
+    return _as_recommendations(exact_matches(replace(_unseen_search(users, movies, seen, n), places=places, tidy=tidy)))
+
+
+def index_movies(movies: DataFrame) -> CellIndex:
+    """The index for `approx_top_n_unseen`, which serves until the movies' vectors change."""
+    return CellIndex.build(movies.select(F.col("movie_id").alias("item_id"), "features"))
 
 
 def approx_top_n_unseen(
-    users: DataFrame, movies: DataFrame, seen: DataFrame, n: int = LIST_LENGTH, recall: float = 0.97
+    users: DataFrame, movies: CellIndex, seen: DataFrame, n: int = LIST_LENGTH, probes: int = 16
 ) -> DataFrame:
-    """`top_n_unseen` for catalogs too large to score whole; about `recall` of the rows are the exact ones."""
-    return _as_recommendations(approximate_matches(_unseen_search(users, movies, seen, n), recall))
+    """`top_n_unseen` for catalogs too large to score whole. Each user is scored against `probes` of its √n cells."""
+    search = _unseen_search(users, movies.items.withColumnRenamed("item_id", "movie_id"), seen, n)
+    return _as_recommendations(movies.matches(search, probes))
 
 
 def similar_movies(movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -52,19 +66,22 @@ def similar_movies(movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     return matches.toDF("movie_id", "rank", "similar_movie_id", "similarity")
 
 
-def approx_similar_users(users: DataFrame, n: int = LIST_LENGTH, recall: float = 0.92) -> DataFrame:
-    """For each user, `n` others of nearly the closest taste by cosine. Vectors of zeros take no part."""
-    matches = approximate_matches(_neighbour_search(users, "user_id", n), recall)
+def approx_similar_users(users: DataFrame, n: int = LIST_LENGTH, probes: int = 8) -> DataFrame:
+    """For each user, `n` others of nearly the closest taste by cosine. Vectors of zeros take no part.
+
+    Each user is compared with `probes` of the √n cells. Tastes that form no clusters need more of them.
+    """
+    search = _neighbour_search(users, "user_id", n)
+    matches = CellIndex.build(search.items).matches(search, probes)
     return matches.toDF("user_id", "rank", "similar_user_id", "similarity")
 
 
-def _unseen_search(users: DataFrame, movies: DataFrame, seen: DataFrame, n: int, places: int | None = None) -> Search:
+def _unseen_search(users: DataFrame, movies: DataFrame, seen: DataFrame, n: int) -> Search:
     return Search(
         queries=users.select(F.col("user_id").alias("query_id"), "features"),
         items=movies.select(F.col("movie_id").alias("item_id"), "features"),
         excluded=seen.select(PAIR).toDF("query_id", "item_id"),
         n=n,
-        places=places,
     )
 
 
@@ -82,6 +99,7 @@ def _neighbour_search(factors: DataFrame, id_column: str, n: int, places: int |
         n=n,
         cosine=True,
         places=places,
+        tidy=True,
     )
 
 

@@ -22,7 +22,8 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataF
     The ratings must be complete; exact copies count once.
     """
     slotted = ratings.select(RATING_COLUMNS).distinct().withColumn("slot", floor_div(F.col("ts"), gap + 1))
-    contents = F.struct(F.count("*").alias("count"), F.sum("rating").alias("sum"), F.collect_set("movie_id").alias("ids"))
+    totals = F.count("*").alias("count"), F.sum("rating").alias("sum")
+    contents = F.struct(*totals, F.collect_set("movie_id").alias("ids"))
     slots = slotted.groupBy("user_id", "slot").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), contents.alias("contents")
     )

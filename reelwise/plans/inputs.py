@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from reelwise import schemas
 from reelwise.jobs.ingest import link_raw
-from reelwise.jobs.tables import GOLD
+from reelwise.jobs.tables import CLEAN_RATINGS, GOLD
+from reelwise.jobs.training import IMPLICIT_MODEL, save_model
 from reelwise.models.factors import FactorModel
 from reelwise.operators import cleaning
 from reelwise.operators.scoring import usable_vectors
@@ -50,3 +51,11 @@ class Inputs(Export):
         link_raw(self, database)
         database.link(GOLD, self.path("published_recs"), schemas.TABLES["published_recs"])
         return database
+
+    def trained_database(self) -> Database:
+        """A new database with the clean ratings, the exported vectors as its stored model, and no lists yet."""
+        database = Database.scratch(self.spark)
+        database.write(CLEAN_RATINGS, cleaning.clean_ratings(self.read("ratings")))
+        save_model(database, IMPLICIT_MODEL, self.stored_model())
+        database.create(GOLD, schemas.TABLES["published_recs"])
+        return database

@@ -149,7 +149,9 @@ def tune_explicit_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_implicit_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implicit model's user and movie vectors, as stored."""
-    return training.train_implicit(Database.scratch(spark), Inputs(spark, data_dir).clean_ratings())
+    database = Database.scratch(spark)
+    training.train_implicit(database, Inputs(spark, data_dir).clean_ratings())
+    return database.read(training.IMPLICIT_MODEL)
 
 
 def evaluate_implicit_als(spark: SparkSession, data_dir: str) -> DataFrame:

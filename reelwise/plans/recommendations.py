@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.jobs import gold, tables
-from reelwise.models import updates
+from reelwise.models import explanations, new_movies, updates
+from reelwise.models.als import training_matrix
 from reelwise.operators import audiences, cleaning, scoring
-from reelwise.operators.matrix import interaction_matrix
 from reelwise.operators.serving import unserved_users
 from reelwise.plans.inputs import Inputs
 from reelwise.plans.shared_sql import WITH_SHARED
@@ -36,7 +36,8 @@ FROM rating_feed JOIN user_vectors u USING (user_id) JOIN movie_vectors m USING
 def top_n_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five best unseen movies over the whole catalog, by the stored model."""
     inputs = Inputs(spark, data_dir)
-    return inputs.stored_model().recommend(inputs.rated_pairs())
+    model = inputs.stored_model()
+    return scoring.top_n_unseen(model.users, model.movies, inputs.rated_pairs())
 
 
 TOP_N_UNSEEN_SQL = f"""{WITH_SHARED},
@@ -52,13 +53,13 @@ def approx_top_n_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly each user's five best unseen movies, from the most promising parts of the catalog only."""
     inputs = Inputs(spark, data_dir)
     model = inputs.stored_model()
-    return scoring.approx_top_n_unseen(model.users, model.movies, inputs.rated_pairs())
+    return scoring.approx_top_n_unseen(model.users, scoring.index_movies(model.movies), inputs.rated_pairs())
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five movies for each user whom the stored model lacks, from their ratings in the feed."""
     inputs = Inputs(spark, data_dir)
-    interactions = interaction_matrix(cleaning.clean_ratings(inputs.read("rating_feed")))
+    interactions = training_matrix(cleaning.clean_ratings(inputs.read("rating_feed")))
     return updates.recommend_to_new_users(interactions, inputs.stored_model())
 
 
@@ -139,3 +140,37 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9)
        movie_id, score, because_movie_id
 FROM scores ANTI JOIN seen USING (user_id, movie_id) QUALIFY rank <= 5
 """
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each published pick, the three liked movies that add most to its score in the implicit model."""
+    inputs = Inputs(spark, data_dir)
+    interactions = training_matrix(inputs.clean_ratings())
+    return explanations.explain_lists(inputs.read("published_recs"), interactions, inputs.stored_model().movies)
+
+
+def new_movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each catalog movie that the stored model lacks, the hundred users whom its genres suit best."""
+    inputs = Inputs(spark, data_dir)
+    return new_movies.audiences_for_new_movies(inputs.clean_movies(), inputs.stored_model(), inputs.rated_pairs())
+
+
+NEW_MOVIE_AUDIENCES_SQL = f"""{WITH_SHARED},
+components AS (SELECT movie_id, unnest(range(50)) AS position, unnest(features) AS value FROM movie_vectors),
+genre_means AS (
+    SELECT genre, position, avg(value) AS value FROM components JOIN movie_genres USING (movie_id) GROUP BY ALL
+),
+own AS (SELECT movie_id, position, avg(value) AS value FROM movie_genres JOIN genre_means USING (genre) GROUP BY ALL),
+overall AS (SELECT position, avg(value) AS usual FROM components GROUP BY position),
+newcomers AS (
+    SELECT movie_id, list(coalesce(value, usual) ORDER BY position) AS features
+    FROM (SELECT DISTINCT movie_id FROM clean_movies ANTI JOIN movie_vectors USING (movie_id))
+    CROSS JOIN overall LEFT JOIN own USING (movie_id, position) GROUP BY movie_id
+),
+scores AS (
+    SELECT movie_id, user_id, list_inner_product(m.features, u.features) AS score FROM newcomers m, user_vectors u
+)
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 9) DESC, user_id)::INT AS rank,
+       user_id, score
+FROM scores ANTI JOIN seen USING (user_id, movie_id) QUALIFY rank <= 100
+"""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.plans import (
+    databases,
     files,
     models,
     monitoring,
@@ -19,7 +20,19 @@ from reelwise.plans import (
     streams,
 )
 
-_MODULES = (files, quality, reports, segments, models, recommendations, serving, refresh, streams, monitoring)
+_MODULES = (
+    files,
+    quality,
+    reports,
+    segments,
+    models,
+    recommendations,
+    serving,
+    refresh,
+    streams,
+    monitoring,
+    databases,
+)
 
 
 @dataclass(frozen=True)

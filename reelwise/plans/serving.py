@@ -30,7 +30,8 @@ SELECT row_number() OVER (ORDER BY user_id)::INT AS rank, user_id FROM published
 
 def dashboard_lookup(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
     """One user's top recommendation, or some served users if there is none."""
-    return Dashboard(Inputs(spark, data_dir).database()).lookup(user_id)
+    inputs = Inputs(spark, data_dir)
+    return Dashboard(inputs.database(), backup_folder=inputs.path("published_recs")).lookup(user_id)
 
 
 DASHBOARD_LOOKUP_SQL = f"""

@@ -105,5 +105,4 @@ QUALIFY row_number() OVER (PARTITION BY request_id, movie_id ORDER BY rank, ts,
 def stream_online_factor_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The republished top five of each user in the feed, after the stored model has learned from it."""
     inputs = Inputs(spark, data_dir)
-    feed, history = inputs.stream("rating_feed"), inputs.read("ratings")
-    return OnlineModel(Database.scratch(spark), feed, history, inputs.stored_model()).catch_up()
+    return OnlineModel(inputs.trained_database(), inputs.stream("rating_feed")).catch_up()

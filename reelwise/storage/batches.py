@@ -1,24 +1,26 @@
 """Tables that grow batch by batch and stay right when a batch is applied twice.
 
-Both kinds are partitioned by `batch_id`, so writing a batch costs what it holds, whatever the
-table's size. Constructing one creates it if it is missing.
+Writing a batch costs what it holds, whatever the table's size, and reading for one touches only the
+partitions that concern it. Constructing a table creates it if it is missing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from reelwise.operators.joins import restrict
+from reelwise.operators.joins import Lookup
+from reelwise.session import task_count
 from reelwise.storage.database import Database
 
 BATCH_ID = "batch_id"
 
-# A keyed table folds its changes into its base when this many batches have piled up.
+# A keyed table folds its batches together when so many have piled up. It rewrites its base only once
+# the changes have grown to this share of it, so each changed row pays for a fixed number of others.
 BATCHES_BEFORE_COMPACTION = 32
-
-_BASE = -1
+CHANGED_SHARE_BEFORE_REWRITE = 0.25
 
 
 class _BatchedTable:
@@ -26,97 +28,151 @@ class _BatchedTable:
         self._database, self._table, self._keys = database, table, list(keys)
         self._schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
-    def _create(self) -> None:
-        self._database.create(self._table, StructType([*self._schema, StructField(BATCH_ID, LongType())]), BATCH_ID)
+    def _create(self, table: str, partition_by: str = BATCH_ID) -> None:
+        self._database.create(table, StructType([*self._schema, StructField(BATCH_ID, LongType())]), partition_by)
 
     def _stored(self, before: int | None = None) -> DataFrame:
         rows = self._database.read(self._table)
         return rows if before is None else rows.where(F.col(BATCH_ID) < before)
 
-    def _as_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, batch_id: int | Column) -> DataFrame:
         declared = [F.col(column.name).cast(column.dataType) for column in self._schema]
         return rows.select(*declared, F.lit(batch_id).cast("bigint").alias(BATCH_ID))
 
 
 class LogTable(_BatchedTable):
-    """An append-only table. `keys` identify a row within its batch; without them, all its values do."""
+    """An append-only table. `keys` identify a row within its batch; without them, all its values do.
+
+    It has a partition per batch, or per value of the non-null integer column `partition_by`.
+    """
 
-    def __init__(self, database: Database, name: str, schema: StructType | str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        database: Database,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        partition_by: str = BATCH_ID,
+    ):
         super().__init__(database, name, schema, keys)
-        self._create()
+        self._partition_by = partition_by
+        self._create(name, partition_by)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, except those that an earlier attempt at it has stored."""
-        rows, stored = self._as_stored(rows, batch_id), self._stored().where(F.col(BATCH_ID) == batch_id)
+        rows, is_per_batch = self._as_stored(rows, batch_id), self._partition_by == BATCH_ID
+        partitions = [batch_id] if is_per_batch else rows.agg(F.collect_set(self._partition_by)).first()[0]
+        stored = self._stored().where((F.col(BATCH_ID) == batch_id) & F.col(self._partition_by).isin(partitions))
         if not stored.isEmpty():
+            stored = stored.select(rows.columns)
             rows = rows.join(stored, self._keys, "left_anti") if self._keys else rows.exceptAll(stored)
-        self._database.append(self._table, rows, [batch_id])
+        arranged = rows if is_per_batch else rows.hint("rebalance", self._partition_by)
+        self._database.append(self._table, arranged, partitions)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._stored().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those `before` one."""
-        return self._stored(before).drop(BATCH_ID)
+    def read(self, before: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches or of those `before` one, from all partitions or the named ones."""
+        rows = self._stored(before)
+        if partitions is not None:
+            rows = rows.where(F.col(self._partition_by).isin(list(partitions)))
+        return rows.select(self._schema.names)
 
 
 class KeyedTable(_BatchedTable):
-    """A table with one row per non-null key, for upserts on plain Parquet. It starts with the `initial` rows.
+    """A table with one row per non-null key, for upserts on plain files.
 
-    `<name>_changes` holds a base and the changed rows of each batch. The latest batch wins, and
-    the view `<name>` shows the outcome to SQL readers.
+    `<name>_base` holds the rows that it started from, `<name>_changes` the rows of each batch. The
+    latest batch wins, and the view `<name>` shows the outcome to SQL readers. Rows that belong to
+    no recent batch are partitioned by a hash of the first key instead, under negative batch ids.
     """
 
-    def __init__(
-        self,
-        database: Database,
-        name: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        initial: DataFrame | None = None,
-    ):
+    def __init__(self, database: Database, name: str, schema: StructType | str, keys: Sequence[str]):
         super().__init__(database, f"{name}_changes", schema, keys)
-        if initial is not None and not database.exists(self._table):
-            self.replace(initial)
-        self._create()
-        latest_rows = self._latest_rows_sql(database.qualified(self._table))
-        database.spark.sql(f"CREATE OR REPLACE VIEW {database.qualified(name)} AS {latest_rows}")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Start afresh from rows with distinct keys."""
-        self._database.write(self._table, self._as_stored(rows, _BASE), BATCH_ID)
+        self._name, self._base = name, f"{name}_base"
+        self._create(self._base)
+        self._create(self._table)
+        if not database.exists(name):
+            self._define_view()
+
+    @staticmethod
+    def origin_of(database: Database, name: str) -> Any:
+        """What `replace` was last told about where the table's rows came from; None if there is no such table."""
+        return (database.tag(f"{name}_changes") or {}).get("origin")
+
+    @property
+    def origin(self) -> Any:
+        """This table's `origin_of`."""
+        return self.origin_of(self._database, self._name)
+
+    def replace(self, rows: DataFrame, origin: Any = None) -> None:
+        """Start afresh from rows with distinct keys. The JSON value `origin` is stored once that is complete."""
+        base = self._write(self._base, self._by_key(rows))
+        self._write(self._table, base.limit(0), origin=origin, base_rows=base.count())
+        self._define_view()
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert or replace rows with distinct keys. Batch ids must not decrease."""
-        if len(self._database.partitions(self._table)) > BATCHES_BEFORE_COMPACTION:
-            # This batch stays out of the base, so that a repeat of it can still read the state before it.
-            self.replace(self.read(before=batch_id))
+        """Insert or replace rows with distinct keys. Batch ids start at 0 and must not decrease."""
         self._database.append(self._table, self._as_stored(rows, batch_id), [batch_id])
+        if len(self._batch_ids()) > BATCHES_BEFORE_COMPACTION:
+            self._compact(before=batch_id)
 
     def next_batch_id(self) -> int:
         """An id above those of all stored batches."""
-        return max(map(int, self._database.partitions(self._table)), default=_BASE) + 1
+        return max(self._batch_ids(), default=-1) + 1
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current `before` a batch.
 
-        `matching` holds values of some or all key columns; only rows with these values are read.
+        `matching` holds values of the first and any further key columns; only rows with these values are read.
         """
-        versions = self._stored(before)
+        base, changes = self._database.read(self._base), self._stored(before)
         if matching is not None:
-            versions = restrict(versions, matching, matching.columns)
-        return self._database.spark.sql(self._latest_rows_sql("{versions}"), versions=versions)
-
-    def _latest_rows_sql(self, versions: str) -> str:
+            wanted = Lookup(matching.distinct())
+            base, changes = self._narrowed(self._base, base, wanted), self._narrowed(self._table, changes, wanted)
+        return self._latest_rows(base, changes)
+
+    def _batch_ids(self) -> list[int]:
+        return [number for number in map(int, self._database.partitions(self._table)) if number >= 0]
+
+    def _bucket(self, buckets: int) -> Column:
+        return -1 - F.pmod(F.xxhash64(F.col(self._keys[0]).cast(self._schema[self._keys[0]].dataType)), buckets)
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return self._as_stored(rows, self._bucket(task_count(self._database.spark)))
+
+    def _write(self, table: str, rows: DataFrame, **details: Any) -> DataFrame:
+        in_order = rows.hint("rebalance", BATCH_ID).sortWithinPartitions(BATCH_ID, *self._keys)
+        return self._database.write(table, in_order, BATCH_ID, details | {"buckets": task_count(self._database.spark)})
+
+    def _narrowed(self, table: str, rows: DataFrame, wanted: Lookup) -> DataFrame:
+        if layout := self._database.tag(table):
+            touched = wanted.rows.agg(F.collect_set(self._bucket(layout["buckets"]))).first()[0]
+            rows = rows.where((F.col(BATCH_ID) >= 0) | F.col(BATCH_ID).isin(touched))
+        return wanted.join(rows, wanted.rows.columns, "left_semi")
+
+    def _compact(self, before: int) -> None:
+        """The batch itself stays apart, so that a repeat of it can still read the state before it."""
+        earlier, details = self._stored(before), self._database.tag(self._table) or {"base_rows": 0}
+        if earlier.count() >= CHANGED_SHARE_BEFORE_REWRITE * details["base_rows"]:
+            details["base_rows"] = self._write(self._base, self._by_key(self.read(before))).count()
+            earlier = earlier.limit(0)
+        folded = self._by_key(self._latest_rows(earlier.limit(0), earlier))
+        self._write(self._table, folded.unionByName(self._stored().where(F.col(BATCH_ID) >= before)), **details)
+
+    def _define_view(self) -> None:
+        view, base, changes = map(self._database.qualified, (self._name, self._base, self._table))
+        self._database.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._latest_rows_sql(base, changes)}")
+
+    def _latest_rows(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        base, changes = (rows.select(*self._schema.names, BATCH_ID) for rows in (base, changes))
+        return self._database.spark.sql(self._latest_rows_sql("{base}", "{changes}"), base=base, changes=changes)
+
+    def _latest_rows_sql(self, base: str, changes: str) -> str:
         """Only the changes are ranked by batch. The base, which is far larger, is merely filtered by them."""
-        keys, columns = ", ".join(self._keys), ", ".join(self._schema.names)
+        keys, same_key = ", ".join(self._keys), " AND ".join(f"old.{key} = new.{key}" for key in self._keys)
         return f"""
-            WITH base AS (SELECT * FROM {versions} WHERE {BATCH_ID} = {_BASE}),
-                 changes AS (SELECT * FROM {versions} WHERE {BATCH_ID} > {_BASE})
-            SELECT {columns} FROM base ANTI JOIN changes USING ({keys})
+            SELECT * EXCEPT ({BATCH_ID}) FROM {base} AS old ANTI JOIN {changes} AS new ON {same_key}
             UNION ALL
-            SELECT {columns}
-            FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {BATCH_ID} DESC) AS recency FROM changes)
+            SELECT * EXCEPT ({BATCH_ID}, recency)
+            FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {BATCH_ID} DESC) AS recency FROM {changes})
             WHERE recency = 1
         """

@@ -1,29 +1,55 @@
-"""External Parquet tables in the session's catalog. Changing or dropping them touches no file."""
+"""Entries of Spark's catalogs. Changing or dropping an external table touches no file."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+SESSION_CATALOG = "spark_catalog"
 
-def require_external_or_absent(spark: SparkSession, name: str) -> None:
-    """Refuse the name of a view or a managed table, whose data would be lost with its catalog entry."""
-    if _describe(spark, name).get("Type", "EXTERNAL") != "EXTERNAL":
-        raise ValueError(f"{name} is a managed table or a view. Drop it yourself if it is to be replaced.")
 
+class ManagedTableError(ValueError):
+    """A name stands for a view or a managed table, which would be lost for good with its catalog entry."""
 
-def point_table_at(spark: SparkSession, name: str, location: str, schema: StructType, partition_by: str | None) -> None:
-    """Make the name stand for the Parquet data at a location, whatever it stood for before."""
+
+def require_catalog(spark: SparkSession, name: str) -> None:
+    """Refuse a catalog that the session does not know. Spark would take its name for that of a database."""
+    if name != SESSION_CATALOG and not spark.conf.get(f"spark.sql.catalog.{name}", None):
+        raise ValueError(f"There is no catalog {name}. Configure it as spark.sql.catalog.{name}.")
+
+
+def database_location(spark: SparkSession, namespace: str) -> str | None:
+    """The folder of a database, if the catalog knows it."""
+    if not spark.catalog.databaseExists(namespace):
+        return None
+    return dict(spark.sql(f"DESCRIBE DATABASE {namespace}").collect()).get("Location")
+
+
+def table_type(spark: SparkSession, name: str) -> str | None:
+    """'EXTERNAL', 'MANAGED' or 'VIEW', or None for an unknown name."""
+    return _describe(spark, name).get("Type")
+
+
+def table_format(spark: SparkSession, name: str) -> str:
+    """The format that the catalog records for a table, in lower case."""
+    return _describe(spark, name)["Provider"].lower()
+
+
+def point_table_at(
+    spark: SparkSession, name: str, location: str, schema: StructType, partition_by: str | None, file_format: str
+) -> None:
+    """Make the name stand for the data at a location, whichever external table it stood for before."""
     if details := _describe(spark, name):
         if details.get("Location") == location:
             return
-        require_external_or_absent(spark, name)
+        if details.get("Type") != "EXTERNAL":
+            raise ManagedTableError(f"{name} is a managed table or a view, and hides the table at {location}.")
         is_flat = partition_by is None and "# Partition Information" not in details
-        if is_flat and spark.table(name).schema == schema:
+        if is_flat and details.get("Provider") == file_format and spark.table(name).schema == schema:
             # One catalog operation, so that SQL readers never find the table missing.
             spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location])
             return
         spark.sql(f"DROP TABLE {name}")
     partitions = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitions} LOCATION ?", [location])
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format} {partitions} LOCATION ?", [location])
     if partition_by:
         spark.catalog.recoverPartitions(name)
 

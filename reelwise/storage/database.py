@@ -25,9 +25,13 @@ from pyspark.sql.types import StructType
 
 from reelwise.scratch import new_scratch_folder, on_cleanup
 from reelwise.storage import catalog
+from reelwise.storage.catalog import ManagedTableError
 from reelwise.storage.folders import Folder
 
+PARQUET = "parquet"
+
 _RELEASE_FILE = "_release.json"
+_PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
 class MissingTableError(LookupError):
@@ -40,28 +44,52 @@ class _Release:
     schema: dict
     partition_by: str | None = None
     tag: Any = None
+    file_format: str = PARQUET
 
 
 class Database:
-    """Named tables below one folder.
+    """Named tables below one folder. Without a `location`, the catalog must know the database already.
 
     `run_id` names a run of the jobs. Starting them again under the same id skips the tables that
     the run has finished; without an id, or under a new one, everything is rebuilt.
+
+    `catalog_name` defaults to the session's current catalog, and new tables are written in Spark's
+    `table_format`. Managed tables that other tools have made can always be read. Spark deletes
+    their data when they are replaced or dropped, so that needs the consent `replace_managed`.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, run_id: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | None = None,
+        run_id: str | None = None,
+        *,
+        catalog_name: str | None = None,
+        table_format: str = PARQUET,
+        replace_managed: bool = False,
+    ):
+        catalog_name = _plain_name(catalog_name or spark.catalog.currentCatalog())
+        catalog.require_catalog(spark, catalog_name)
         self.spark = spark
         self.name = _plain_name(name)
+        self.namespace = f"{catalog_name}.{name}"
         self.run_id = run_id
-        self._folder = Folder(spark, location)
+        self._format = _plain_name(table_format.lower())
+        self._replaceable = {None, "EXTERNAL", "MANAGED"} if replace_managed else {None, "EXTERNAL"}
         self._registered: dict[str, _Release] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION ?", [self._folder.uri])
+
+        location = location or catalog.database_location(spark, self.namespace)
+        if location is None:
+            raise MissingTableError(f"The catalog has no database {self.namespace}, and no location was given.")
+        self._folder = Folder(spark, location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION ?", [self._folder.uri])
 
     @classmethod
-    def scratch(cls, spark: SparkSession, run_id: str | None = None) -> Self:
+    def scratch(cls, spark: SparkSession, run_id: str | None = None, **options: Any) -> Self:
         """A new, empty database in the session's shared folder."""
-        database = cls(spark, f"scratch_{uuid.uuid4().hex}", new_scratch_folder(spark, "database"), run_id)
-        on_cleanup(spark.sql, f"DROP DATABASE IF EXISTS {database.name} CASCADE")
+        database = cls(spark, f"scratch_{uuid.uuid4().hex}", new_scratch_folder(spark, "database"), run_id, **options)
+        on_cleanup(spark.sql, f"DROP DATABASE IF EXISTS {database.namespace} CASCADE")
         return database
 
     @property
@@ -71,7 +99,13 @@ class Database:
 
     def qualified(self, table: str) -> str:
         """The name by which SQL and `spark.table` know a table."""
-        return f"{self.name}.{self._bare(table)}"
+        return f"{self.namespace}.{self._bare(table)}"
+
+    def tables(self) -> list[str]:
+        """The names of the tables, but not views, including any that a new session's catalog has yet to learn."""
+        listed = self.spark.catalog.listTables(self.namespace)
+        released = (name for name in self._folder.names(".") if _PLAIN_NAME.fullmatch(name) and self._current(name))
+        return sorted({table.name for table in listed if table.tableType in ("EXTERNAL", "MANAGED")}.union(released))
 
     def exists(self, table: str) -> bool:
         """Whether the table can be read."""
@@ -90,29 +124,57 @@ class Database:
         release = self._current(table)
         return release.tag if release else None
 
+    def release(self, table: str) -> str | None:
+        """The folder of the table's data, which changes whenever `write` replaces it."""
+        release = self._current(table)
+        return release.location if release else None
+
+    def partitioning(self, table: str) -> str | None:
+        """The column by which `write` partitioned the table, if any."""
+        release = self._current(table)
+        return release.partition_by if release else None
+
+    def format_of(self, table: str) -> str:
+        """The table's format as the catalog records it."""
+        return catalog.table_format(self.spark, self._resolve(table))
+
+    def require_replaceable(self, *tables: str) -> None:
+        """Raise `ManagedTableError` unless all the tables may be replaced or dropped."""
+        for name in map(self.qualified, tables):
+            if catalog.table_type(self.spark, name) not in self._replaceable:
+                raise ManagedTableError(f"{name} is a view, or a managed table that is replaced only on request.")
+
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None, tag: Any = None) -> DataFrame:
         """Create the table or replace its data and schema, and return it as read back.
 
         `tag` is a JSON value that becomes visible together with the data, such as a job's progress.
         """
-        folder = self._next_folder(table)
-        location = f"{self.location}/{folder}"
-        rows.write.parquet(location, partitionBy=partition_by)
-        self._commit(folder, _Release(location, rows.schema.toNullable().jsonValue(), partition_by, tag))
+        folder, name = self._next_folder(table), self.qualified(table)
+        # A managed table owns the folder that releases go to, and takes it along when it is dropped.
+        is_managed = catalog.table_type(self.spark, name) == "MANAGED"
+        draft = f"_draft-{uuid.uuid4().hex}" if is_managed else folder
+        rows.write.save(f"{self.location}/{draft}", self._format, partitionBy=partition_by)
+        if is_managed:
+            self.spark.sql(f"DROP TABLE {name}")
+            self._folder.rename(draft, folder)
+        schema = rows.schema.toNullable().jsonValue()
+        self._commit(folder, _Release(f"{self.location}/{folder}", schema, partition_by, tag, self._format))
         return self.read(table)
 
-    def build(self, table: str, compute: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    def build(
+        self, table: str, compute: Callable[..., DataFrame], *arguments: Any, partition_by: str | None = None
+    ) -> DataFrame:
         """Write the table from `compute(*arguments)`, unless this run has finished it already."""
         if self.run_id is not None and self.tag(table) == self.run_id:
             return self.read(table)
-        return self.write(table, compute(*arguments), tag=self.run_id)
+        return self.write(table, compute(*arguments), partition_by, tag=self.run_id)
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table, unless the table exists."""
         if not self.exists(table):
             folder = self._next_folder(table)
             location = f"{self.location}/{folder}"
-            self._commit(folder, _Release(location, schema.toNullable().jsonValue(), partition_by))
+            self._commit(folder, _Release(location, schema.toNullable().jsonValue(), partition_by, None, self._format))
         self._resolve(table)
 
     def link(self, table: str, path: str, schema: StructType) -> None:
@@ -120,32 +182,33 @@ class Database:
         self._commit(self._next_folder(table), _Release(Folder(self.spark, path).uri, schema.jsonValue()))
         self._resolve(table)
 
-    def append(self, table: str, rows: DataFrame, partitions: Sequence[int | str]) -> None:
-        """Add rows to a partitioned table. `partitions` lists the partition values among them.
+    def append(self, table: str, rows: DataFrame, partitions: Sequence[int | str | None]) -> None:
+        """Add rows to a table. If it is partitioned, `partitions` lists the partition values among them.
 
         An append that is interrupted may leave some of its rows behind. The partitions are
         registered first, so that whoever repeats it can see which.
         """
         name, release = self._resolve(table), self._current(table)
-        if release is None or release.partition_by is None:
-            raise ValueError(f"{name} was not written as a partitioned table, so it cannot be appended to.")
-        specs = f"PARTITION ({release.partition_by} = ?) " * len(partitions)
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}", list(partitions))
+        if release is None or not release.location.startswith(f"{self.location}/{self._bare(table)}/"):
+            raise ValueError(f"{name} was not written by this library, so it cannot be appended to.")
+        if release.partition_by and partitions:
+            specs = f"PARTITION ({release.partition_by} = ?) " * len(partitions)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}", list(partitions))
         # Under a shared attempt id, Hadoop would also publish the task files of an earlier, killed job.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(release.location, mode="append", partitionBy=release.partition_by)
+        writer.save(release.location, release.file_format, mode="append", partitionBy=release.partition_by)
 
     def partitions(self, table: str) -> list[str]:
         """The partition values of a partitioned table, as text."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self._resolve(table)}").collect()
         return [row.partition.split("=", 1)[1] for row in listed]
 
-    def drop(self, table: str) -> None:
-        """Drop the table, but not its files. An absent table is no error."""
-        folder = self._next_folder(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        if self._current(table):
-            self._commit(folder, None)
+    def drop(self, *tables: str) -> None:
+        """Drop the tables, or none if one is refused. Only managed ones lose their files; absent ones are no error."""
+        for table, folder in [(table, self._next_folder(table)) for table in tables]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+            if self._current(table):
+                self._commit(folder, None)
 
     def expired_folders(self, table: str) -> list[str]:
         """The folders of the table's earlier releases and of writes that failed before its current one."""
@@ -155,7 +218,7 @@ class Database:
 
     def _bare(self, table: str) -> str:
         *namespace, name = table.split(".")
-        if namespace not in ([], [self.name], ["spark_catalog", self.name]):
+        if namespace not in ([], [self.name], self.namespace.split(".")):
             raise ValueError(f"{table} is not a table of the database {self.name}.")
         return _plain_name(name)
 
@@ -167,7 +230,7 @@ class Database:
 
     def _next_folder(self, table: str) -> str:
         """The folder for the table's next release, provided that the table may be replaced."""
-        catalog.require_external_or_absent(self.spark, self.qualified(table))
+        self.require_replaceable(table)
         return f"{self._bare(table)}/{max(self._numbers(table), default=0) + 1:06d}"
 
     def _newest_complete(self, folders: list[str]) -> str | None:
@@ -188,14 +251,14 @@ class Database:
         if release is None and not is_listed:
             raise MissingTableError(f"The table {name} does not exist.")
         if release and not (is_listed and self._registered.get(name) == release):
-            schema = StructType.fromJson(release.schema)
-            catalog.point_table_at(self.spark, name, release.location, schema, release.partition_by)
+            layout = StructType.fromJson(release.schema), release.partition_by, release.file_format
+            catalog.point_table_at(self.spark, name, release.location, *layout)
             self._registered[name] = release
         self.spark.catalog.refreshTable(name)
         return name
 
 
 def _plain_name(name: str) -> str:
-    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+    if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a plain name of lower-case letters, digits and underscores.")
     return name

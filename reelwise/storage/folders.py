@@ -40,6 +40,7 @@ class Folder:
 
     def rename(self, draft: str, name: str) -> None:
         """Give a finished file or subfolder that the caller has made its final name, which must be free."""
+        self._file_system.mkdirs(self._path(name).getParent())
         if self.has(name) or not self._file_system.rename(self._path(draft), self._path(name)):
             raise OSError(f"Could not create {self.uri}/{name}.")
 

@@ -100,7 +100,8 @@ class DailyMovieRatings(StreamJob):
         self.late.append(batch_id, late)
         # A stored rating keeps the id of the batch that brought it first, which is also right in a repeat.
         on_time = clean_ratings(batch.where(~F.col("is_late"))).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        new = self.on_time.merge(on_time).where(F.col(BATCH_ID) == batch_id)
+        self.on_time.add(self.on_time.missing(on_time))
+        new = self.on_time.on_days_of(on_time).where(F.col(BATCH_ID) == batch_id)
 
         earlier = self.days.read(before=batch_id, matching=batch.select(_MOVIE_DAY))
         late_counts = late.groupBy(_MOVIE_DAY).agg(F.count("*").alias("late_rows"))

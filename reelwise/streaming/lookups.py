@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.dates import DAY_SECONDS, FIRST_SECOND, LAST_SECOND, epoch_day, epoch_seconds
+from reelwise.jobs import gold
 from reelwise.jobs.ingest import read_raw
-from reelwise.jobs.tables import GOLD, RAW_MOVIES
+from reelwise.jobs.tables import RAW_MOVIES
 from reelwise.operators import serving
 from reelwise.operators.catalog import movie_entries
 from reelwise.operators.cleaning import clean_movies, complete_rows
@@ -47,9 +48,9 @@ class LookupConversions(StreamJob):
     """Matches each shown movie with the first rating that it gets within a day, whichever arrives first.
 
     A join of the two streams would keep both logs in the state store for ever, and pair all of a
-    shared account's requests with all its ratings. So both sides are stored as tables. Each batch
-    finds the showings that it can affect and matches them anew; a late, earlier rating thereby
-    replaces the match that was there.
+    shared account's requests with all its ratings. So both sides are stored in tables with a
+    partition per day. Each batch finds the showings that it can affect and matches them anew; a
+    late, earlier rating thereby replaces the match that was there.
     """
 
     name = "lookup_conversions"
@@ -59,8 +60,8 @@ class LookupConversions(StreamJob):
         matchable = ratings.where(F.col("ts").between(FIRST_SECOND, LAST_SECOND + DAY_SECONDS))
         super().__init__(database, requests.unionByName(matchable, allowMissingColumns=True))
         keys = ["request_id", "movie_id"]
-        self.showings = LogTable(database, "shown_movies", _SHOWING, keys)
-        self.ratings = LogTable(database, "received_ratings", _RATING)
+        self.showings = LogTable(database, "shown_movies", _SHOWING, keys, partition_by="day")
+        self.ratings = LogTable(database, "received_ratings", _RATING, partition_by="day")
         self.conversions = KeyedTable(database, "lookup_conversions", _CONVERSION, keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,12 +69,14 @@ class LookupConversions(StreamJob):
         requests = batch.where(is_request).select("request_id", "requested_at", "user_id", "top_n")
         shown = serving.shown_movies(requests, _lists_for(self.database, requests))
         shown_ts = F.floor(epoch_seconds(F.col("requested_at"))).cast("bigint")
-        self.showings.append(batch_id, shown.withColumns({"shown_ts": shown_ts, "day": epoch_day(shown_ts)}))
-        self.ratings.append(batch_id, batch.where(~is_request).withColumn("day", epoch_day(F.col("ts"))))
-
-        waiting = _partners(self.showings.read(before=batch_id), self.ratings.batch(batch_id), other_day=-1)
-        showings = materialize(self.showings.batch(batch_id).unionByName(waiting))
-        ratings = _partners(self.ratings.read(), showings, other_day=1)
+        shown = shown.withColumns({"shown_ts": shown_ts, "day": epoch_day(shown_ts)}).drop("requested_at")
+        rated = batch.where(~is_request).select(*RATING_COLUMNS, epoch_day(F.col("ts")).alias("day"))
+        shown, rated = materialize(shown), materialize(rated)
+        self.showings.append(batch_id, shown)
+        self.ratings.append(batch_id, rated)
+
+        showings = materialize(shown.unionByName(_partners(self.showings, rated, other_day=-1, before=batch_id)))
+        ratings = _partners(self.ratings, showings, other_day=1)
         self.conversions.upsert(batch_id, first_rating_within_a_day(showings, ratings))
 
     def result(self) -> DataFrame:
@@ -81,13 +84,10 @@ class LookupConversions(StreamJob):
 
 
 def _lists_for(database: Database, requests: DataFrame) -> DataFrame:
-    return restrict(database.read(GOLD), requests, "user_id")
-
+    return restrict(gold.served_lists(database), requests, "user_id")
 
-def _partners(stored: DataFrame, events: DataFrame, other_day: int) -> DataFrame:
-    """The stored rows of the events' pairs, on the events' days or on the days `other_day` away from them.
 
-    The logs are written in order of arrival, so the list of calendar days lets the scan skip most files.
-    """
+def _partners(log: LogTable, events: DataFrame, other_day: int, before: int | None = None) -> DataFrame:
+    """The logged rows of the events' pairs, on the events' days or on the days `other_day` away from them."""
     days = events.agg(F.collect_set("day")).first()[0]
-    return restrict(stored.where(F.col("day").isin({*days, *(day + other_day for day in days)})), events, PAIR)
+    return restrict(log.read(before, partitions={*days, *(day + other_day for day in days)}), events, PAIR)

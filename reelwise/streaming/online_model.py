@@ -1,65 +1,80 @@
 """A factor model that keeps learning from the feed between full trainings."""
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelwise.models.als import IMPLICIT, AlsSettings
+from reelwise.jobs import gold, training
+from reelwise.jobs.tables import CLEAN_RATINGS
+from reelwise.models.als import is_learnable, training_matrix
 from reelwise.models.factors import FactorModel
+from reelwise.models.least_squares import gram_matrix
 from reelwise.models.updates import learn_from_users
-from reelwise.operators.cleaning import clean_rows, complete_rows
-from reelwise.operators.joins import restrict
-from reelwise.operators.lists import widen
-from reelwise.operators.matrix import interaction_matrix
-from reelwise.schemas import HIGHEST_RATING, LIST_LENGTH, RATING_COLUMNS, TABLES, list_schema
+from reelwise.operators.assembly import figures_table
+from reelwise.operators.cleaning import complete_rows
+from reelwise.schemas import RATING_COLUMNS, TABLES
 from reelwise.scratch import materialize
 from reelwise.storage.batches import KeyedTable, LogTable
 from reelwise.storage.database import Database
 from reelwise.streaming.job import StreamJob
 
+_GRAM = "position int, entries array<double>"
+
 
 class OnlineModel(StreamJob):
-    """Updates user and movie vectors with each batch of the feed, and republishes its users' lists.
+    """Updates user and movie vectors with each batch of the feed, and republishes its users' lists for serving.
 
-    `model` is the last full training and `history` the raw ratings up to the start of the feed.
-    The model is copied in on the first start only. A batch always starts from the vectors as they
-    were before it, so repeating it does not learn twice. Each batch scans the history once for its
-    users' ratings, so the job suits intervals of an hour or more.
+    The job starts from the database's clean ratings and stored model, and starts afresh whenever a
+    full training has stored another. A batch reads the ratings and vectors of its own users only,
+    from tables partitioned by user, and writes only what it changed. It always begins with the
+    vectors as they were before it, so repeating it does not learn twice.
     """
 
     name = "online_model"
 
-    def __init__(
-        self,
-        database: Database,
-        feed: DataFrame,
-        history: DataFrame,
-        model: FactorModel,
-        n: int = LIST_LENGTH,
-        settings: AlsSettings = IMPLICIT,
-    ):
+    def __init__(self, database: Database, feed: DataFrame):
         super().__init__(database, complete_rows(feed.select(RATING_COLUMNS)))
-        self._history, self._n, self._settings = history.select(RATING_COLUMNS), n, settings
-        self.ratings = LogTable(database, "online_ratings", TABLES["ratings"])
-        self.users = KeyedTable(database, "online_user_factors", TABLES["user_factors"], ["user_id"], model.users)
-        self.movies = KeyedTable(database, "online_movie_factors", TABLES["movie_factors"], ["movie_id"], model.movies)
-        self.lists = KeyedTable(database, "online_recommendations", list_schema(n), ["user_id"])
+        self.ratings = KeyedTable(database, "online_ratings", TABLES["ratings"], RATING_COLUMNS)
+        self.quarantine = LogTable(database, "unlearnable_feed_ratings", TABLES["ratings"])
+        self.users = KeyedTable(database, "online_user_factors", TABLES["user_factors"], ["user_id"])
+        self.movies = KeyedTable(database, "online_movie_factors", TABLES["movie_factors"], ["movie_id"])
+        self._gram = KeyedTable(database, "online_user_gram", _GRAM, ["position"])
 
-    def model(self, before: int | None = None) -> FactorModel:
-        """The current vectors, or those before a batch."""
-        return FactorModel(self.users.read(before), self.movies.read(before), self._settings.factors)
+    def user_gram(self, before: int | None = None) -> np.ndarray:
+        """Σ x xᵀ over all users' vectors, now or before a batch."""
+        return np.array([entries for _, entries in sorted(self._gram.read(before).collect())])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ratings.append(batch_id, batch)
-        their_ratings = restrict(self._history.unionByName(self.ratings.read()), batch, "user_id")
-        # An absurd value would make the equations unsolvable, and the stream could never get past its batch.
-        stars = F.greatest(F.least("rating", F.lit(HIGHEST_RATING)), F.lit(-HIGHEST_RATING))
-        interactions = materialize(interaction_matrix(clean_rows(their_ratings).withColumn("rating", stars)))
-        learned = learn_from_users(interactions, self.model(before=batch_id), self._settings)
+        settings = training.stored_settings(self.database)
+        self._follow_training()
+        arrived = materialize(batch.distinct())
+        self.ratings.upsert(batch_id, arrived)
+        self.quarantine.append(batch_id, arrived.where(~is_learnable()))
+
+        active = arrived.select("user_id")
+        interactions = materialize(training_matrix(self.ratings.read(matching=active)))
+        users, movies = materialize(self.users.read(batch_id, matching=active)), materialize(self.movies.read(batch_id))
+        before = FactorModel(users, movies, settings.factors)
+        learned, gram = learn_from_users(interactions, before, self.user_gram(batch_id), settings)
 
         self.users.upsert(batch_id, learned.users)
         self.movies.upsert(batch_id, learned.movies)
-        lists = widen(learned.recommend(interactions, self._n), self._n)
-        self.lists.upsert(batch_id, learned.users.select("user_id").join(lists, "user_id", "left"))
+        self._gram.upsert(batch_id, self._as_rows(gram))
+        current = FactorModel(learned.users, materialize(self.movies.read()), settings.factors)
+        gold.amend(self.database, batch_id, current, interactions)
 
     def result(self) -> DataFrame:
-        return self.lists.read()
+        return gold.amendments(self.database).read()
+
+    def _follow_training(self) -> None:
+        """The Gram matrix is written last, so a start that was interrupted is made again."""
+        release = self.database.release(training.IMPLICIT_MODEL)
+        if self._gram.origin != release:
+            model = training.load_model(self.database, training.IMPLICIT_MODEL)
+            history = self.database.read(CLEAN_RATINGS).select(RATING_COLUMNS)
+            self.ratings.replace(history.unionByName(self.ratings.read()).distinct())
+            self.users.replace(model.users)
+            self.movies.replace(model.movies)
+            self._gram.replace(self._as_rows(gram_matrix(model.users, model.length)), origin=release)
+
+    def _as_rows(self, gram: np.ndarray) -> DataFrame:
+        return figures_table(self.database.spark, _GRAM, enumerate(gram.tolist())).coalesce(1)

@@ -4,20 +4,20 @@ from contextlib import contextmanager
 
 import pytest
 
-from reelwise.models import als, least_squares
+from reelwise.models import least_squares
 from reelwise.operators import audiences, components, exact_search, joins, sessions
 from reelwise.session import temporary_settings
-from reelwise.storage import batches
+from reelwise.storage import batches, ratings_table
 
 _LIMITS = {
     joins: {"BROADCAST_BYTES": 64},
     exact_search: {"QUERIES_PER_TILE": 7, "ITEMS_PER_TILE": 6},
     audiences: {"USERS_PER_SHARD": 8, "MOVIES_PER_BLOCK": 9},
     least_squares: {"ROWS_PER_TILE": 12, "COLUMNS_PER_TILE": 9},
-    als: {"RATINGS_PER_MLLIB_BLOCK": 2},
     components: {"ARROW_BATCHES_PER_CHUNK": 2},
     sessions: {"SLOTS_PER_SPAN": 3},
     batches: {"BATCHES_BEFORE_COMPACTION": 1},
+    ratings_table: {"PARTITIONED_FROM_ROWS": 0},
 }
 _SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

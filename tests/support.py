@@ -69,6 +69,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def damage(*files: Path) -> None:
+    """Deliberately corrupt data files, so that whoever reads one fails."""
+    assert files
+    for file in files:
+        file.write_text("not Parquet")
+
+
+def folder_of(database: Database, table: str) -> Path:
+    """Where a table's current files are."""
+    return Path(database.release(table).removeprefix("file:"))
+
+
 def reopened(database: Database) -> Database:
     """The database as a new process without a persistent metastore would find it."""
     for table in database.spark.catalog.listTables(database.name):

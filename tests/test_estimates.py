@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.models.clustering import kmeans_segments
-from reelwise.operators import approximate_search, scoring, splits
+from reelwise.operators import scoring, splits
 from reelwise.plans import models, recommendations, reports, segments
 from reelwise.plans.inputs import Inputs
 from reelwise.plans.shared_sql import HAS_STARS, IN_CALENDAR, utc_date
@@ -114,18 +114,24 @@ def test_approximate_neighbours(spark, data_dir):
     check_similar_users(recommendations.approx_similar_users(spark, data_dir), factors)
 
 
-@pytest.mark.parametrize(("dimensions", "most_probed_share"), [(3, 0.1), (50, 1.0)])
-def test_probing_adapts_to_how_clustered_the_vectors_are(spark, monkeypatch, dimensions, most_probed_share):
+@pytest.mark.parametrize(("dimensions", "probes"), [(3, 3), (50, 24)])
+def test_few_probes_suffice_for_clustered_vectors_and_many_for_any(spark, dimensions, probes):
     vectors = np.random.default_rng(1).normal(size=(1_500, dimensions))
     vectors[::3] = vectors[0]
     factors = frame(spark, "user_factors", enumerate(vectors.tolist()))
-    shares, probes_needed = [], approximate_search._probes_needed
+    check_similar_users(scoring.approx_similar_users(factors, probes=probes), factors)
 
-    def record(sample, cells, *arguments):
-        probes = probes_needed(sample, cells, *arguments)
-        shares.append(probes / len(cells.centres))
-        return probes
 
-    monkeypatch.setattr(approximate_search, "_probes_needed", record)
-    check_similar_users(scoring.approx_similar_users(factors), factors)
-    assert shares[0] <= most_probed_share
+def test_each_centre_is_the_mean_of_all_its_vectors(spark, small_sample):
+    movies = Inputs(spark, small_sample).stored_model().movies
+    index = scoring.index_movies(movies)
+    items = index.items.toArrow().to_pandas()
+    assert len(items) == movies.count() and items.cell.nunique() == pytest.approx(math.sqrt(len(items)), abs=3)
+    means = {cell: np.mean(rows.features.tolist(), axis=0, dtype=float) for cell, rows in items.groupby("cell")}
+    brute_force.assert_same_vectors(index.centres, means)
+
+
+def test_kmeans_leaves_out_an_infinite_average(spark):
+    rows = [(1, 1.0, 1), (2, 5.0, 9), (3, math.inf, 1)]
+    users = frame(spark, "user_id bigint, avg_rating double, rating_count bigint", rows)
+    assert [row.user_id for row in kmeans_segments(users).collect() if row.cluster is None] == [3]

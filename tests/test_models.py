@@ -1,29 +1,33 @@
 """Factor models against dense NumPy, and all models against held-out ratings."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import rmse
-from reelwise.jobs import gold, metrics, training
-from reelwise.models import als, cold_start, updates
+from reelwise.jobs import gold, metrics, tables, training
+from reelwise.models import als, cold_start, least_squares, updates
 from reelwise.models.evaluation import predict_both_sides
 from reelwise.operators import splits
 from reelwise.operators.cleaning import clean_ratings
 from reelwise.operators.lists import lengthen
 from reelwise.operators.matrix import interaction_matrix
-from reelwise.plans import files, models, recommendations
+from reelwise.plans import files, models, recommendations, refresh
 from reelwise.plans.inputs import Inputs
 from reelwise.plans.registry import QUERIES
+from reelwise.scratch import materialize
 from reelwise.storage.database import Database
 from tests import brute_force
 from tests.brute_force import implicit_half_step, implicit_loss, transposed, vectors_of, weights_of
+from tests.limits import tiny_limits
 from tests.support import assert_same_rows, reopened, rows_of
 
 QUICK = als.AlsSettings(factors=4, iterations=2, regularization=0.1)
 
 
-def test_implicit_users_are_optimal_for_the_movies_with_either_solver(spark, awkward_export, at_any_size):
+def test_implicit_users_are_optimal_for_the_movies_in_any_tiles(spark, awkward_export, at_any_size):
     interactions = models.interaction_matrix(spark, awkward_export)
     model = als.fit_implicit(interactions, QUICK)
     weights, movies = weights_of(interactions), vectors_of(model.movies)
@@ -32,7 +36,7 @@ def test_implicit_users_are_optimal_for_the_movies_with_either_solver(spark, awk
     brute_force.assert_same_vectors(model.users, expected, tolerance=1e-3)
 
 
-def test_explicit_users_are_optimal_for_the_movies_with_either_solver(spark, awkward_export, at_any_size):
+def test_explicit_users_are_optimal_for_the_movies_in_any_tiles(spark, awkward_export, at_any_size):
     ratings = Inputs(spark, awkward_export).clean_ratings()
     model = als.fit_explicit(ratings, QUICK)
     movies, expected = vectors_of(model.movies), {}
@@ -43,10 +47,21 @@ def test_explicit_users_are_optimal_for_the_movies_with_either_solver(spark, awk
     brute_force.assert_same_vectors(model.users, expected, tolerance=1e-3)
 
 
-@pytest.mark.parametrize("solver", ["mllib", "tiles"])
-def test_the_explicit_model_beats_the_mean_on_held_out_pairs(spark, medium_sample, monkeypatch, solver):
-    if solver == "tiles":
-        monkeypatch.setattr(als, "RATINGS_PER_MLLIB_BLOCK", 1)
+def test_tile_sizes_and_core_counts_do_not_change_a_model(spark, awkward_export, monkeypatch):
+    ratings = materialize(Inputs(spark, awkward_export).clean_ratings())
+
+    def fit_both():
+        return als.fit_explicit(ratings, QUICK), als.fit_implicit(als.training_matrix(ratings), QUICK)
+
+    usual = fit_both()
+    monkeypatch.setattr(least_squares, "core_count", lambda _: 3)
+    with tiny_limits(spark):
+        for model, expected in zip(fit_both(), usual, strict=True):
+            brute_force.assert_same_vectors(model.users, vectors_of(expected.users), tolerance=1e-5)
+            brute_force.assert_same_vectors(model.movies, vectors_of(expected.movies), tolerance=1e-5)
+
+
+def test_the_explicit_model_beats_the_mean_on_held_out_pairs(spark, medium_sample):
     rows = models.train_explicit_als(spark, medium_sample).toArrow().to_pandas()
     everything = splits.split_by_key(Inputs(spark, medium_sample).clean_ratings()).toArrow().to_pandas()
     known = everything[everything.split == "train"]
@@ -87,20 +102,44 @@ def test_stored_implicit_vectors_fit_far_better_than_zeros(spark, small_sample):
     assert implicit_loss(weights, users, movies) <= 0.55 * sum(1 + weight for weight in weights.values() if weight > 0)
 
 
-def test_the_gold_table_is_the_exact_ranking_of_its_model(spark, awkward_export, monkeypatch):
-    fitted = []
-
-    def fit_and_keep(*arguments):
-        fitted.append(als.fit_implicit(*arguments))
-        return fitted[0]
-
-    monkeypatch.setattr(gold, "fit_implicit", fit_and_keep)
-    lists = lengthen(recommendations.build_recommendations(spark, awkward_export))
+def test_the_gold_table_is_the_exact_ranking_of_its_stored_model(spark, awkward_export, database):
+    database.write(tables.CLEAN_RATINGS, Inputs(spark, awkward_export).clean_ratings())
+    lists = lengthen(gold.build_recommendations(database))
+    model = training.load_model(database, training.IMPLICIT_MODEL)
     seen = weights_of(models.interaction_matrix(spark, awkward_export))
-    expected = brute_force.best_items(vectors_of(fitted[0].users), vectors_of(fitted[0].movies), seen)
+    expected = brute_force.best_items(vectors_of(model.users), vectors_of(model.movies), seen)
     brute_force.assert_same_matches(lists, expected)
 
 
+def test_first_picks_are_varied_and_well_known_before_and_after_the_feed(spark, medium_sample):
+    inputs, picks = Inputs(spark, medium_sample), refresh.feed_to_dashboard(spark, medium_sample).collect()
+    history, feed = (set(rows_of(clean_ratings(inputs.read(table)))) for table in ("ratings", "rating_feed"))
+    assert {pick.user_id: pick.rating_count for pick in picks} == Counter(row[0] for row in history | feed)
+    gains = Counter(row[0] for row in feed - history)
+    assert {pick.user_id: pick.added_ratings for pick in picks if pick.refreshed} == gains
+    assert all(pick.refreshed or pick.movie_id == pick.old_movie_id for pick in picks)
+    for column, ratings in (("old_movie_id", history), ("movie_id", history | feed)):
+        pairs, firsts = {row[:2] for row in ratings}, {pick.user_id: pick[column] for pick in picks if pick[column]}
+        raters = Counter(movie for _, movie in pairs)
+        assert set(firsts) == {user for user, _ in pairs} and pairs.isdisjoint(firsts.items())
+        assert max(Counter(firsts.values()).values()) <= len(firsts) / 5
+        assert np.mean([raters[movie] for movie in firsts.values()]) > 2 * np.mean(list(raters.values()))
+
+
+def test_explanations_equal_the_dense_formula(spark, awkward_export, at_any_size):
+    inputs, expected = Inputs(spark, awkward_export), []
+    movies, weights = vectors_of(inputs.stored_model().movies), weights_of(interaction_matrix(inputs.clean_ratings()))
+    for user, pick in rows_of(lengthen(inputs.read("published_recs")).select("user_id", "movie_id").distinct()):
+        own = {movie: weights.get((user, movie), 0.0) for movie in movies}
+        inverse = np.linalg.inv(0.1 * np.eye(50) + sum((1 + abs(own[m])) * np.outer(y, y) for m, y in movies.items()))
+        terms = {m: (1 + w) * movies[pick] @ inverse @ movies[m] for m, w in own.items() if w > 0 and pick in movies}
+        best = sorted(terms, key=lambda movie: (-round(terms[movie], 9), movie))[:3]
+        expected += [(user, pick, rank, movie, terms[movie], sum(terms.values())) for rank, movie in enumerate(best, 1)]
+    rows = rows_of(recommendations.explain_recommendations(spark, awkward_export))
+    assert expected and [row[:4] for row in rows] == [row[:4] for row in expected]
+    np.testing.assert_allclose([row[4:] for row in rows], [row[4:] for row in expected], atol=1e-10)
+
+
 def test_a_full_run_gives_every_rater_a_pick(spark, small_sample):
     picks = files.files_to_dashboard(spark, small_sample)
     ratings = clean_ratings(files.scan_ratings_file(spark, small_sample))
@@ -179,14 +218,15 @@ def test_fold_in_on_awkward_tables(spark, awkward_export, at_any_size):
 def test_learning_from_some_users_minimizes_its_stated_loss(spark, awkward_export, at_any_size):
     model = Inputs(spark, awkward_export).stored_model()
     interactions = models.interaction_matrix(spark, awkward_export).where("user_id IN (1, 5, 12, 19, 77)")
-    learned = updates.learn_from_users(interactions, model)
+    learned, gram = updates.learn_from_users(interactions, model, least_squares.gram_matrix(model.users, 50))
 
     weights, old_movies = weights_of(interactions), vectors_of(model.movies)
     active = implicit_half_step(weights, old_movies)
     brute_force.assert_same_vectors(learned.users, active)
     others = np.array([vector for user, vector in vectors_of(model.users).items() if user not in active])
     movies = vectors_of(learned.movies)
-    assert set(movies) == set(old_movies) | {movie for _, movie in weights}
+    assert set(movies) == {movie for _, movie in weights}
+    np.testing.assert_allclose(gram, others.T @ others + sum(np.outer(own, own) for own in active.values()), atol=1e-9)
     for movie, vector in movies.items():
         change = vector - old_movies.get(movie, 0.0)
         gradient = others.T @ (others @ change) + 0.1 * change

@@ -45,7 +45,7 @@ def test_a_burst_needs_both_enough_ratings_and_enough_surprise(spark):
     # Of 144 ratings, movie 1 has 16 and hour 0 has 9, so 1 is expected there, and 9 are 8 deviations more.
     # Movie 2 has 7 where 49 / 144 are expected: 11 deviations, but too few. Movie 3 has 8 where 4 / 9 are.
     counts = {(1, 0): 9, (1, 9): 7, (2, 1): 7, (3, 2): 8, (4, 9): 113}
-    rows = [(user, movie, 4.0, 3_600 * hour + 3_599) for (movie, hour), count in counts.items() for user in range(count)]
+    rows = [(user, movie, 4.0, 3_600 * hour + 3_599) for (movie, hour), n in counts.items() for user in range(n)]
 
     def bursts(**limits):
         found = monitoring.rating_bursts(frame(spark, "ratings", rows), **limits)
@@ -94,4 +94,5 @@ def test_churn_groups_users_by_how_their_lists_change(spark):
 def test_the_last_discovery_is_held_out_and_predicted_from_the_rest(spark):
     rows = [(1, 10, 1.0, 1), (1, 10, 2.0, 9), (1, 20, 5.0, 2), (1, 20, 5.0, 3), (2, 10, 3.0, 5)]
     training, test = splits.sides(splits.split_last_movie(frame(spark, "ratings", rows)))
-    assert rows_of(predict_global_mean(training, test).select("movie_id", "ts", "prediction")) == [(20, 2, 2.0), (20, 3, 2.0)]
+    predicted = predict_global_mean(training, test).select("movie_id", "ts", "prediction")
+    assert rows_of(predicted) == [(20, 2, 2.0), (20, 3, 2.0)]

@@ -1,15 +1,17 @@
 """Tables survive failed, half-finished and repeated writes."""
 
+import math
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelwise import scratch
 from reelwise.cli import main
-from reelwise.jobs import clean, gold, metrics
+from reelwise.jobs import clean, gold, metrics, migration
 from reelwise.jobs.dashboard import Dashboard
 from reelwise.jobs.tables import GOLD
 from reelwise.operators.cleaning import clean_ratings
@@ -18,7 +20,7 @@ from reelwise.storage.batches import KeyedTable, LogTable
 from reelwise.storage.database import Database, MissingTableError
 from reelwise.storage.ratings_table import RatingsTable
 from tests import awkward
-from tests.support import frame, physical_plan, reopened, rows_of
+from tests.support import damage, folder_of, frame, reopened, rows_of
 
 
 def local_path(uri: str) -> Path:
@@ -149,8 +151,9 @@ def test_an_append_ignores_the_task_files_of_a_killed_job(spark, database):
 
 
 def test_the_latest_batch_wins_across_compactions_and_repeats(spark, database, at_any_size):
-    schema, expected = "id int, value int", {0: -1, 9: -1}
-    table = KeyedTable(database, "state", schema, ["id"], initial=frame(spark, schema, expected.items()))
+    schema, expected = "id int, value int", dict.fromkeys([0, *range(9, 20)], -1)
+    table = KeyedTable(database, "state", schema, ["id"])
+    table.replace(frame(spark, schema, expected.items()))
     for batch_id in range(4):
         changes, before = {batch_id: batch_id, batch_id + 1: batch_id}, sorted(expected.items())
         for _ in range(2):
@@ -158,17 +161,62 @@ def test_the_latest_batch_wins_across_compactions_and_repeats(spark, database, a
             assert rows_of(table.read(before=batch_id)) == before
         expected |= changes
 
-    table = KeyedTable(reopened(database), "state", schema, ["id"], initial=frame(spark, schema, []))
+    table = KeyedTable(reopened(database), "state", schema, ["id"])
     assert rows_of(table.read()) == rows_of(spark.table(database.qualified("state"))) == sorted(expected.items())
     assert rows_of(table.read(matching=frame(spark, "id int", [(1,), (1,), (9,), (8,)]))) == [(1, 1), (9, -1)]
 
 
-def test_a_merge_reads_only_the_months_of_its_ratings(spark, database):
-    table = RatingsTable(database, "ratings")
-    table.replace(clean_ratings(frame(spark, "ratings", [(1, 1, 4.0, 0), (1, 2, 4.0, 1_700_000_000)])))
-    stored = table.merge(clean_ratings(frame(spark, "ratings", [(1, 1, 4.0, 0), (1, 1, 5.0, 0)])))
-    assert (stored.count(), table.read().count()) == (2, 3)
-    assert "= 1970-01)" in physical_plan(stored).split("PartitionFilters")[1]
+def test_a_small_upsert_neither_reads_nor_rewrites_the_other_partitions(spark, database, as_if_large):
+    table = KeyedTable(database, "state", "id bigint, value int", ["id"])
+    table.replace(spark.range(100).withColumn("value", F.lit(0)))
+    base = folder_of(database, "state_base")
+    damage(*(file for file in base.rglob("*.parquet") if 7 not in pq.read_table(file)["id"].to_pylist()))
+    for batch_id in range(3):
+        old = table.read(before=batch_id, matching=spark.range(7, 8))
+        table.upsert(batch_id, old.withColumn("value", F.col("value") + 1))
+    assert rows_of(table.read(matching=spark.range(7, 8))) == [(7, 3)] and folder_of(database, "state_base") == base
+
+
+def test_a_merge_reads_only_the_days_of_its_ratings(spark, database):
+    table, day = RatingsTable(database, "ratings"), 86_400
+    stored = [(1, 1, 4.0, 0), (1, 2, 4.0, day), (1, 3, 4.0, 900 * day), (1, 4, 4.0, awkward.LARGEST)]
+    database.write("ratings", clean_ratings(frame(spark, "ratings", stored)), "rating_date")
+    damage(*folder_of(database, "ratings").glob("rating_date=1970-01-02/*.parquet"))
+    batch = clean_ratings(frame(spark, "ratings", [stored[0], *stored[2:], (1, 1, 5.0, 0), (1, 1, 5.0, -1)]))
+    for missing in (2, 0):
+        assert table.missing(batch).count() == missing
+        table.add(table.missing(batch))
+    assert table.on_days_of(batch).count() == 5
+
+
+def test_with_consent_a_managed_table_is_replaced_even_from_itself(spark, database):
+    spark.range(2).write.saveAsTable(database.qualified("numbers"))
+    consenting = Database(spark, database.name, replace_managed=True)
+    with pytest.raises(Exception, match="boom"):
+        consenting.write("numbers", spark.range(1).select(F.raise_error("boom").cast("int").alias("id")))
+    consenting.write("numbers", database.read("numbers").selectExpr("id + 1 AS next"))
+    assert rows_of(reopened(database).read("numbers").select("next")) == [(1,), (2,)]
+
+
+def test_a_migration_replaces_its_copies_and_notices_any_difference(spark, database, tmp_path):
+    rows = frame(spark, "id int, values array<double>", [(1, [math.nan]), (1, [math.nan]), (None, None)])
+    options = ["--database", database.name, "--target-location", str(tmp_path), "--target-catalog", "spark_catalog"]
+    for version in (spark.range(9), rows):
+        database.write("things", version)
+        main(["migrate", "migrated", "--format", "orc", *options])
+    copy = spark.table("spark_catalog.migrated.things")
+    assert all(file.endswith(".orc") for file in copy.inputFiles())
+    sources = rows, rows.distinct(), rows.fillna(0)
+    assert [spark.range(1).select(migration.differing_rows(source, copy)).first()[0] for source in sources] == [0, 1, 2]
+
+
+def test_an_unknown_catalog_format_or_database_is_named(spark, database):
+    with pytest.raises(ValueError, match="no catalog elsewhere"):
+        Database.scratch(spark, catalog_name="elsewhere")
+    with pytest.raises(Exception, match="data source: papyrus"):
+        Database.scratch(spark, table_format="papyrus").write("numbers", spark.range(1))
+    with pytest.raises(MissingTableError, match="nowhere"):
+        Database(spark, "nowhere")
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

@@ -1,6 +1,7 @@
 """Streaming jobs reach the same tables however their input is cut, and wherever they are stopped."""
 
 from contextlib import contextmanager
+from datetime import datetime
 from math import inf, isfinite
 
 import pyarrow.parquet as pq
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from reelwise import schemas
 from reelwise.cli import main
-from reelwise.jobs import gold
-from reelwise.models.als import AlsSettings, fit_implicit
-from reelwise.operators.cleaning import clean_rows, rated_pairs
+from reelwise.jobs import gold, tables, training
+from reelwise.jobs.dashboard import Dashboard
+from reelwise.models.als import AlsSettings
+from reelwise.models.least_squares import gram_matrix
+from reelwise.operators.cleaning import rated_pairs
 from reelwise.operators.lists import lengthen
-from reelwise.operators.matrix import interaction_matrix
 from reelwise.plans import files, streams
 from reelwise.plans.inputs import Inputs
 from reelwise.session import temporary_settings
@@ -25,9 +27,10 @@ from reelwise.streaming.ingest import RatingFileIngest
 from reelwise.streaming.lookups import LookupAnswers, LookupConversions
 from reelwise.streaming.online_model import OnlineModel
 from tests import awkward, brute_force
-from tests.support import arrow_table, assert_same_rows, frame, reopened, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, damage, folder_of, frame, reopened, rows_of, run_sql
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+TINY_MODEL = AlsSettings(factors=2, iterations=5, regularization=0.1)
 
 
 class Inbox(Inputs):
@@ -176,45 +179,78 @@ def test_text_files_are_ingested_once_as_they_appear(spark, tmp_path):
     assert rows_of(tallies) == [("a.dat", 2, 0, 6.0, 10, 10), ("b.dat", 0, 1, None, None, None)]
 
 
-def test_a_stopped_batch_is_not_learned_twice(spark, awkward_export, database, inbox):
+def test_a_stopped_batch_is_not_learned_twice(spark, awkward_export, inbox):
     inputs = Inputs(spark, awkward_export)
 
     def make_job(db):
-        return OnlineModel(db, inbox.stream("rating_feed"), inputs.read("ratings"), inputs.stored_model())
+        return OnlineModel(db, inbox.stream("rating_feed"))
 
-    unbroken = make_job(Database.scratch(spark))
+    unbroken, database = make_job(inputs.trained_database()), inputs.trained_database()
     for index in range(2):
         inbox.deliver("rating_feed", awkward.TABLES["rating_feed"][index::2])
         unbroken.catch_up()
-        with stopping_within_append(3 + index):
+        with stopping_within_append(3 + 2 * index):
             make_job(database).catch_up()
         database = reopened(database)
-        lists = make_job(database).catch_up()
+        lists = (job := make_job(database)).catch_up()
 
-    expected_movies = brute_force.vectors_of(unbroken.model().movies)
-    brute_force.assert_same_vectors(make_job(database).model().movies, expected_movies, tolerance=1e-5)
+    expected_movies = brute_force.vectors_of(unbroken.movies.read())
+    brute_force.assert_same_vectors(job.movies.read(), expected_movies, tolerance=1e-5)
     brute_force.assert_same_matches(lengthen(lists), rows_of(lengthen(unbroken.result())))
+    assert job.user_gram() == pytest.approx(gram_matrix(job.users.read(), 50), abs=1e-4)
     seen = inputs.rated_pairs().union(rated_pairs(inputs.read("rating_feed")))
     assert lengthen(lists).join(seen, schemas.PAIR).isEmpty()
 
 
-def test_an_absurd_rating_does_not_block_online_learning(spark, awkward_export, database, inbox):
-    inputs = Inputs(spark, awkward_export)
-    inbox.deliver("rating_feed", [(0, awkward.moment(9), 1, 1, inf, 9), (1, awkward.moment(9), 1, 2, -1e300, 9)])
-    job = OnlineModel(database, inbox.stream("rating_feed"), inputs.read("ratings"), inputs.stored_model())
+def test_ratings_weigh_as_given_and_only_unsolvable_ones_are_set_aside(spark, awkward_export, inbox):
+    inputs, stars = Inputs(spark, awkward_export), [(1, inf), (2, -1e300), (3, 10.0), (4, 1.0)]
+    inbox.deliver("rating_feed", [(movie, awkward.moment(9), 555, movie, rating, 9) for movie, rating in stars])
+    job = OnlineModel(inputs.trained_database(), inbox.stream("rating_feed"))
     assert [isfinite(row.score) for row in lengthen(job.catch_up()).collect()] == [True] * 5
-
-
-def test_a_new_movie_reaches_the_users_who_will_like_it(spark, database, inbox):
+    weights, movies = {(555, 3): 10.0, (555, 4): 1.0}, brute_force.vectors_of(inputs.stored_model().movies)
+    assert 3 in movies
+    expected = brute_force.implicit_half_step(weights, movies)
+    brute_force.assert_same_vectors(job.users.read().where("user_id = 555"), expected, tolerance=1e-6)
+
+    ratings = inbox.read("rating_feed").select(schemas.RATING_COLUMNS)
+    model, matrix = training.train_implicit(job.database, ratings, TINY_MODEL)
+    assert brute_force.weights_of(matrix) == weights | {(555, 1): 0.0, (555, 2): 0.0}
+    assert all(map(isfinite, model.users.first().features))
+    set_aside = rows_of(job.database.read(training.UNLEARNABLE_RATINGS))
+    assert set_aside == rows_of(job.quarantine.read()) == [(555, 1, inf, 9), (555, 2, -1e300, 9)]
+
+
+def test_a_late_rating_converts_without_reading_other_days(database, inbox):
+    day, (user, movie) = 86_400, database.read(tables.GOLD).dropna().select("user_id", "movie_1").first()
+    job = LookupConversions(database, inbox.stream("lookup_requests"), inbox.stream("rating_feed"))
+    inbox.deliver("lookup_requests", [(number, datetime(1970, 1, 1 + number), user, 1) for number in (1, 20)])
+    inbox.deliver("rating_feed", [(0, awkward.moment(9), user, movie, 3.0, 20 * day + 5)])
+    job.catch_up()
+    for log in ("shown_movies", "received_ratings"):
+        damage(*folder_of(database, log).glob("day=20/*.parquet"))
+    inbox.deliver("rating_feed", [(1, awkward.moment(9), user, movie, 4.0, day + 5)])
+    assert rows_of(job.catch_up().select("request_id", "rating")) == [(1, 4.0), (20, 3.0)]
+
+
+def test_a_new_movie_reaches_the_dashboard_until_the_next_full_training(spark, database, inbox):
     # Two circles of 20 users, each with 10 movies of its own. Movie 99 then catches on in the first circle.
     rows = [(user, user % 2 * 10 + movie, 4.0, 0) for user in range(40) for movie in range(10)]
-    history, settings = frame(spark, "ratings", rows), AlsSettings(factors=2, iterations=5, regularization=0.1)
-    model = fit_implicit(interaction_matrix(clean_rows(history)), settings)
-    job = OnlineModel(database, inbox.stream("rating_feed"), history, model, n=1, settings=settings)
+    database.write(tables.CLEAN_RATINGS, frame(spark, "ratings", rows))
+    database.write(tables.RAW_MOVIES, frame(spark, "movies", [(movie, str(movie), "") for movie in range(100)]))
+    gold.build_recommendations(database, n=1, settings=TINY_MODEL)
+    job = OnlineModel(database, inbox.stream("rating_feed"))
 
     fans = [(user, 99) for user in range(0, 20, 2)]
     held_out_fan_and_newcomer = [(30, 0), (50, 11), (50, 12)]
     for pairs in (fans, held_out_fan_and_newcomer):
         inbox.deliver("rating_feed", [(0, awkward.moment(9), user, movie, 5.0, 9) for user, movie in pairs])
         picks = dict(job.catch_up().select("user_id", "movie_1").collect())
+        damage(*folder_of(database, tables.CLEAN_RATINGS).glob("*.parquet"))
     assert picks[30] == 99 and picks[50] in range(10, 20)
+    assert Dashboard(database).lookup(30).first().top_recommendation == "99"
+
+    database.write(tables.CLEAN_RATINGS, frame(spark, "ratings", [*rows, (1, 77, 4.0, 0)]))
+    gold.build_recommendations(database, n=2, settings=TINY_MODEL)
+    assert Dashboard(database).lookup(30).first().top_recommendation != "99"
+    inbox.deliver("rating_feed", [(0, awkward.moment(9), 3, 11, 5.0, 9)])
+    assert rows_of(job.catch_up().select("user_id", "movie_1", F.isnotnull("movie_2"))) == [(3, 77, True)]
