@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from reelwise.llm import queries, repeats
+from reelwise.llm import queries, repeat_edges, repeats
 from reelwise.llm.corpus import read_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -46,9 +46,9 @@ def test_repeats_just_below_and_above_the_threshold(spark):
     assert_exact(spark, [*texts, *ODD_TEXTS, "q" * 200, "r" * 201, "ab" * 100 + "a", "word " * 90], 200)
 
 
-@pytest.mark.parametrize(("size", "suffixes_per_task"), [(2, 50_000), (13, 3), (30, 5)])
-def test_dense_ties_across_batches_and_in_crowds(spark, in_small_pieces, monkeypatch, size, suffixes_per_task):
-    monkeypatch.setattr(repeats, "SUFFIXES_PER_TASK", suffixes_per_task)
+@pytest.mark.parametrize(("size", "anchors_per_task"), [(2, 50_000), (13, 3), (30, 5)])
+def test_dense_ties_across_batches_and_in_crowds(spark, in_small_pieces, monkeypatch, size, anchors_per_task):
+    monkeypatch.setattr(repeat_edges, "ANCHORS_PER_TASK", anchors_per_task)
     rng = random.Random(size)
     base = prose(rng, 40)
     coin_flips = ["".join(rng.choices("ab", k=rng.randrange(120))) for _ in range(25)]
