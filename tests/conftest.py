@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # The tests run thousands of tiny, similar plans, so compiled code is worth keeping and sharing.
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # No result may depend on the time zone, so the tests use one far from UTC with daylight saving.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
