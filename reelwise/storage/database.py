@@ -167,7 +167,7 @@ class Database:
         """Write the table from `compute(*arguments)`, unless this run has finished it already."""
         if self.run_id is not None and self.tag(table) == self.run_id:
             return self.read(table)
-        return self.write(table, compute(*arguments), partition_by, tag=self.run_id)
+        return self.write(table, compute(*arguments), partition_by=partition_by, tag=self.run_id)
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table, unless the table exists."""
