@@ -47,7 +47,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three distinct SentencePiece segmentations of each document, with their scores and whether they decode to it."""
     sampled = sample_segmentations(read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_MODEL))
-    ranked = sampled.select("doc_id", F.posexplode("segmentations").alias("before", "sample"))
+    # No list is empty. For a plain explode, Spark would sample every text a second time to make sure of that.
+    ranked = sampled.select("doc_id", F.posexplode_outer("segmentations").alias("before", "sample"))
     return ranked.select("doc_id", (F.col("before") + 1).alias("rank"), "sample.*")
 
 

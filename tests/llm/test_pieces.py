@@ -11,7 +11,7 @@ from reelwise.llm.corpus import read_table, tokenizer_path
 from reelwise.llm.piece_vocabulary import PieceVocabulary
 from reelwise.llm.pieces import decode_pieces, sample_segmentations
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_survive, by_id, documents, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +87,8 @@ def test_null_keys_repeated_rows_lossy_texts_and_clashing_columns(spark, model_f
 
 def test_sentencepiece_itself_decodes_the_query_result(spark, small_sample, model_file):
     docs, model = by_id(read_table(spark, small_sample, "documents")), SentencePieceProcessor(model_file=model_file)
-    rows = queries.sampled_pieces(spark, small_sample).collect()
+    result = queries.sampled_pieces(spark, small_sample)
+    assert physical_plan(result).count("ArrowEvalPython") == 1
+    rows = result.collect()
     assert len({(row.doc_id, *row.ids) for row in rows}) == len(rows) == 3 * len(docs)
     assert all(model.decode(row.ids) == docs[row.doc_id].text for row in rows)
