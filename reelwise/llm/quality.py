@@ -3,10 +3,11 @@
 A document is the average of the learned vectors of its hashed word and character n-grams, in which
 each kind of n-gram has the same weight. A softmax layer turns that into class probabilities.
 
-Spark draws a bounded sample of the labelled rows and counts their n-grams, NumPy fits the model to
-those counts by stochastic gradient descent, and Spark scores the whole corpus without a shuffle.
+Spark draws a bounded sample of the labelled rows and counts their n-grams. A task fits the model to
+those counts by stochastic gradient descent in NumPy, and Spark scores the whole corpus without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,6 @@ from reelwise.llm.batches import sliced_udf
 from reelwise.llm.corpus import text_bytes
 from reelwise.llm.subwords import Subwords
 from reelwise.operators.joins import restrict
-from reelwise.scratch import spool
 from reelwise.session import core_count
 
 THRESHOLD = 0.5
@@ -26,6 +26,9 @@ THRESHOLD = 0.5
 # An example that is predicted this closely would hardly move the model.
 _NEGLIGIBLE_ERROR = 1e-3
 
+# A document's label, buckets and shares.
+_Example = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -78,23 +81,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     columns. Repeated rows count once, and a document with both labels counts for both. Without
     any example, every text scores 0.5.
     """
-    rng = np.random.default_rng(training.seed)
-    embeddings = np.zeros((2**training.subwords.bucket_bits, training.dimensions), np.float32)
-    output = rng.normal(0, training.dimensions**-0.5, (2, training.dimensions)).astype(np.float32)
-    examples = _examples(_sample(docs, labels, training), training.subwords)
 
-    turns = np.concatenate([rng.permutation(len(examples)) for _ in range(training.epochs)])
-    for turn, rate in zip(turns, np.linspace(training.learning_rate, 0, len(turns), endpoint=False, dtype=np.float32)):
-        label, buckets, shares = examples[turn]
-        vectors = embeddings.take(buckets, axis=0)
-        average = shares @ vectors
-        logits = output @ average
-        error = (np.arange(2) == label) - np.exp(logits - np.logaddexp(*logits))
-        if error[label] > _NEGLIGIBLE_ERROR:
-            # Dividing by the squared shares moves a long document's average as far as a short one's.
-            embeddings[buckets] = vectors + np.outer(shares * (rate / (shares @ shares)), error @ output)
-            output += np.outer(error, average) * (rate / (1 + average @ average))
-    return QualityModel(training.subwords, embeddings, output)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"weights": [_descend(_examples(batches), training).tobytes()]})
+
+    sample = _sample(docs, labels, training).repartition(2 * core_count(docs.sparkSession), "turn")
+    counted = sample.select("turn", "label", _bag(training.subwords).alias("bag"))
+    fitted = counted.repartition(1).mapInArrow(fit, "weights binary").collect()
+    weights = np.frombuffer(fitted[0].weights, np.float32) if fitted else _descend([], training)
+    return QualityModel(training.subwords, *np.split(weights.reshape(-1, training.dimensions), [-2]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -119,8 +114,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     return rows.where((F.col("turn") <= training.sample_rows) & (F.col("before") < training.sample_bytes))
 
 
-def _examples(sample: DataFrame, subwords: Subwords) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Each document's label, distinct buckets, and their shares of its n-grams."""
+def _bag(subwords: Subwords) -> Column:
+    """A text's distinct buckets and then their shares of its n-grams, packed in four bytes each."""
 
     def count(texts: pa.Array) -> pa.Array:
         bags = []
@@ -131,9 +126,33 @@ def _examples(sample: DataFrame, subwords: Subwords) -> list[tuple[int, np.ndarr
             bags.append(buckets.astype(np.int32).tobytes() + shares.astype(np.float32).tobytes())
         return pa.array(bags)
 
-    spread = sample.repartition(2 * core_count(sample.sparkSession), "turn")
-    counted, examples = spool(spread.select("turn", "label", sliced_udf(count, "binary")("text").alias("bag"))), {}
-    for turn, label, bag in counted.toLocalIterator():
-        buckets, shares = np.frombuffer(bag, np.int32).reshape(2, -1)
-        examples[turn] = label, buckets, shares.view(np.float32)
+    return sliced_udf(count, "binary")("text")
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> list[_Example]:
+    examples = {}
+    for batch in batches:
+        for turn, label, bag in zip(batch["turn"].to_pylist(), batch["label"].to_pylist(), batch["bag"], strict=True):
+            buckets, shares = np.frombuffer(bag.as_buffer(), np.int32).reshape(2, -1)
+            examples[turn] = label, buckets, shares.view(np.float32)
     return [examples[turn] for turn in sorted(examples)]
+
+
+def _descend(examples: list[_Example], training: Training) -> np.ndarray:
+    """The rows of the embeddings and then those of the output layer."""
+    rng = np.random.default_rng(training.seed)
+    embeddings = np.zeros((2**training.subwords.bucket_bits, training.dimensions), np.float32)
+    output = rng.normal(0, training.dimensions**-0.5, (2, training.dimensions)).astype(np.float32)
+
+    turns = np.concatenate([rng.permutation(len(examples)) for _ in range(training.epochs)])
+    for turn, rate in zip(turns, np.linspace(training.learning_rate, 0, len(turns), endpoint=False, dtype=np.float32)):
+        label, buckets, shares = examples[turn]
+        vectors = embeddings.take(buckets, axis=0)
+        average = shares @ vectors
+        logits = output @ average
+        error = (np.arange(2) == label) - np.exp(logits - np.logaddexp(*logits))
+        if error[label] > _NEGLIGIBLE_ERROR:
+            # Dividing by the squared shares moves a long document's average as far as a short one's.
+            embeddings[buckets] = vectors + np.outer(shares * (rate / (shares @ shares)), error @ output)
+            output += np.outer(error, average) * (rate / (1 + average @ average))
+    return np.vstack([embeddings, output])
