@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from reelwise.functions.names import all_columns, quoted, unused_name
 from reelwise.scratch import materialize
-from reelwise.session import task_count
+from reelwise.session import core_count, task_count
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -39,12 +39,14 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, stored: bool = False):
         self.rows = rows if stored else materialize(rows)
-        self._is_small = _fits_broadcast(self.rows)
+        # A few rows that left a wide shuffle are not worth a task per partition each time they are read.
+        self._gathered = self.rows.coalesce(core_count(rows.sparkSession))
+        self._is_small = _fits_broadcast(self._gathered)
 
     @property
     def hinted(self) -> DataFrame:
         """The rows, marked for broadcast if they are small. That is enough where the other side's keys are unique."""
-        return F.broadcast(self.rows) if self._is_small else self.rows
+        return F.broadcast(self._gathered) if self._is_small else self.rows
 
     def join(
         self, facts: DataFrame, on: str | Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
