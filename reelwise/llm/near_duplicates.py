@@ -127,29 +127,30 @@ def _label_groups(circles: DataFrame, sets: DataFrame, copies: DataFrame, likene
     # A member of a crowd joins two of its tiles, which ties the tiles' groups together.
     tiles = [F.pmod(F.xxhash64("leader", "doc_id", F.lit(turn)), 2 * F.col("blocks")) for turn in range(2)]
     placed = crowds.join(circles, "leader", "left").withColumn(TILE, F.explode(F.array_distinct(F.array(tiles))))
-    links = spool(_link_tiles(placed.join(sets, "doc_id"), likeness).union(copies))
-    labels = connected_components(links)
+    labels = connected_components(_link_tiles(placed.join(sets, "doc_id"), "doc_id", likeness).union(copies))
     if crowds.rows.isEmpty():
         return labels
-    return connected_components(links.union(_link_strays(crowds.join(circles, "leader"), labels, sets, likeness)))
+    bridges = spool(_link_strays(crowds.join(circles, "leader"), labels, sets, likeness))
+    return labels if bridges.isEmpty() else connected_components(bridges.union(labels))
 
 
 def _link_strays(members: DataFrame, labels: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The links of those members of crowded circles that are outside their circle's largest group."""
-    members = join_lookup(members, labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = spool(members.withColumn("label", F.coalesce("label", "doc_id")))
+    """The links between groups that are owed to members of crowded circles outside their circle's largest group."""
+    sets = _with_own_shingles(restrict(sets, members, "doc_id"))
+    members = Lookup(labels.withColumnRenamed("node", "doc_id"), stored=True).join(members, "doc_id", "left")
+    members = members.withColumn("label", F.coalesce("label", "doc_id")).join(sets, "doc_id")
+    # A set's own shingles are in the union with any other, which has at least the circle's fewest.
+    shared = F.size("shingles") - F.col("own")
+    members = spool(members.where(likeness.is_enough(shared, F.greatest("fewest", shared) + F.col("own"))))
+
     groups = members.groupBy("leader", "label").count()
     cores = groups.groupBy("leader").agg(F.max(F.struct("count", "label"))["label"].alias("core"))
-    sets = spool(_with_own_shingles(restrict(sets, members, "doc_id")))
-    members = join_lookup(members, cores, "leader").join(sets, "doc_id")
-
-    is_stray, shared = F.col("label") != F.col("core"), F.size("shingles") - F.col("own")
-    members = members.where(likeness.is_enough(shared, F.greatest("fewest", shared) + F.col("own")))
+    members, is_stray = join_lookup(members, cores, "leader"), F.col("label") != F.col("core")
     grids = members.groupBy("leader").agg(_block_count(is_stray).alias("down"), _block_count().alias("across"))
     members = join_lookup(members, grids.where(F.col("down") > 0), "leader")
     grid = Grid(F.col("down"), F.col("across"))
     placed = grid.place_rows(members.where(is_stray), "doc_id").unionByName(grid.place_columns(members, "doc_id"))
-    return _link_tiles(placed, likeness)
+    return _link_tiles(placed, "label", likeness)
 
 
 def _with_own_shingles(sets: DataFrame) -> DataFrame:
@@ -167,16 +168,18 @@ def _block_count(counted: Column | None = None) -> Column:
     return F.ceil(F.sum(weight if counted is None else F.when(counted, weight)) / SHINGLES_PER_BLOCK)
 
 
-def _link_tiles(placed: DataFrame, likeness: Likeness) -> DataFrame:
+def _link_tiles(placed: DataFrame, node: str, likeness: Likeness) -> DataFrame:
+    """A spanning forest of each tile's links, between the values of the column `node`."""
+
     def link(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy().astype(np.int64)
+        ids = tile[node].to_numpy().astype(np.int64)
         shingles, offsets = arrays.flat_lists(tile["shingles"].combine_chunks())
         common, sizes = _intersection_sizes(shingles, offsets), np.diff(offsets)
         left, right = np.nonzero(np.triu(likeness.is_enough(common, sizes[:, None] + sizes - common), 1))
         roots = ids[smallest_reachable(left, right, len(ids))]
         return pa.table({"node": ids[ids != roots], "neighbour": roots[ids != roots]})
 
-    tiles = placed.select("leader", TILE, "doc_id", "shingles").groupBy("leader", TILE)
+    tiles = placed.select("leader", TILE, node, "shingles").groupBy("leader", TILE)
     return tiles.applyInArrow(link, "node bigint, neighbour bigint")
 
 
