@@ -3,8 +3,8 @@
 A document is the average of the learned vectors of its hashed word and character n-grams, in which
 each kind of n-gram has the same weight. A softmax layer turns that into class probabilities.
 
-Spark draws a bounded sample of the labelled rows and counts their n-grams. A task fits the model to
-those counts by stochastic gradient descent in NumPy, and Spark scores the whole corpus without a shuffle.
+Spark draws a bounded sample of the labelled rows, a task fits the model to it by stochastic gradient
+descent in NumPy, and Spark scores the whole corpus without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -15,18 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.llm.batches import sliced_udf
+from reelwise.llm.batches import sliced_batches, sliced_udf
 from reelwise.llm.corpus import text_bytes
 from reelwise.llm.subwords import Subwords
 from reelwise.operators.joins import restrict
-from reelwise.session import core_count
 
 THRESHOLD = 0.5
 
 # An example that is predicted this closely would hardly move the model.
 _NEGLIGIBLE_ERROR = 1e-3
 
-# A document's label, buckets and shares.
+# A document's label, its distinct buckets, and their shares of its n-grams.
 _Example = tuple[int, np.ndarray, np.ndarray]
 
 
@@ -83,11 +82,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"weights": [_descend(_examples(batches), training).tobytes()]})
+        yield pa.record_batch({"weights": [_descend(_examples(batches, training.subwords), training).tobytes()]})
 
-    sample = _sample(docs, labels, training).repartition(2 * core_count(docs.sparkSession), "turn")
-    counted = sample.select("turn", "label", _bag(training.subwords).alias("bag"))
-    fitted = counted.repartition(1).mapInArrow(fit, "weights binary").collect()
+    sample = _sample(docs, labels, training).select("turn", "label", "text")
+    fitted = sample.coalesce(1).mapInArrow(fit, "weights binary").collect()
     weights = np.frombuffer(fitted[0].weights, np.float32) if fitted else _descend([], training)
     return QualityModel(training.subwords, *np.split(weights.reshape(-1, training.dimensions), [-2]))
 
@@ -114,27 +112,15 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     return rows.where((F.col("turn") <= training.sample_rows) & (F.col("before") < training.sample_bytes))
 
 
-def _bag(subwords: Subwords) -> Column:
-    """A text's distinct buckets and then their shares of its n-grams, packed in four bytes each."""
-
-    def count(texts: pa.Array) -> pa.Array:
-        bags = []
-        for kinds in zip(*(np.split(buckets, offsets[1:-1]) for buckets, offsets in subwords.of(texts))):
+def _examples(batches: Iterator[pa.RecordBatch], subwords: Subwords) -> list[_Example]:
+    examples = {}
+    for docs in sliced_batches(batches):
+        by_kind = [np.split(buckets, offsets[1:-1]) for buckets, offsets in subwords.of(docs["text"])]
+        for turn, label, *kinds in zip(docs["turn"].to_pylist(), docs["label"].to_pylist(), *by_kind, strict=True):
             buckets, places = np.unique(np.concatenate(kinds), return_inverse=True)
             sizes = np.array(list(map(len, kinds)))
             shares = np.bincount(places, np.repeat(1 / (sizes * subwords.kinds), sizes))
-            bags.append(buckets.astype(np.int32).tobytes() + shares.astype(np.float32).tobytes())
-        return pa.array(bags)
-
-    return sliced_udf(count, "binary")("text")
-
-
-def _examples(batches: Iterator[pa.RecordBatch]) -> list[_Example]:
-    examples = {}
-    for batch in batches:
-        for turn, label, bag in zip(batch["turn"].to_pylist(), batch["label"].to_pylist(), batch["bag"], strict=True):
-            buckets, shares = np.frombuffer(bag.as_buffer(), np.int32).reshape(2, -1)
-            examples[turn] = label, buckets, shares.view(np.float32)
+            examples[turn] = label, buckets.astype(np.int32), shares.astype(np.float32)
     return [examples[turn] for turn in sorted(examples)]
 
 
