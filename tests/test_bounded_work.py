@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.models import als, alternation
+from reelwise.operators import joins
 from tests.brute_force import assert_same_vectors, vectors_of
 from tests.support import frame
 
@@ -54,3 +55,10 @@ def test_user_vectors_leave_their_tasks_once_and_equal_those_from_tiles(ratings,
     tiled = als.fit_implicit(interactions, QUICK)
     assert_same_vectors(model.users, vectors_of(tiled.users), tolerance=1e-5)
     assert_same_vectors(model.movies, vectors_of(tiled.movies), tolerance=1e-5)
+
+
+def test_screening_by_a_large_lookup_keeps_every_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2_048)
+    wanted = joins.Lookup(spark.range(0, 9_000, 45).select(F.col("id").cast("int").alias("word")))
+    kept = {word for (word,) in wanted.screen(spark.range(9_000).toDF("word"), ["word"]).collect()}
+    assert set(range(0, 9_000, 45)) <= kept and len(kept) < 500
