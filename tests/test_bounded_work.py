@@ -1,9 +1,10 @@
 """What a task holds and what a job shuffles stay in bounds as the ratings grow, and the results stay the same."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.models import als, alternation
+from reelwise.models import als, alternation, row_solver
 from reelwise.operators import joins
 from tests.brute_force import assert_same_vectors, vectors_of
 from tests.support import frame
@@ -62,3 +63,14 @@ def test_screening_by_a_large_lookup_keeps_every_match_and_few_others(spark, mon
     wanted = joins.Lookup(spark.range(0, 9_000, 45).select(F.col("id").cast("int").alias("word")))
     kept = {word for (word,) in wanted.screen(spark.range(9_000).toDF("word"), ["word"]).collect()}
     assert set(range(0, 9_000, 45)) <= kept and len(kept) < 500
+
+
+@pytest.mark.parametrize("cells", [1, 5, 6, 9])
+def test_a_row_is_solved_exactly_with_no_more_unknowns_than_cells(monkeypatch, cells):
+    fixed, weight = np.random.default_rng(1).normal(size=(9, 6)), np.arange(cells) * 1.5
+    rated, target = fixed[:cells], weight + 1
+    expected = np.linalg.solve(fixed.T @ fixed + rated.T * weight @ rated + 0.1 * cells * np.eye(6), target @ rated)
+    solver, systems = row_solver.RowSolver(fixed, fixed.T @ fixed, 0.1), calls_of(monkeypatch, np.linalg, "solve")
+    vectors, gains = solver.solve(np.arange(cells)[None], weight[None], target[None], np.array([cells]))
+    np.testing.assert_allclose([*vectors[0], gains[0]], [*expected, target @ rated @ expected], atol=1e-12)
+    assert [lhs.shape[-1] for lhs, _ in systems] == [min(cells, 6)]
