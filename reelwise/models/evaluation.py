@@ -14,6 +14,7 @@ from reelwise.models.als import EXPLICIT, IMPLICIT, AlsSettings
 from reelwise.models.factors import FactorModel
 from reelwise.operators.joins import restrict
 from reelwise.operators.splits import sides
+from reelwise.operators.spreading import spread
 from reelwise.schemas import LIST_LENGTH, PAIR
 from reelwise.scratch import spool
 
@@ -63,8 +64,8 @@ def holdout_hits(split_ratings: DataFrame, n: int = LIST_LENGTH, settings: AlsSe
     Only users with rows on both sides get a list.
     """
     training, test = sides(spool(split_ratings))
-    interactions = spool(als.training_matrix(training))
+    interactions = spool(als.training_matrix(spread(training, *PAIR)))
     model = als.fit_implicit(interactions, settings)
     lists = replace(model, users=restrict(model.users, test, "user_id")).recommend(interactions, n)
-    held_out = test.select(*PAIR, F.lit(True).alias("hit")).distinct()
+    held_out = spread(test.select(PAIR), *PAIR).distinct().withColumn("hit", F.lit(True))
     return lists.join(held_out, PAIR, "left").select(*lists.columns, "hit").fillna({"hit": False})

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.models import als, alternation, row_solver
-from reelwise.operators import joins
+from reelwise.models import als, alternation, evaluation, row_solver
+from reelwise.operators import joins, splits
 from tests.brute_force import assert_same_vectors, vectors_of
-from tests.support import frame
+from tests.support import frame, rows_of
 
 QUICK = als.AlsSettings(factors=4, iterations=2, regularization=0.1)
 
@@ -74,3 +74,11 @@ def test_a_row_is_solved_exactly_with_no_more_unknowns_than_cells(monkeypatch, c
     vectors, gains = solver.solve(np.arange(cells)[None], weight[None], target[None], np.array([cells]))
     np.testing.assert_allclose([*vectors[0], gains[0]], [*expected, target @ rated @ expected], atol=1e-12)
     assert [lhs.shape[-1] for lhs, _ in systems] == [min(cells, 6)]
+
+
+def test_a_holdout_is_ranked_from_user_vectors_that_are_stored_once(ratings, user_checkpoints):
+    split = splits.split_by_key(ratings)
+    lists = evaluation.holdout_hits(split, settings=QUICK).collect()
+    held_out = {row[:2] for row in rows_of(splits.sides(split)[1])}
+    assert lists and all(row.hit == ((row.user_id, row.movie_id) in held_out) for row in lists)
+    assert len(user_checkpoints) == 1
