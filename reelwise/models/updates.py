@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import sum_or_zero
-from reelwise.functions.vectors import to_lists, to_matrix
+from reelwise.functions.vectors import dot, to_lists, to_matrix
 from reelwise.models.als import IMPLICIT, AlsSettings
+from reelwise.models.alternation import Objective, alternating, half_step
 from reelwise.models.factors import FactorModel
 from reelwise.models.least_squares import Solver, gram_matrix, implicit_cells
 from reelwise.operators.joins import join_lookup, restrict
@@ -39,22 +40,25 @@ def continue_training(
 
     Only users with both a vector and interactions take part, with the movies that they rated.
     """
+    if iterations < 1:
+        return
     cells = spool(implicit_cells(restrict(interactions, users, "user_id")))
     users = materialize(users.join(cells.select("user_id").distinct(), "user_id", "left_semi"))
     loss_of_zeros = cells.agg(sum_or_zero("target")).first()[0]
     length, ridge = settings.factors, _ridge(settings)
-    user_gram = gram_matrix(users, length)
+    objective = Objective(ridge, 0.0, plus_gram=True, precision="double")
+    movies = half_step(Solver(cells, "movie_id"), users, objective).drop("gain")
+    penalty = settings.regularization * sum_or_zero(dot(F.col("features"), F.col("features")))
 
-    with Solver(cells, "movie_id") as movie_solver, Solver(cells, "user_id") as user_solver:
-        for _ in range(iterations):
-            movies = materialize(movie_solver.solve(users, user_gram + ridge).drop("gain"))
-            movie_gram = gram_matrix(movies, length)
-            users = materialize(user_solver.solve(movies, movie_gram + ridge))
-            user_gram = gram_matrix(users, length)
+    with alternating(cells, movies.count(), length) as alternation:
+        for iteration in range(iterations):
+            if iteration:
+                movies = alternation.next_movies(movies, objective, users)
+            users = alternation.best_users(movies, objective)
 
             # The users' gains say how far the objective fell, so no pair has to be scored for it.
-            gain = users.agg(sum_or_zero("gain")).first()[0]
-            user_penalty, movie_penalty = (float(np.trace(ridge @ gram)) for gram in (user_gram, movie_gram))
+            gain, user_penalty = users.agg(sum_or_zero("gain"), penalty).first()
+            movie_penalty = movies.agg(penalty).first()[0]
             model = FactorModel(users.drop("gain"), movies, length)
             yield Iteration(model, loss_of_zeros - gain - user_penalty, user_penalty + movie_penalty)
 

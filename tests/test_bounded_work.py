@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.models import als, alternation, evaluation, row_solver
+from reelwise.models import als, alternation, evaluation, least_squares, row_solver, updates
 from reelwise.operators import joins, splits
 from tests.brute_force import assert_same_vectors, vectors_of
 from tests.support import frame, rows_of
@@ -82,3 +82,17 @@ def test_a_holdout_is_ranked_from_user_vectors_that_are_stored_once(ratings, use
     held_out = {row[:2] for row in rows_of(splits.sides(split)[1])}
     assert lists and all(row.hit == ((row.user_id, row.movie_id) in held_out) for row in lists)
     assert len(user_checkpoints) == 1
+
+
+def test_continued_training_shuffles_the_users_once_and_equals_that_in_tiles(ratings, monkeypatch):
+    features = F.array(*[F.sin(F.col("user_id") * position) for position in range(1, 5)])
+    users, interactions = ratings.select("user_id", features.alias("features")).distinct(), als.training_matrix(ratings)
+
+    def figures():
+        return [(step.fit_loss, step.penalty) for step in updates.continue_training(interactions, users, 2, QUICK)]
+
+    solves = calls_of(monkeypatch, least_squares.Solver, "solve")
+    in_blocks = figures()
+    assert len(solves) == 1
+    monkeypatch.setattr(alternation, "EQUATION_BYTES", 0)
+    np.testing.assert_allclose(in_blocks, figures(), rtol=1e-9)
