@@ -3,18 +3,21 @@
 A user's vector is A⁻¹ Σ (1 + w) y over the movies y that they like, so a movie x scores a sum with
 one term (1 + w) · (A⁻¹ x) · y per liked movie. One pass over the tiles finds A⁻¹ x for a user's whole
 list. A second one weighs the liked movies, and passes on only each tile's best few and its total.
+Where a tile spans the whole catalog, one pass does both, and no user's matrix leaves its task.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import locate, to_matrix
 from reelwise.models.als import IMPLICIT, AlsSettings
 from reelwise.models.least_squares import Solver, gram_matrix, implicit_cells
+from reelwise.models.row_solver import stacks
 from reelwise.operators.joins import Lookup
 from reelwise.operators.lists import first_mentions, list_length
 from reelwise.operators.ordering import top_per_group
@@ -35,30 +38,49 @@ def explain_lists(
     known, length, slots = Lookup(movies, stored=True), settings.factors, list_length(lists)
     cells = spool(implicit_cells(known.join(interactions, "movie_id", "left_semi")))
     picks = known.join(first_mentions(lists).select(PAIR), "movie_id").groupBy("user_id")
-    picks = spool(picks.agg(F.collect_list(F.struct("movie_id", "features")).alias("picks")))
-    padding = F.array_repeat(F.lit(0.0), (slots - F.size("picks")) * length)
-    sides = picks.select("user_id", F.concat(F.flatten("picks.features"), padding).alias("features"))
+    shared = gram_matrix(movies, length) + settings.regularization * np.eye(length)
+    solver, explain = Solver(cells, "user_id"), partial(_explain_tile, n=n, shared=shared)
 
-    with Solver(cells, "user_id") as solver:
-        shared = gram_matrix(movies, length) + settings.regularization * np.eye(length)
-        weighers = solver.inverse_times(movies, shared, sides, slots)
-        weighers = weighers.join(picks.select("user_id", F.col("picks.movie_id").alias("picks")), "user_id")
-        reasons = spool(solver.map_rows(movies, weighers, partial(_explain_tile, n=n), _REASON))
+    if solver.has_whole_rows:
+        reasons = spool(solver.map_rows(movies, picks.agg(F.collect_list("movie_id").alias("picks")), explain, _REASON))
+    else:
+        picks = spool(picks.agg(F.collect_list(F.struct("movie_id", "features")).alias("picks")))
+        padding = F.array_repeat(F.lit(0.0), (slots - F.size("picks")) * length)
+        sides = picks.select("user_id", F.concat(F.flatten("picks.features"), padding).alias("features"))
+        with solver:
+            weighers = solver.inverse_times(movies, shared, sides, slots)
+            weighers = weighers.join(picks.select("user_id", F.col("picks.movie_id").alias("picks")), "user_id")
+            reasons = spool(solver.map_rows(movies, weighers, explain, _REASON))
 
     scored = reasons.withColumn("score", F.sum("tile_total").over(Window.partitionBy(PAIR))).drop("tile_total")
     return top_per_group(scored, PAIR, [F.round("contribution", COMPARED_PLACES).desc(), "because_movie_id"], n)
 
 
-def _explain_tile(users: pa.Table, movies: pa.Table, *, n: int) -> pa.Table:
-    movies = movies.sort_by("column_id")
-    movie_ids, vectors, reasons = movies["column_id"].to_numpy(), to_matrix(movies["features"]), []
-    for user_id, cells, picks, weighers in zip(
-        users["row_id"].to_pylist(), users["cells"], users["picks"].to_pylist(), to_matrix(users["features"])
-    ):
-        rated, _, strengths = (field.to_numpy() for field in cells.values.flatten())
-        liked, strengths = rated[strengths > 0], strengths[strengths > 0]
-        terms = weighers.reshape(-1, vectors.shape[1]) @ vectors[locate(movie_ids, liked)].T * strengths
-        for pick, contributions in zip(picks, terms):
-            for place, best in enumerate(np.lexsort((liked, -contributions.round(COMPARED_PLACES)))[:n]):
-                reasons.append((user_id, pick, liked[best], contributions[best], 0.0 if place else contributions.sum()))
-    return pa.table(dict(zip([*PAIR, "because_movie_id", "contribution", "tile_total"], map(list, zip(*reasons)))))
+def _explain_tile(users: pa.Table, movies: pa.Table, *, n: int, shared: np.ndarray) -> pa.Table:
+    """Users who bring no A⁻¹ x as `features` have all their cells here, and get it a stack at a time."""
+    movies, length, reasons = movies.sort_by("column_id"), len(shared), []
+    movie_ids, vectors = movies["column_id"].to_numpy(), to_matrix(movies["features"])
+    rated, weight, strength = (field.to_numpy() for field in pc.list_flatten(users["cells"]).flatten())
+    given = to_matrix(users["features"]).reshape(len(users), -1, length) if "features" in users.column_names else None
+    user_ids, pick_counts = users["row_id"].to_numpy(), pc.list_value_length(users["picks"]).to_numpy()
+    is_pick = np.arange(pick_counts.max()) < pick_counts[:, None]
+    picks = np.zeros(is_pick.shape, np.int64)
+    picks[is_pick] = pc.list_flatten(users["picks"]).to_numpy()
+
+    for stack, cells in stacks(pc.list_value_length(users["cells"]).to_numpy(), length):
+        # With the cells in order of their movies, a stable sort leaves ties to the smaller id.
+        cells = np.take_along_axis(cells, rated[cells].argsort(), axis=1)
+        partners, is_liked = vectors[locate(movie_ids, rated[cells])], strength[cells][:, None] > 0
+        if given is None:
+            lhs = shared + (partners * weight[cells][..., None]).mT @ partners
+            weighers = np.linalg.solve(lhs, vectors[locate(movie_ids, picks[stack])].mT).mT
+        else:
+            weighers = given[stack, : picks.shape[1]]
+        terms = weighers @ partners.mT * strength[cells][:, None]
+        ranked = np.where(is_liked, -terms.round(COMPARED_PLACES), np.inf).argsort(kind="stable")[..., :n]
+        user, slot, place = np.nonzero(is_pick[stack, :, None] & np.take_along_axis(is_liked, ranked, axis=2))
+        best, totals = ranked[user, slot, place], np.where(place, 0.0, terms.sum(axis=2)[user, slot])
+        ids = np.array([user_ids[stack[user]], picks[stack[user], slot], rated[cells[user, best]]], np.int64)
+        reasons.append((*ids, terms[user, slot, best], totals))
+    names = [*PAIR, "because_movie_id", "contribution", "tile_total"]
+    return pa.table(list(map(np.concatenate, zip(*reasons, strict=True))), names=names)

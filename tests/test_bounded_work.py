@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.models import als, alternation, evaluation, least_squares, row_solver, updates
+from reelwise.models import als, alternation, evaluation, explanations, least_squares, row_solver, updates
 from reelwise.operators import joins, splits
 from tests.brute_force import assert_same_vectors, vectors_of
 from tests.support import frame, rows_of
@@ -96,3 +96,13 @@ def test_continued_training_shuffles_the_users_once_and_equals_that_in_tiles(rat
     assert len(solves) == 1
     monkeypatch.setattr(alternation, "EQUATION_BYTES", 0)
     np.testing.assert_allclose(in_blocks, figures(), rtol=1e-9)
+
+
+def test_explanations_from_a_catalog_of_one_block_shuffle_no_matrices(spark, monkeypatch):
+    movies = frame(spark, "movie_factors", [(movie, [1.0, 0.0, 0.0, 0.0]) for movie in range(5)])
+    cells = frame(spark, "user_id long, movie_id long, weight double", [(1, 3, 2.0), (1, 2, 2.0), (1, 1, -1.0)])
+    lists = frame(spark, "user_id long, movie_1 long, score_1 double", [(1, 4, 0.5)])
+    parts = calls_of(monkeypatch, least_squares.Solver, "inverse_times")
+    reasons = rows_of(explanations.explain_lists(lists, cells, movies, settings=QUICK))
+    np.testing.assert_allclose(reasons, [(1, 4, 1, 2, 3 / 10.1, 6 / 10.1), (1, 4, 2, 3, 3 / 10.1, 6 / 10.1)])
+    assert not parts
