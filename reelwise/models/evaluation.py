@@ -38,7 +38,7 @@ def predict_both_sides(split_ratings: DataFrame, settings: AlsSettings = EXPLICI
     """Fit the explicit model on the training side, and predict every row that is no cold start."""
     split_ratings = spool(split_ratings)
     training, _ = sides(split_ratings)
-    return als.fit_explicit(training, settings).predict(split_ratings)
+    return als.fit_explicit(spread(training, *PAIR), settings).predict(split_ratings)
 
 
 def run_trials(split_ratings: DataFrame, candidates: Sequence[AlsSettings]) -> list[Trial]:

@@ -106,3 +106,13 @@ def test_explanations_from_a_catalog_of_one_block_shuffle_no_matrices(spark, mon
     reasons = rows_of(explanations.explain_lists(lists, cells, movies, settings=QUICK))
     np.testing.assert_allclose(reasons, [(1, 4, 1, 2, 3 / 10.1, 6 / 10.1), (1, 4, 2, 3, 3 / 10.1, 6 / 10.1)])
     assert not parts
+
+
+def test_the_explicit_model_is_fitted_in_small_blocks_and_equals_that_from_tiles(ratings, monkeypatch):
+    monkeypatch.setattr(alternation, "CELLS_PER_BLOCK", 60)
+    split, solves = splits.split_by_key(ratings), calls_of(monkeypatch, least_squares.Solver, "solve")
+    in_blocks = rows_of(evaluation.predict_both_sides(split, QUICK).drop("split"))
+    assert not solves
+    monkeypatch.setattr(alternation, "EQUATION_BYTES", 0)
+    in_tiles = rows_of(evaluation.predict_both_sides(split, QUICK).drop("split"))
+    np.testing.assert_allclose(in_blocks, in_tiles, rtol=0, atol=1e-4)
