@@ -116,3 +116,10 @@ def test_the_explicit_model_is_fitted_in_small_blocks_and_equals_that_from_tiles
     monkeypatch.setattr(alternation, "EQUATION_BYTES", 0)
     in_tiles = rows_of(evaluation.predict_both_sides(split, QUICK).drop("split"))
     np.testing.assert_allclose(in_blocks, in_tiles, rtol=0, atol=1e-4)
+
+
+@pytest.mark.parametrize("users", [10**6, 10**7, 10**8])
+def test_the_tiles_of_movies_stay_small_however_many_users_there_are(users):
+    grid = least_squares.grid_for(cells=60 * users, rows=4_000, columns=users, cores=12)
+    assert users / grid.column_blocks < 80_000 and 60 * users / grid.tile_count <= 2**21
+    assert least_squares.grid_for(cells=60 * users, rows=users, columns=4_000, cores=12).column_blocks == 1
