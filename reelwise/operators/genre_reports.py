@@ -3,26 +3,37 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.numbers import floor_div
+from reelwise.functions.numbers import bit_at, floor_div
 from reelwise.operators.catalog import movie_decades, movie_genres
 from reelwise.operators.joins import Lookup, join_lookup
+from reelwise.operators.ordering import with_position
 from reelwise.operators.totals import add_up, avg_rating, rating_totals, total_ratings
 
+_BIT = ["word", "bit"]
+
 
 def genre_decade_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Audience and mean stars per genre and release decade, and per genre under the decade 'all'."""
-    shelves = Lookup(movie_genres(movies).join(movie_decades(movies), "movie_id"))
     own_and_all = F.explode(F.array("decade", F.lit("all")))
+    shelves = Lookup(movie_genres(movies).join(movie_decades(movies), "movie_id").withColumn("decade", own_and_all))
     group = ["genre", "decade"]
 
-    rated_movies = shelves.join(rating_totals(ratings, "movie_id"), "movie_id").withColumn("decade", own_and_all)
-    totals = add_up(rated_movies, *group, unique_movies=F.count("*"))
-    # Distinct users do not add up over movies, so they alone are counted from the single ratings.
-    visits = shelves.join(ratings, "movie_id").withColumn("decade", own_and_all)
-    audiences = visits.groupBy(group).agg(F.count_distinct("user_id").alias("unique_users"))
+    totals = add_up(shelves.join(rating_totals(ratings, "movie_id"), "movie_id"), *group, unique_movies=F.count("*"))
+    audiences = _unique_users(ratings, shelves.rows, group)
     return totals.join(audiences, group).select(*group, total_ratings(), "unique_users", "unique_movies", avg_rating())
 
 
+def _unique_users(ratings: DataFrame, shelves: DataFrame, group: list[str]) -> DataFrame:
+    """Distinct users do not add up over movies. Each group is a bit, so a user needs one word for 64 groups."""
+    numbered = with_position(shelves.select(group).distinct(), group)
+    bits = Lookup(numbered.select(*group, floor_div(F.col("position"), 64), F.pmod("position", 64)).toDF(*group, *_BIT))
+    words = bits.join(shelves, group).groupBy("movie_id", "word").agg(F.bit_or(bit_at(F.col("bit"))).alias("bits"))
+    visited = join_lookup(ratings, words, "movie_id").groupBy("user_id", "word").agg(F.bit_or("bits").alias("bits"))
+    users_per_bit = F.array(*[F.sum(F.getbit("bits", F.lit(bit))) for bit in range(64)])
+    counts = visited.groupBy("word").agg(users_per_bit.alias("users"))
+    return counts.select("word", F.posexplode("users").alias("bit", "unique_users")).join(bits.hinted, _BIT)
+
+
 def user_groups(users: DataFrame) -> DataFrame:
     """Each user's distinct demographic groups as `attribute` and `value`: gender, age band and occupation."""
     described = users.select(

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.models import als, alternation, evaluation, explanations, least_squares, row_solver, updates
-from reelwise.operators import joins, splits
+from reelwise.operators import cleaning, genre_reports, joins, splits
 from tests.brute_force import assert_same_vectors, vectors_of
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 QUICK = als.AlsSettings(factors=4, iterations=2, regularization=0.1)
 
@@ -123,3 +123,14 @@ def test_the_tiles_of_movies_stay_small_however_many_users_there_are(users):
     grid = least_squares.grid_for(cells=60 * users, rows=4_000, columns=users, cores=12)
     assert users / grid.column_blocks < 80_000 and 60 * users / grid.tile_count <= 2**21
     assert least_squares.grid_for(cells=60 * users, rows=users, columns=4_000, cores=12).column_blocks == 1
+
+
+def test_the_audiences_of_many_genres_are_counted_without_a_row_per_user_and_genre(spark, ratings):
+    genres = {movie: [f"genre {number}" for number in range(9 * movie, 9 * movie + 20)] for movie in range(8)}
+    movies = frame(spark, "movies", [(movie, f"Film (19{movie}5)", "|".join(own)) for movie, own in genres.items()])
+    report, expected = genre_reports.genre_decade_ratings(ratings, cleaning.clean_movies(movies)), {}
+    for user, movie, *_ in rows_of(ratings):
+        for group in [(genre, decade) for genre in genres[movie] for decade in (f"19{movie}0", "all")]:
+            expected.setdefault(group, set()).add(user)
+    assert "count(distinct" not in physical_plan(report)
+    assert {row[:2]: row.unique_users for row in report.collect()} == {key: len(own) for key, own in expected.items()}
