@@ -9,6 +9,7 @@ per movie. These are summed across the shards and cut to the best few before any
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,21 @@ from reelwise.functions.vectors import locate
 from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.ordering import top_per_group, with_position
 from reelwise.operators.scoring import COMPARED_PLACES
+from reelwise.operators.spreading import spread
 from reelwise.operators.tiles import TILE, Grid, block_count, block_of, distribute, map_tiles
 from reelwise.schemas import LIKED_FROM, LIST_LENGTH, PAIR
 from reelwise.scratch import materialize
 from reelwise.session import core_count
 
-RATINGS_PER_SHARD = 2**24
+RATINGS_PER_SHARD = 2**22
 USERS_PER_SHARD = 2**19
 
 # A tile has at most the square of this many counts.
 MOVIES_PER_BLOCK = 4_096
 
+# The raters of a popular movie have rated nearly all of a shard, so their movies are counted in portions.
+RATINGS_AT_ONCE = 2**17
+
 # A movie is known by its slot within its block.
 _OVERLAP = np.dtype([("slot", "<u2"), ("shared_users", "<u4")])
 
@@ -45,7 +50,8 @@ def similar_movies(pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     shards = max(block_count(ratings, RATINGS_PER_SHARD), block_count(users, USERS_PER_SHARD))
     blocks = block_count(movies, MOVIES_PER_BLOCK, math.sqrt(2 * core_count(pairs.sparkSession) / shards))
 
-    by_shard = pairs.groupBy("movie_id", block_of("user_id", shards).alias("shard"))
+    sharded = pairs.select(*PAIR, block_of("user_id", shards).alias("shard"))
+    by_shard = spread(sharded, "movie_id", "shard", size=ratings).groupBy("movie_id", "shard")
     audiences = materialize(by_shard.agg(F.collect_set("user_id").alias("audience")))
     raters = audiences.groupBy("movie_id").agg(F.sum(F.size("audience")).cast("double").alias("raters"))
     slot = F.row_number().over(Window.partitionBy(block_of("movie_id", blocks)).orderBy("movie_id")) - 1
@@ -103,11 +109,14 @@ def popular_unseen(users: DataFrame, pairs: DataFrame, n: int = LIST_LENGTH) ->
 
 def best_overlaps(audiences: DataFrame, catalog: DataFrame, shards: int, blocks: int, n: int) -> DataFrame:
     """For each movie and block, the block's `n` most similar movies, their raters, and the users that they share."""
-    per_shard, summed = Grid(blocks, blocks, first_tile=F.col("shard") * blocks**2), Grid(blocks, blocks)
+    per_shard = Grid(blocks, blocks, first_tile=F.col("shard") * blocks**2)
     sides = per_shard.place_rows(audiences, "movie_id"), per_shard.place_columns(audiences, "movie_id")
-    movies, others = (distribute(side, shards * summed.tile_count) for side in sides)
+    movies, others = (distribute(side, shards * per_shard.tile_count) for side in sides)
     counts = map_tiles(movies, others, _count_overlaps, f"{TILE} int, movie_id bigint, overlaps binary")
-    counts = counts.withColumn(TILE, F.col(TILE) % summed.tile_count)
+    # Many shards need few blocks, so the sums get a grid of their own that keeps every core busy.
+    summed = Grid(max(blocks, math.ceil(core_count(catalog.sparkSession) / blocks)), blocks)
+    tile = block_of("movie_id", summed.row_blocks) * blocks + F.col(TILE) % blocks
+    counts = counts.withColumn(TILE, tile.cast("int"))
 
     def sum_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _sum_and_cut(batches, n)
@@ -121,14 +130,15 @@ def _count_overlaps(movies: pa.Table, others: pa.Table) -> pa.Table:
     # Turn the other block around: each user's movies become one run of `rated`.
     raters = pc.list_flatten(others["audience"]).to_numpy()
     by_user = np.argsort(raters)
-    rated = np.repeat(others["slot"].to_numpy(), pc.list_value_length(others["audience"]))[by_user]
-    users, run_starts, run_lengths = np.unique(raters[by_user], return_index=True, return_counts=True)
+    rated = np.repeat(others["slot"].to_numpy().astype(np.uint16), pc.list_value_length(others["audience"]))[by_user]
+    users, run_lengths = np.unique(raters, return_counts=True)
+    run_starts = np.cumsum(run_lengths) - run_lengths
 
-    packed = []
+    packed, slots = [], pc.max(others["slot"]).as_py() + 1
     for audience in movies["audience"]:
         runs = locate(users, audience.values.to_numpy())
         runs = runs[runs >= 0]
-        shared = np.bincount(rated[_run_positions(run_starts[runs], run_lengths[runs])])
+        shared = _count_in_runs(rated, run_starts[runs], run_lengths[runs], slots)
         overlaps = np.empty(np.count_nonzero(shared), _OVERLAP)
         overlaps["slot"], overlaps["shared_users"] = np.flatnonzero(shared), shared[shared > 0]
         packed.append(overlaps.tobytes())
@@ -168,6 +178,15 @@ def _largest(values: np.ndarray, count: int) -> np.ndarray:
     return np.concatenate([np.flatnonzero(values > lowest), np.flatnonzero(values == lowest)])[:count]
 
 
+def _count_in_runs(rated: np.ndarray, starts: np.ndarray, lengths: np.ndarray, slots: int) -> np.ndarray:
+    """How often each slot occurs within the runs of `rated`."""
+    counts = np.zeros(slots, np.int64)
+    cuts = np.searchsorted(np.cumsum(lengths), np.arange(0, lengths.sum(), RATINGS_AT_ONCE))
+    for first, last in pairwise([*cuts, len(lengths)]):
+        counts += np.bincount(rated[_run_positions(starts[first:last], lengths[first:last])], minlength=slots)
+    return counts
+
+
 def _run_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions within all the runs, one run after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -1,11 +1,12 @@
 """What a task holds and what a job shuffles stay in bounds as the ratings grow, and the results stay the same."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelwise.models import als, alternation, evaluation, explanations, least_squares, row_solver, updates
-from reelwise.operators import cleaning, genre_reports, joins, splits
+from reelwise.operators import audiences, cleaning, genre_reports, joins, splits
 from tests.brute_force import assert_same_vectors, vectors_of
 from tests.support import frame, physical_plan, rows_of
 
@@ -134,3 +135,12 @@ def test_the_audiences_of_many_genres_are_counted_without_a_row_per_user_and_gen
             expected.setdefault(group, set()).add(user)
     assert "count(distinct" not in physical_plan(report)
     assert {row[:2]: row.unique_users for row in report.collect()} == {key: len(own) for key, own in expected.items()}
+
+
+def test_the_overlaps_of_a_popular_movie_are_counted_in_portions(monkeypatch):
+    slots, everyone = list(range(12)), np.arange(40_000)
+    movies = pa.table({"tile": [0] * 12, "movie_id": slots, "slot": slots, "audience": [everyone] * 12})
+    portions = calls_of(monkeypatch, audiences, "_run_positions")
+    for packed in audiences._count_overlaps(movies, movies)["overlaps"].to_pylist():
+        assert np.frombuffer(packed, audiences._OVERLAP).tolist() == [(slot, 40_000) for slot in slots]
+    assert max(lengths.sum() for _, lengths in portions) < 150_000
