@@ -8,6 +8,7 @@ from reelwise.operators.cleaning import TYPED_COLUMNS, is_complete
 from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.segments import segment_users, user_features
 from reelwise.operators.splits import sides, split_by_key
+from reelwise.operators.spreading import spread
 from reelwise.operators.totals import add_up, avg_rating, rating_totals
 from reelwise.schemas import PAIR
 from reelwise.scratch import spool
@@ -62,7 +63,7 @@ def predict_with_offsets(ratings: DataFrame, iterations: int = 5, damping: float
     The offsets are fitted in turn on the training pairs. `damping` adds that many imaginary
     average ratings to each id, which keeps the offsets of rarely seen ids near 0.
     """
-    training, test = sides(spool(split_by_key(rating_totals(ratings, *PAIR))))
+    training, test = sides(spool(split_by_key(rating_totals(spread(ratings, *PAIR), *PAIR))))
     mean = _overall_mean(training)
 
     def offsets(pairs: DataFrame, key: str, other_offset: Column) -> Lookup:
@@ -70,11 +71,17 @@ def predict_with_offsets(ratings: DataFrame, iterations: int = 5, damping: float
         offset = F.sum(residual) / (F.sum("rating_count") + damping)
         return Lookup(pairs.groupBy(key).agg(offset.alias(f"{key}_offset")))
 
-    movies = offsets(training, "movie_id", F.lit(0.0))
-    users = offsets(movies.join(training, "movie_id"), "user_id", F.col("movie_id_offset"))
-    for _ in range(iterations - 1):
-        movies = offsets(users.join(training, "user_id"), "movie_id", F.col("user_id_offset"))
-        users = offsets(movies.join(training, "movie_id"), "user_id", F.col("movie_id_offset"))
+    # A user has at most one pair per movie. Kept by user, the pairs stay in place and only offsets are shuffled.
+    by_user = spread(training, "user_id").sortWithinPartitions("user_id").persist()
+    try:
+        movies = offsets(by_user, "movie_id", F.lit(0.0))
+        users = offsets(movies.join(by_user, "movie_id"), "user_id", F.col("movie_id_offset"))
+        for _ in range(iterations - 1):
+            with_user_offsets = by_user.join(users.rows.hint("shuffle_hash"), "user_id")
+            movies = offsets(with_user_offsets, "movie_id", F.col("user_id_offset"))
+            users = offsets(movies.join(by_user, "movie_id"), "user_id", F.col("movie_id_offset"))
+    finally:
+        by_user.unpersist()
 
     prediction = mean + F.zeroifnull("movie_id_offset") + F.zeroifnull("user_id_offset")
     return users.join(movies.join(test, "movie_id", "left"), "user_id", "left").select(

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.models import als, alternation, evaluation, explanations, least_squares, row_solver, updates
+from reelwise.models import als, alternation, baselines, evaluation, explanations, least_squares, row_solver, updates
 from reelwise.operators import audiences, cleaning, genre_reports, joins, splits
 from tests.brute_force import assert_same_vectors, vectors_of
 from tests.support import frame, physical_plan, rows_of
@@ -144,3 +144,11 @@ def test_the_overlaps_of_a_popular_movie_are_counted_in_portions(monkeypatch):
     for packed in audiences._count_overlaps(movies, movies)["overlaps"].to_pylist():
         assert np.frombuffer(packed, audiences._OVERLAP).tolist() == [(slot, 40_000) for slot in slots]
     assert max(lengths.sum() for _, lengths in portions) < 150_000
+
+
+def test_more_iterations_of_offsets_do_not_shuffle_the_ratings_more_often(ratings, as_if_large, monkeypatch):
+    salted_joins = calls_of(monkeypatch, joins, "_HotKeys")
+    baselines.predict_with_offsets(ratings, iterations=1)
+    once = len(salted_joins)
+    baselines.predict_with_offsets(ratings, iterations=2)
+    assert [keys for _, keys in salted_joins[once:]].count(["user_id"]) == 1
