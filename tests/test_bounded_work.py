@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.jobs import incremental
 from reelwise.models import als, alternation, baselines, evaluation, explanations, least_squares, row_solver, updates
 from reelwise.operators import audiences, cleaning, genre_reports, joins, splits
 from tests.brute_force import assert_same_vectors, vectors_of
@@ -152,3 +153,7 @@ def test_more_iterations_of_offsets_do_not_shuffle_the_ratings_more_often(rating
     once = len(salted_joins)
     baselines.predict_with_offsets(ratings, iterations=2)
     assert [keys for _, keys in salted_joins[once:]].count(["user_id"]) == 1
+
+
+def test_the_latest_ratings_are_sorted_only_after_they_are_dealt_out(ratings):
+    assert "Sort" not in physical_plan(incremental.LatestRatings._winners(ratings)).split("Exchange")[-1]
