@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.jobs import incremental
+from reelwise.jobs import full_run, incremental
 from reelwise.models import als, alternation, baselines, evaluation, explanations, least_squares, row_solver, updates
 from reelwise.operators import audiences, cleaning, genre_reports, joins, splits
+from reelwise.sources.delivery import Delivery
 from tests.brute_force import assert_same_vectors, vectors_of
 from tests.support import frame, physical_plan, rows_of
 
@@ -157,3 +158,12 @@ def test_more_iterations_of_offsets_do_not_shuffle_the_ratings_more_often(rating
 
 def test_the_latest_ratings_are_sorted_only_after_they_are_dealt_out(ratings):
     assert "Sort" not in physical_plan(incremental.LatestRatings._winners(ratings)).split("Exchange")[-1]
+
+
+def test_a_full_run_stores_user_vectors_once(spark, ratings, user_checkpoints, database, tmp_path):
+    (tmp_path / "ratings.dat").write_text("\n".join("::".join(map(str, row)) for row in rows_of(ratings)))
+    (tmp_path / "movies.dat").write_text("1::Film (1995)::Drama")
+    (tmp_path / "users.dat").write_text("\n")
+    dashboard = full_run.files_to_dashboard(Delivery(spark, str(tmp_path)), database, settings=QUICK)
+    assert dashboard.top_picks().where("movie_id IS NOT NULL").count() == 90
+    assert len(user_checkpoints) == 1
