@@ -45,8 +45,9 @@ def run_trials(split_ratings: DataFrame, candidates: Sequence[AlsSettings]) -> l
     """Try each setting on the same split, next to predicting the mean training rating. The best comes first."""
     training, test = sides(spool(split_ratings))
     mean, test_rows = training.agg(F.avg("rating")).first()[0], test.count()
+    by_pair, most_factors = spread(training, *PAIR), max((settings.factors for settings in candidates), default=0)
 
-    with als.explicit_trainer(training) as fit, ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with als.explicit_trainer(by_pair, most_factors) as fit, ThreadPoolExecutor(CONCURRENT_FITS) as pool:
 
         @inheritable_thread_target(split_ratings.sparkSession)
         def run(settings: AlsSettings) -> Trial:

@@ -167,3 +167,10 @@ def test_a_full_run_stores_user_vectors_once(spark, ratings, user_checkpoints, d
     dashboard = full_run.files_to_dashboard(Delivery(spark, str(tmp_path)), database, settings=QUICK)
     assert dashboard.top_picks().where("movie_id IS NOT NULL").count() == 90
     assert len(user_checkpoints) == 1
+
+
+def test_trials_share_one_layout_that_is_sized_for_their_longest_vectors(ratings, user_checkpoints, monkeypatch):
+    layouts = calls_of(monkeypatch, als, "alternating")
+    trials = evaluation.run_trials(splits.split_by_key(ratings), [QUICK, als.AlsSettings(12, 2, 0.1)])
+    assert [length for _, _, length in layouts] == [12]
+    assert len(user_checkpoints) == len(trials) == 2
