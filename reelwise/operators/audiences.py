@@ -39,6 +39,9 @@ RATINGS_AT_ONCE = 2**17
 # A movie is known by its slot within its block.
 _OVERLAP = np.dtype([("slot", "<u2"), ("shared_users", "<u4")])
 
+# About half of the pairs are liked and vote for a handful of neighbours. This only sizes the tasks.
+_VOTES_PER_PAIR = 3
+
 
 def similar_movies(pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """For each movie, the `n` whose audiences overlap most with its own, by the cosine of the two audiences.
@@ -75,11 +78,17 @@ def neighbour_recommendations(ratings: DataFrame, neighbours: DataFrame, n: int
     links = neighbours.select("movie_id", F.col("similar_movie_id").alias("candidate"), "similarity")
     links = Lookup(links.withColumn("reason", F.row_number().over(closest_first)))
 
-    votes = links.join(ratings.where(F.col("rating") >= LIKED_FROM).select(PAIR).distinct(), "movie_id")
-    # A rated movie takes part with reason 0, which beats all others and marks it as seen.
-    rated = ratings.select("user_id", F.col("movie_id").alias("candidate"), F.lit(0).alias("reason"))
+    # A rated movie votes for itself with reason 0, which beats all others and marks it as seen.
+    itself = links.rows.select(F.col("candidate").alias("movie_id"), "candidate", F.lit(0).alias("reason")).distinct()
+    ballots = Lookup(links.rows.unionByName(itself, allowMissingColumns=True))
+
+    # A user has at most one pair per movie. Dealt out by user, the pairs' votes are cast, summed and ranked in place.
+    size, is_liked = ratings.count(), F.col("rating") >= LIKED_FROM
+    pairs = spread(ratings.select(*PAIR, is_liked.alias("liked")), *PAIR, size=size)
+    pairs = spread(pairs.groupBy(PAIR).agg(F.max("liked").alias("liked")), "user_id", size=size * _VOTES_PER_PAIR)
     candidates = (
-        votes.unionByName(rated, allowMissingColumns=True)
+        ballots.join(pairs, "movie_id", skewed_like=ratings)
+        .where(F.col("liked") | (F.col("reason") == 0))
         .groupBy("user_id", "candidate")
         .agg(F.sum("similarity").alias("score"), F.min("reason").alias("reason"))
         .where(F.col("reason") > 0)

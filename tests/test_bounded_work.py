@@ -1,5 +1,7 @@
 """What a task holds and what a job shuffles stay in bounds as the ratings grow, and the results stay the same."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -174,3 +176,9 @@ def test_trials_share_one_layout_that_is_sized_for_their_longest_vectors(ratings
     trials = evaluation.run_trials(splits.split_by_key(ratings), [QUICK, als.AlsSettings(12, 2, 0.1)])
     assert [length for _, _, length in layouts] == [12]
     assert len(user_checkpoints) == len(trials) == 2
+
+
+def test_votes_for_neighbours_are_summed_without_being_shuffled(spark, ratings):
+    neighbours = frame(spark, "movie_id long, similar_movie_id long, similarity double", [(1, 2, 0.5), (3, 2, 0.25)])
+    plan = physical_plan(audiences.neighbour_recommendations(ratings, neighbours))
+    assert not re.search(r"hashpartitioning\(user_id#\w+, candidate", plan)
