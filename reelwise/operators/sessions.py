@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import floor_div
+from reelwise.operators.spreading import spread
 from reelwise.schemas import RATING_COLUMNS
 
 SESSION_GAP_SECONDS = 1_800
@@ -21,31 +22,35 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataF
 
     The ratings must be complete; exact copies count once.
     """
-    slotted = ratings.select(RATING_COLUMNS).distinct().withColumn("slot", floor_div(F.col("ts"), gap + 1))
+    size, slot = ratings.count(), floor_div(F.col("ts"), gap + 1).alias("slot")
+    slotted = spread(ratings.select(*RATING_COLUMNS, slot), "user_id", "slot", size=size).distinct()
     totals = F.count("*").alias("count"), F.sum("rating").alias("sum")
     contents = F.struct(*totals, F.collect_set("movie_id").alias("ids"))
     slots = slotted.groupBy("user_id", "slot").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), contents.alias("contents")
     )
+    slots = spread(slots.withColumn("span", floor_div(F.col("slot"), SLOTS_PER_SPAN)), "user_id", "span", size=size)
     # A slot's totals travel on with its first movie.
     movies = _number_sessions(slots, gap).select("*", F.posexplode("contents.ids").alias("position", "movie_id"))
     count, stars = (F.sum(F.when(F.col("position") == 0, F.col("contents")[name])) for name in ("count", "sum"))
-    return movies.groupBy("user_id", "session_no").agg(
+    # However long a session is, it leaves each of its spans with at most one row per movie.
+    movies = movies.groupBy("user_id", "span", "session_no", "movie_id").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), count.alias("count"), stars.alias("sum")
+    )
+    by_session = spread(movies, "user_id", "session_no", size=size).groupBy("user_id", "session_no")
+    return by_session.agg(
         F.min("first_ts").alias("start_ts"),
         F.max("last_ts").alias("end_ts"),
-        count.alias("total_ratings"),
+        F.sum("count").alias("total_ratings"),
         F.count_distinct("movie_id").alias("unique_movies"),
-        (stars / count).alias("avg_rating"),
+        (F.sum("sum") / F.sum("count")).alias("avg_rating"),
     )
 
 
 def _number_sessions(slots: DataFrame, gap: int) -> DataFrame:
     within_span = Window.partitionBy("user_id", "span").orderBy("slot")
-    slots = (
-        slots.withColumn("span", floor_div(F.col("slot"), SLOTS_PER_SPAN))
-        .withColumn("opens", _pause_before(within_span) > gap)
-        .withColumn("pauses", F.count_if("opens").over(within_span))
-    )
+    slots = slots.withColumn("opens", _pause_before(within_span) > gap)
+    slots = slots.withColumn("pauses", F.count_if("opens").over(within_span))
 
     across_spans = Window.partitionBy("user_id").orderBy("span")
     sessions_so_far = F.sum(F.col("opens").cast("int") + F.col("pauses")).over(across_spans)

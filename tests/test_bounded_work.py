@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.jobs import full_run, incremental
 from reelwise.models import als, alternation, baselines, evaluation, explanations, least_squares, row_solver, updates
-from reelwise.operators import audiences, cleaning, genre_reports, joins, splits
+from reelwise.operators import audiences, cleaning, genre_reports, joins, sessions, splits, spreading
 from reelwise.sources.delivery import Delivery
 from tests.brute_force import assert_same_vectors, vectors_of
 from tests.support import frame, physical_plan, rows_of
@@ -182,3 +182,11 @@ def test_votes_for_neighbours_are_summed_without_being_shuffled(spark, ratings):
     neighbours = frame(spark, "movie_id long, similar_movie_id long, similarity double", [(1, 2, 0.5), (3, 2, 0.25)])
     plan = physical_plan(audiences.neighbour_recommendations(ratings, neighbours))
     assert not re.search(r"hashpartitioning\(user_id#\w+, candidate", plan)
+
+
+def test_sessions_get_more_tasks_as_the_ratings_grow(ratings, monkeypatch):
+    expected = rows_of(sessions.rating_sessions(ratings))
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 15)
+    found = sessions.rating_sessions(ratings)
+    assert "Aggregate" not in physical_plan(found).split("Exchange")[-1]
+    assert rows_of(found) == expected and found.rdd.getNumPartitions() >= 315 / 15
