@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from reelwise.functions.names import all_columns, quoted, unused_name
 from reelwise.functions.numbers import bit_at
+from reelwise.operators import spreading
 from reelwise.scratch import materialize
 from reelwise.session import core_count, task_count
 
@@ -66,6 +67,10 @@ class Lookup:
         salted = hot_keys.with_slices(facts, salt).withColumn(salt, F.pmod(_row_hash(facts), F.col(salt)))
         copies = hot_keys.with_slices(self.rows, salt)
         copies = copies.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
+        if hot_keys.total > spreading.ROWS_PER_TASK:
+            # Spark would shuffle both sides again if they had fewer partitions than its own setting.
+            size = max(hot_keys.total, task_count(facts.sparkSession) * spreading.ROWS_PER_TASK)
+            salted, copies = (spreading.spread(side, *keys, salt, size=size) for side in (salted, copies))
         return salted.join(copies, [*keys, salt], how).drop(salt)
 
     def screen(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,7 +129,8 @@ class _HotKeys:
         slices = SLICES_PER_TASK * task_count(table.sparkSession)
         counts = table.select(self._hash.alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count"), "key").limit(slices).collect())
-        per_slice = largest.pop(None, 0) / slices
+        self.total = largest.pop(None, 0)
+        per_slice = self.total / slices
         hot = {key: math.ceil(count / per_slice) for key, count in largest.items() if count > per_slice}
         columns = {"key": pa.array(hot.keys(), pa.int64()), "slices": pa.array(hot.values(), pa.int32())}
         self._slices = table.sparkSession.createDataFrame(pa.table(columns))

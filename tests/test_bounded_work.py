@@ -190,3 +190,11 @@ def test_sessions_get_more_tasks_as_the_ratings_grow(ratings, monkeypatch):
     found = sessions.rating_sessions(ratings)
     assert "Aggregate" not in physical_plan(found).split("Exchange")[-1]
     assert rows_of(found) == expected and found.rdd.getNumPartitions() >= 315 / 15
+
+
+def test_a_join_with_a_large_lookup_gets_more_tasks_as_the_facts_grow(ratings, as_if_large, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 15)
+    anchors = ratings.groupBy("user_id").agg(F.min("movie_id").alias("anchor"))
+    joined = joins.join_lookup(ratings, anchors, "user_id")
+    assert rows_of(joined) == rows_of(ratings.join(anchors, "user_id"))
+    assert joined.rdd.getNumPartitions() >= 315 / 15
