@@ -26,6 +26,8 @@ def sliced_udf(compute: Callable[..., pa.Array], result_type: str, limit: int |
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in _row_slices(columns[0], limit):
                 yield compute(*(column[rows] for column in columns))
+            # Python workers outlive their tasks, and Arrow's allocator would keep the most that any step has needed.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute_slices, result_type)
 

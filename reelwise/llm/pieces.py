@@ -22,8 +22,8 @@ from reelwise.llm.piece_vocabulary import PieceVocabulary
 SAMPLES = 3
 ALPHA = 0.5
 
-# The texts of one lattice share the work on their common words.
-TEXT_BYTES_PER_LATTICE = 2 * 2**20
+# The texts of one lattice share the work on their common words. Sampling takes about a hundred times their size.
+TEXT_BYTES_PER_LATTICE = 2**19
 
 _SAMPLE = "struct<ids: array<int>, log_prob: double, perturbed: double, log_inclusion: double, lossless: boolean>"
 

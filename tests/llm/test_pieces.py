@@ -1,12 +1,14 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from reelwise.llm import queries
+from reelwise.llm import pieces, queries
 from reelwise.llm.corpus import read_table, tokenizer_path
 from reelwise.llm.piece_vocabulary import PieceVocabulary
 from reelwise.llm.pieces import decode_pieces, sample_segmentations
@@ -92,3 +94,14 @@ def test_sentencepiece_itself_decodes_the_query_result(spark, small_sample, mode
     rows = result.collect()
     assert len({(row.doc_id, *row.ids) for row in rows}) == len(rows) == 3 * len(docs)
     assert all(model.decode(row.ids) == docs[row.doc_id].text for row in rows)
+
+
+def test_sampling_a_full_lattice_takes_little_memory(model_file):
+    vocabulary, text = PieceVocabulary(model_file), "the quick brown fox jumps over a lazy dog " * 200
+    texts = pa.array([text] * (pieces.TEXT_BYTES_PER_LATTICE // len(text)))
+    tracemalloc.start()
+    try:
+        pieces._sample(vocabulary, texts, np.arange(len(texts), dtype=np.uint64), pieces.SAMPLES, pieces.ALPHA)
+        assert tracemalloc.get_traced_memory()[1] < 48 * 2**20
+    finally:
+        tracemalloc.stop()
