@@ -41,7 +41,10 @@ def test_segmentations_and_their_entropy_are_those_of_sentencepiece(spark, model
     assert sorted(sample.ids for sample in samples) == sorted(model.nbest_encode_as_ids(text, 500))
     assert max(samples, key=lambda sample: sample.log_prob).ids == model.encode(text)
     entropy = -sum(math.exp(sample.log_prob) * sample.log_prob for sample in samples)
-    assert entropy == pytest.approx(model.calculate_entropy(text, alpha), rel=1e-4)
+    weights = [math.exp(alpha * sum(map(model.get_score, ids))) for ids in model.nbest_encode_as_ids(text, 500)]
+    chances = [weight / sum(weights) for weight in weights]
+    assert len(weights) < 500
+    assert entropy == pytest.approx(-sum(chance * math.log(chance) for chance in chances), rel=1e-4)
 
 
 def test_a_character_outside_the_vocabulary_is_one_unknown_piece(spark, model_file):
