@@ -23,6 +23,7 @@ from reelwise.functions.vectors import to_lists, to_matrix
 from reelwise.models import least_squares
 from reelwise.models.least_squares import PART, SOLUTION, Solver, as_parts, solve_sorted_parts
 from reelwise.models.row_solver import RowSolver, stacks
+from reelwise.operators.bundles import BUNDLE, bundled, unbundled
 from reelwise.operators.tiles import TILE, block_count, block_of
 from reelwise.scratch import RELEASE_SHUFFLES, materialize
 from reelwise.session import core_count, temporary_settings
@@ -40,6 +41,7 @@ FEWEST_USERS_PER_UNKNOWN = 0.5
 
 _ROWS_AT_ONCE = 384
 _NUMBER_TYPES = {"float": np.float32, "double": np.float64}
+_CELL = np.dtype([("user_id", "<i8"), ("movie_id", "<i8"), ("weight", "<f8"), ("target", "<f8"), ("ratings", "<i8")])
 
 # Blocks and equations are wide rows, of which Python should be handed only a few at a time.
 _SHORT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
@@ -127,8 +129,8 @@ def alternating(cells: DataFrame, movie_count: int, length: int) -> Iterator[Alt
     per_task = max(block_count(cell_count, CELLS_PER_BLOCK * tasks), block_count(user_count, USERS_PER_BLOCK * tasks))
     # A user has at most one cell per movie, so even the heaviest adds little to a block.
     placed = cells.withColumn(TILE, block_of("user_id", tasks * per_task).cast("int"))
-    by_block = placed.repartitionById(tasks * per_task, TILE).groupBy(TILE)
-    blocks = by_block.applyInArrow(_pack, f"{TILE} int, data binary").repartitionById(tasks, TILE).persist()
+    by_block = bundled(placed, _CELL).repartitionById(tasks, TILE).groupBy(TILE)
+    blocks = by_block.applyInArrow(_pack, f"{TILE} int, data binary").persist()
     try:
         blocks.count()
         with temporary_settings(cells.sparkSession, RELEASE_SHUFFLES | _SHORT_BATCHES):
@@ -137,10 +139,11 @@ def alternating(cells: DataFrame, movie_count: int, length: int) -> Iterator[Alt
         blocks.unpersist()
 
 
-def _pack(cells: pa.Table) -> pa.Table:
+def _pack(bundles: pa.Table) -> pa.Table:
     """A block as one row of arrays: totals per user, totals per movie, and the cells user by user."""
+    cells = unbundled(bundles[BUNDLE], _CELL)
     (user_ids, user), (movie_ids, movie) = _numbered(cells["user_id"]), _numbered(cells["movie_id"])
-    order, ratings, data = np.argsort(user, kind="stable"), cells["ratings"].to_numpy(), io.BytesIO()
+    order, ratings, data = np.argsort(user, kind="stable"), cells["ratings"], io.BytesIO()
     np.savez(
         data,
         user_ids=user_ids,
@@ -149,15 +152,15 @@ def _pack(cells: pa.Table) -> pa.Table:
         movie_ids=movie_ids,
         movie_ratings=np.bincount(movie, ratings).astype(np.int64),
         movie=movie[order],
-        weight=_narrowed(cells["weight"].to_numpy()[order]),
-        target=_narrowed(cells["target"].to_numpy()[order]),
+        weight=_narrowed(cells["weight"][order]),
+        target=_narrowed(cells["target"][order]),
     )
-    return pa.table({TILE: cells[TILE][:1], "data": [data.getvalue()]})
+    return pa.table({TILE: bundles[TILE][:1], "data": [data.getvalue()]})
 
 
-def _numbered(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids, and each id's position among them in as few bytes as will do."""
-    encoded = ids.combine_chunks().dictionary_encode()
+    encoded = pa.array(ids).dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
 
 

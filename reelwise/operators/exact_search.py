@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import locate, to_matrix, unit_rows
+from reelwise.operators.bundles import BUNDLE, bundled, unbundled
 from reelwise.operators.joins import restrict
 from reelwise.operators.ordering import top_per_group
 from reelwise.operators.tiles import TILE, Grid, block_count, distribute, map_tiles
@@ -25,6 +26,7 @@ ITEMS_PER_TILE = 16_384
 
 _SCORES_AT_ONCE = 2**19
 _MATCH_COLUMNS = ["query_id", "rank", "item_id", "score"]
+_MASK = np.dtype([("query_id", "<i8"), ("item_id", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,9 @@ def match_in_tiles(
 ) -> DataFrame:
     """The best matches of each query within each of its tiles."""
     vectors = grid.place_rows(queries, "query_id").select(TILE, "query_id", "features")
-    masks = grid.place_cells(excluded, "query_id", "item_id").select(TILE, "query_id", "item_id")
+    masks = grid.place_cells(excluded, "query_id", "item_id").select(TILE, "query_id", "item_id").dropna()
     # Spark converts a long run of null arrays to Arrow in quadratic time, but not one of empty arrays.
-    masks = (masks if search.tidy else masks.distinct()).withColumn("features", F.array())
+    masks = bundled(masks if search.tidy else masks.distinct(), _MASK).withColumn("features", F.array())
     return map_tiles(
         distribute(vectors.unionByName(masks, allowMissingColumns=True), tile_count),
         distribute(grid.place_columns(items, "item_id").select(TILE, "item_id", "features"), tile_count),
@@ -84,8 +86,7 @@ def merge_matches(matches: DataFrame, n: int) -> DataFrame:
 
 
 def _match_tile(left: pa.Table, items: pa.Table, *, n: int, cosine: bool, places: int | None) -> pa.Table:
-    is_mask = pc.is_valid(left["item_id"])
-    queries, masks = left.filter(pc.invert(is_mask)).sort_by("query_id"), left.filter(is_mask)
+    queries = left.filter(pc.is_null(left[BUNDLE])).sort_by("query_id")
     if not len(queries):
         return pa.table({})
     items = items.sort_by("item_id")
@@ -94,7 +95,8 @@ def _match_tile(left: pa.Table, items: pa.Table, *, n: int, cosine: bool, places
     if cosine:
         query_matrix, item_matrix = unit_rows(query_matrix), unit_rows(item_matrix)
 
-    rows, columns = locate(query_ids, masks["query_id"].to_numpy()), locate(item_ids, masks["item_id"].to_numpy())
+    masks = unbundled(left[BUNDLE].drop_null(), _MASK)
+    rows, columns = locate(query_ids, masks["query_id"]), locate(item_ids, masks["item_id"])
     masked = np.sort((rows * len(items) + columns)[(rows >= 0) & (columns >= 0)])
     best, compared = _best_columns(query_matrix, item_matrix, masked, min(n, len(items)), places)
 

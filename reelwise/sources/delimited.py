@@ -21,6 +21,9 @@ CORRUPT_RECORD = "corrupt_record"
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
+# One task reads a compressed file whole, so it has to be of bounded size.
+LINES_PER_COMPRESSED_FILE = 2**19
+
 
 def read_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """The non-blank lines of a file or a folder of files, as the column `line`."""
@@ -31,12 +34,13 @@ def read_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFra
     return spark.read.text(path).select(text.alias("line")).where(~fields.is_blank(F.col("line")))
 
 
-def write_lines(lines: DataFrame, path: str, encoding: str = UTF_8) -> None:
+def write_lines(lines: DataFrame, path: str, encoding: str = UTF_8, compressed: bool = False) -> None:
     """Write the column `line` to a new folder of text files. ISO-8859-1 turns what it lacks into '?'."""
     text = F.col("line")
     if encoding == LATIN_1:
         text = F.regexp_replace(text, r"[^\x00-\xFF]", "?")
-    lines.select(F.encode(text, encoding).cast("string")).write.text(path)
+    options = {"compression": "gzip", "maxRecordsPerFile": LINES_PER_COMPRESSED_FILE} if compressed else {}
+    lines.select(F.encode(text, encoding).cast("string")).write.options(**options).text(path)
 
 
 def parse_lines(lines: DataFrame, schema: StructType, separator: str = SEPARATOR) -> DataFrame:

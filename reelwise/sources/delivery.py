@@ -52,8 +52,9 @@ class Delivery:
 def restore_delivery(
     export: Export, sources: Sequence[str] = SOURCES, folder: str | None = None, catalog_encoding: str = delimited.UTF_8
 ) -> Delivery:
-    """Write the files that an export has archived to a new `folder`, by default below the shared one."""
+    """Write the files that an export has archived to a new `folder`, or else compressed below the shared one."""
     delivery = Delivery(export.spark, folder or new_scratch_folder(export.spark, "delivery"), catalog_encoding)
     for source in sources:
-        delimited.write_lines(export.read(LINE_TABLES[source]), delivery.path(source), delivery.encoding(source))
+        lines = export.read(LINE_TABLES[source])
+        delimited.write_lines(lines, delivery.path(source), delivery.encoding(source), compressed=not folder)
     return delivery
