@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from reelwise.functions.names import quoted
+
 SESSION_CATALOG = "spark_catalog"
 
 
@@ -23,6 +25,13 @@ def database_location(spark: SparkSession, namespace: str) -> str | None:
     return dict(spark.sql(f"DESCRIBE DATABASE {namespace}").collect()).get("Location")
 
 
+def table_names(spark: SparkSession, namespace: str) -> list[str]:
+    """The tables of a database, but not its views."""
+    # `listTables` can fail while another thread drops a temporary view. Such views have no namespace.
+    listed = [row.tableName for row in spark.sql(f"SHOW TABLES IN {namespace}").collect() if row.namespace]
+    return [name for name in listed if table_type(spark, f"{namespace}.{quoted(name)}") in ("EXTERNAL", "MANAGED")]
+
+
 def table_type(spark: SparkSession, name: str) -> str | None:
     """'EXTERNAL', 'MANAGED' or 'VIEW', or None for an unknown name."""
     return _describe(spark, name).get("Type")

@@ -103,9 +103,9 @@ class Database:
 
     def tables(self) -> list[str]:
         """The names of the tables, but not views, including any that a new session's catalog has yet to learn."""
-        listed = self.spark.catalog.listTables(self.namespace)
+        listed = catalog.table_names(self.spark, self.namespace)
         released = (name for name in self._folder.names(".") if _PLAIN_NAME.fullmatch(name) and self._current(name))
-        return sorted({table.name for table in listed if table.tableType in ("EXTERNAL", "MANAGED")}.union(released))
+        return sorted({*listed, *released})
 
     def exists(self, table: str) -> bool:
         """Whether the table can be read."""
