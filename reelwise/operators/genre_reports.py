demographic_genre_ratings: sum each user's genres once

Symptom: CPU and shuffle grew faster than the ratings, with a jump once the users were too many to broadcast.
Evidence: A user's ratings lay in every task, so summing before the shuffle left 9.0M rows of 8.8M and took half the CPU. Past the broadcast limit, the search for hot users also computed all totals a second time.
Fix: Compute the totals per user and genre once, from ratings gathered by user, and store them for the join. Spark splits a hot user's bucket over several tasks.
Effect: at 1 GB of input CPU 947 -> 646 s, shuffle 6.25 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.84 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1007 -> 638 MB; at 6 GB of input CPU 5129 -> 2759 s, shuffle 43.75 -> 22.21 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 5.30 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1059 -> 617 s, shuffle 5.85 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.80 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 973 -> 638 MB.

@@ -8,6 +8,11 @@ from reelwise.operators.catalog import movie_decades, movie_genres
 from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.ordering import with_position
 from reelwise.operators.totals import add_up, avg_rating, rating_totals, total_ratings
+from reelwise.scratch import spool
+from reelwise.session import task_count
+
+# Spark packs small buckets into one task at no cost, whereas cutting a large one scatters its users again.
+USER_BUCKETS_PER_TASK = 8
 
 _BIT = ["word", "bit"]
 
@@ -47,12 +52,24 @@ def user_groups(users: DataFrame) -> DataFrame:
 
 def demographic_genre_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Audience and mean stars per demographic group and genre."""
-    memberships = join_lookup(_user_genre_totals(ratings, movies), user_groups(users), "user_id")
+    # A join with too many users to broadcast reads the totals twice, the first time to size its tasks.
+    user_totals = spool(_user_genre_totals(_gathered_by_user(ratings), movies))
+    memberships = join_lookup(user_totals, user_groups(users), "user_id")
     group = ["attribute", "value", "genre"]
     totals = add_up(memberships, *group, unique_users=F.count("*"))
     return totals.select(*group, total_ratings(), "unique_users", avg_rating())
 
 
+def _gathered_by_user(ratings: DataFrame) -> DataFrame:
+    """Each user's ratings side by side, so that a task can sum them before they become a shuffled row per genre.
+
+    Scattered over the tasks, ever fewer of them meet as the table grows. Spark splits the bucket of a hot user.
+    """
+    buckets = USER_BUCKETS_PER_TASK * task_count(ratings.sparkSession)
+    bucket = F.pmod(F.xxhash64("user_id"), buckets).alias("bucket")
+    return ratings.select(bucket, "user_id", "movie_id", "rating").hint("rebalance", buckets, "bucket")
+
+
 def user_genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's genres, most rated first, with their mean stars and their share of all the user's ratings."""
     activity = ratings.groupBy("user_id").agg(F.count("*").alias("all_ratings"))

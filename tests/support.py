@@ -1,6 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -69,6 +71,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's counters for each stage that ran within it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    planned = map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    stages.extend(stage for stage in planned if stage.numCompleteTasks())
+    assert stages
+
+
 def damage(*files: Path) -> None:
     """Deliberately corrupt data files, so that whoever reads one fails."""
     assert files
