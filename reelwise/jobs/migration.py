@@ -1,13 +1,18 @@
 """Copying a whole database to another catalog, name or table format, with proof that nothing changed."""
 
+from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.names import all_columns, quoted
+from reelwise.functions.names import all_columns, quoted, unused_name
 from reelwise.functions.numbers import sum_or_zero
+from reelwise.operators import spreading
 from reelwise.operators.assembly import figures_table
+from reelwise.operators.frequencies import Frequencies
+from reelwise.session import task_count
 from reelwise.storage.database import Database
 
 _REPORT = (
@@ -28,33 +33,70 @@ def migrate(source: Database, target: Database) -> DataFrame:
     for table in source.tables():
         rows = source.read(table)
         copy = target.write(table, rows, source.partitioning(table), source.tag(table))
-        details = {"table_name": F.lit(table), "format": F.lit(target.format_of(table))}
-        reports.append(_column_figures(copy).withColumns(details | {"differing_rows": differing_rows(rows, copy)}))
+        frequencies = Frequencies(copy)
+        details = {
+            "table_name": F.lit(table),
+            "format": F.lit(target.format_of(table)),
+            "differing_rows": differing_rows(rows, copy, frequencies),
+        }
+        reports.append(_column_figures(copy, frequencies).withColumns(details))
     return reduce(DataFrame.unionByName, reports)
 
 
-def differing_rows(left: DataFrame, right: DataFrame) -> Column:
+def differing_rows(left: DataFrame, right: DataFrame, frequencies: Frequencies | None = None) -> Column:
     """The number of rows on either side without an equal partner on the other, repeats counted.
 
-    Both sides meet in one aggregation, which sums a row's repeats before the shuffle.
+    Only the repeats of common rows are summed before the shuffle. `frequencies` may be those of either side.
     """
-    sides = (
-        rows.select(F.struct(all_columns(left)).alias("row"), F.lit(sign).alias("sign"))
-        for rows, sign in ((left, 1), (right, -1))
-    )
-    balances = reduce(DataFrame.union, sides).groupBy("row").agg(F.sum("sign").alias("balance"))
-    return balances.agg(sum_or_zero(F.abs("balance"))).scalar()
+    frequencies = frequencies or Frequencies(left)
+    columns, sign = all_columns(left), unused_name("sign", left)
+    both = left.select(F.lit(1).alias(sign), *columns).union(right.select(F.lit(-1), *columns))
+    is_common = frequencies.is_common(*frequencies.columns)
+    parts = both.where(is_common), _dealt_out(both.where(~is_common), columns, 2 * frequencies.size)
+    balances = reduce(DataFrame.union, [part.groupBy(columns).agg(F.sum(sign).alias(sign)) for part in parts])
+    return balances.agg(sum_or_zero(F.abs(sign))).scalar()
 
 
-def _column_figures(rows: DataFrame) -> DataFrame:
+def _column_figures(rows: DataFrame, frequencies: Frequencies) -> DataFrame:
     figures = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("position"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(quoted(name)).isNull()).alias("null_count"),
-            F.count_distinct(quoted(name)).alias("distinct_values"),
+            F.lit(frequencies.size).alias("row_count"),
+            F.lit(frequencies.null_counts[name]).alias("null_count"),
+            F.count(quoted(name)).alias("distinct_values"),
         )
         for position, name in enumerate(rows.columns, start=1)
     ]
-    return rows.agg(F.array(figures).alias("figures")).select(F.inline("figures"))
+    return _distinct_values(rows, frequencies).agg(F.array(figures).alias("figures")).select(F.inline("figures"))
+
+
+def _distinct_values(rows: DataFrame, frequencies: Frequencies) -> DataFrame:
+    """One row for each different value of each column. Only common values are merged before the shuffle."""
+    values = _distinct(_single_values(rows, {name: frequencies.is_common(name) for name in rows.columns}))
+    if varied := [name for name in rows.columns if not frequencies.has_few_values(name)]:
+        rare = _single_values(rows, {name: ~frequencies.is_common(name) for name in varied})
+        rare = _dealt_out(rare, all_columns(rare), len(varied) * frequencies.size)
+        values = values.unionByName(_distinct(rare), allowMissingColumns=True)
+    return values
+
+
+def _single_values(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each non-null value that meets its column's condition, as a row in which the other columns are null."""
+    place = unused_name("place", rows)
+    own_value = [
+        F.when((F.col(place) == index) & condition, F.col(quoted(name))).alias(name)
+        for index, (name, condition) in enumerate(conditions.items())
+    ]
+    values = rows.withColumn(place, F.explode(F.lit(list(range(len(conditions)))))).select(own_value)
+    return values.where(reduce(or_, map(F.isnotnull, all_columns(values))))
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Unlike `DataFrame.distinct`, grouping accepts maps."""
+    return rows.groupBy(all_columns(rows)).agg({})
+
+
+def _dealt_out(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Rows may be wide, so they get no fewer tasks than the session gives any shuffle."""
+    return spreading.spread(rows, *keys, size=max(size, task_count(rows.sparkSession) * spreading.ROWS_PER_TASK))
